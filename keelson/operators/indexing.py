@@ -43,7 +43,7 @@ def fit_indexes(df: DataFrame, columns: list[str]) -> DataFrame:
     return rank_counts(counts).select("column", "value", "n", "index")
 
 
-def _maybe_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     return F.broadcast(small) if small.count() <= limit else small
 
 
@@ -59,7 +59,7 @@ def apply_indexes(
     With ``how='left'`` an unseen or null value gets a null index; with
     ``how='inner'`` such rows are dropped.
     """
-    lookup = _maybe_broadcast(indexes.select("column", "value", "index"))
+    lookup = broadcast_if_small(indexes.select("column", "value", "index"))
     out = df
     for c in columns:
         one = lookup.where(F.col("column") == c).select(

@@ -105,7 +105,21 @@ def prepare_design(df: DataFrame, features: list[str], label: str) -> DataFrame:
     return df.select(*cols)
 
 
-def _partial_gradients(design: DataFrame, weights: np.ndarray, losses: np.ndarray, d: int) -> np.ndarray:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Give a small input at least one partition per core, so every training pass uses the whole cluster.
+
+    Inputs that already have that many partitions keep their layout. With
+    ``keys`` rows are placed by their hash, which keeps the placement the same
+    in every run.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)
+
+
+def _partial_gradients(design: DataFrame, weights: np.ndarray, losses: np.ndarray, d: int, partitions: int) -> np.ndarray:
     """Sum r * x over all rows for each candidate; returns a K x (d + 1) array whose last column is the row count."""
     k = weights.shape[0]
     logistic = np.flatnonzero(losses == 0)
@@ -144,7 +158,7 @@ def _partial_gradients(design: DataFrame, weights: np.ndarray, losses: np.ndarra
         + [T.StructField(f"g{j}", T.DoubleType()) for j in range(d)]
     )
     partials = design.mapInArrow(partial, schema)
-    if design.rdd.getNumPartitions() * k <= COLLECT_PARTIALS_LIMIT:
+    if partitions * k <= COLLECT_PARTIALS_LIMIT:
         rows = partials.collect()
     else:
         sums = [F.sum("n").alias("n")] + [F.sum(f"g{j}").alias(f"g{j}") for j in range(d)]
@@ -180,10 +194,11 @@ def fit_gradient_descent(
     if not specs:
         return []
     d = len(features)
-    design = df if cached else prepare_design(df, features, label).persist(StorageLevel.MEMORY_AND_DISK)
+    design = df if cached else spread(prepare_design(df, features, label)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if not cached:
             design.count()
+        partitions = design.rdd.getNumPartitions()
         runs: dict[tuple, _Run] = {}
         for s in specs:
             key = s.run_key()
@@ -203,7 +218,7 @@ def fit_gradient_descent(
             t += 1
             w_mat = np.vstack([weights[r.key] for r in active])
             losses = np.array([LOSSES.index(r.loss) for r in active])
-            sums = _partial_gradients(design, w_mat, losses, d)
+            sums = _partial_gradients(design, w_mat, losses, d, partitions)
             for i, r in enumerate(active):
                 n = sums[i, d]
                 g = sums[i, :d] / n if n > 0 else np.zeros(d)
@@ -291,3 +306,44 @@ def weights_frame(spark, features: list[str], weights, intercept: float | None =
     if intercept is not None:
         out = out.withColumn("intercept", F.lit(float(intercept)))
     return out
+
+
+def candidate_cell_counts(design: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """Count (label, prediction) cells of every candidate in one pass over a design table.
+
+    ``weights`` is K x d. Returns K x 4 counts in the order tn, fp, fn, tp,
+    with prediction 1.0 when w.x > 0. Each task counts its rows for all
+    candidates; only K x 4 numbers per task leave it.
+    """
+    w_all = np.atleast_2d(np.asarray(weights, dtype=float))
+    k, d = w_all.shape
+    block_rows = max(1024, BLOCK_CELLS // max(k, 1))
+
+    def count(batches):
+        cells = np.zeros((k, 4), dtype=np.int64)
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            x_all = np.column_stack([batch.column(j + 1).to_numpy(zero_copy_only=False) for j in range(d)])
+            y_all = batch.column(0).to_numpy(zero_copy_only=False)
+            for start in range(0, batch.num_rows, block_rows):
+                x = x_all[start : start + block_rows]
+                y = y_all[start : start + block_rows] == 1.0
+                pred = (x @ w_all.T) > 0.0
+                cells[:, 0] += np.sum(~pred & ~y[:, None], axis=0)
+                cells[:, 1] += np.sum(pred & ~y[:, None], axis=0)
+                cells[:, 2] += np.sum(~pred & y[:, None], axis=0)
+                cells[:, 3] += np.sum(pred & y[:, None], axis=0)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(k, dtype=np.int32))] + [pa.array(cells[:, i]) for i in range(4)],
+            names=["k", "tn", "fp", "fn", "tp"],
+        )
+
+    schema = "k int, tn long, fp long, fn long, tp long"
+    partials = design.mapInArrow(count, schema)
+    if k > COLLECT_PARTIALS_LIMIT // max(1, design.rdd.getNumPartitions()):
+        partials = partials.groupBy("k").agg(*[F.sum(c).alias(c) for c in ("tn", "fp", "fn", "tp")])
+    out = np.zeros((k, 4), dtype=np.int64)
+    for row in partials.collect():
+        out[row["k"]] += np.array([row["tn"], row["fp"], row["fn"], row["tp"]], dtype=np.int64)
+    return out
