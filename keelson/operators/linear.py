@@ -243,7 +243,7 @@ def fit_gradient_descent(
             design.unpersist()
 
 
-def fit_lbfgs(
+def lbfgs_model(
     df: DataFrame,
     features: list[str] | None,
     label: str,
@@ -252,11 +252,13 @@ def fit_lbfgs(
     max_iter: int = 500,
     tol: float = 1e-10,
     vector_col: str | None = None,
-) -> tuple[np.ndarray, float]:
-    """Logistic regression by L-BFGS (Spark ML); returns (weights, intercept).
+):
+    """Fit logistic regression by L-BFGS (Spark ML) and return the fitted model.
 
     Either ``features`` (numeric columns, assembled into a dense vector) or
-    ``vector_col`` (an existing vector column, dense or sparse) is used.
+    ``vector_col`` (an existing vector column, dense or sparse) is used. The
+    model's ``transform`` predicts 1.0 when the probability is above 0.5,
+    that is when the margin is above 0.
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
@@ -277,7 +279,21 @@ def fit_lbfgs(
         tol=tol,
         standardization=True,
     )
-    model = lr.fit(data)
+    return lr.fit(data)
+
+
+def fit_lbfgs(
+    df: DataFrame,
+    features: list[str] | None,
+    label: str,
+    fit_intercept: bool = False,
+    reg_param: float = 0.0,
+    max_iter: int = 500,
+    tol: float = 1e-10,
+    vector_col: str | None = None,
+) -> tuple[np.ndarray, float]:
+    """Logistic regression by L-BFGS; returns (weights, intercept). See ``lbfgs_model``."""
+    model = lbfgs_model(df, features, label, fit_intercept, reg_param, max_iter, tol, vector_col)
     return np.array(model.coefficients.toArray(), dtype=float), float(model.intercept)
 
 
