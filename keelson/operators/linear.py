@@ -85,7 +85,13 @@ class FitResult:
 
 
 @dataclass
-class _Run:
+class RunState:
+    """Progress of one run: its weights after ``t`` iterations, saved snapshots and stop point.
+
+    Keeping the state lets a later request for more iterations continue the
+    run instead of starting over: the step size depends only on ``t``.
+    """
+
     key: tuple
     loss: str
     penalty: str
@@ -93,16 +99,39 @@ class _Run:
     step: float
     tol: float
     early_stop: bool
-    horizon: int
-    snapshots: dict[int, np.ndarray] = field(default_factory=dict)
+    weights: np.ndarray
+    t: int = 0
     stopped_at: int | None = None
+    snapshots: dict[int, np.ndarray] = field(default_factory=dict)
+
+    @classmethod
+    def start(cls, spec: GradientDescent, d: int) -> "RunState":
+        return cls(spec.run_key(), spec.loss, spec.penalty, spec.reg_param, spec.step_size, spec.tolerance, spec.early_stop, np.zeros(d))
+
+    def result(self, spec: GradientDescent) -> FitResult | None:
+        """The weights for ``spec`` if this run already reached them."""
+        if spec.num_iterations in self.snapshots:
+            return FitResult(spec, self.snapshots[spec.num_iterations].copy(), spec.num_iterations)
+        if self.stopped_at is not None and self.stopped_at <= spec.num_iterations:
+            return FitResult(spec, self.weights.copy(), self.stopped_at)
+        return None
 
 
 def prepare_design(df: DataFrame, features: list[str], label: str) -> DataFrame:
-    """Project the label and features to doubles, the layout the training passes read."""
-    cols = [F.col(label).cast("double").alias("y")]
-    cols += [F.col(f).cast("double").alias(f"x{j}") for j, f in enumerate(features)]
-    return df.select(*cols)
+    """Project to (y double, x array<double>): the layout the training passes read.
+
+    One array column reaches Python as a single flat Arrow buffer per batch,
+    which NumPy views as a rows x d matrix without copying.
+    """
+    x = F.array(*[F.col(f).cast("double") for f in features])
+    return df.select(F.col(label).cast("double").alias("y"), x.alias("x"))
+
+
+def _matrix(batch: pa.RecordBatch, d: int) -> tuple[np.ndarray, np.ndarray]:
+    """(X, y) of a design batch."""
+    y = batch.column(0).to_numpy(zero_copy_only=False)
+    flat = batch.column(1).flatten().to_numpy(zero_copy_only=False)
+    return flat.reshape(-1, d) if d else np.zeros((batch.num_rows, 0)), y
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
@@ -134,8 +163,7 @@ def _partial_gradients(design: DataFrame, weights: np.ndarray, losses: np.ndarra
             rows = batch.num_rows
             if rows == 0:
                 continue
-            x_all = np.column_stack([batch.column(j + 1).to_numpy(zero_copy_only=False) for j in range(d)])
-            y_all = batch.column(0).to_numpy(zero_copy_only=False)
+            x_all, y_all = _matrix(batch, d)
             for start in range(0, rows, block_rows):
                 x = x_all[start : start + block_rows]
                 y = y_all[start : start + block_rows]
@@ -170,7 +198,7 @@ def _partial_gradients(design: DataFrame, weights: np.ndarray, losses: np.ndarra
     return out
 
 
-def _step(run: _Run, w: np.ndarray, g: np.ndarray, t: int) -> np.ndarray:
+def _step(run: RunState, w: np.ndarray, g: np.ndarray, t: int) -> np.ndarray:
     eta = run.step / math.sqrt(t)
     if run.penalty == "l2":
         return w * (1.0 - eta * run.reg) - eta * g
@@ -184,63 +212,77 @@ def fit_gradient_descent(
     label: str,
     specs: list[GradientDescent],
     cached: bool = False,
+    state: dict[tuple, RunState] | None = None,
 ) -> list[FitResult]:
     """Train every candidate in ``specs`` on ``df`` by full-batch gradient descent.
 
     The projected training rows are persisted once (memory, spilling to disk)
     and released afterwards, unless ``cached`` says ``df`` already is the
     design table of ``prepare_design`` and is cached by the caller.
+
+    ``state`` (run key -> RunState) carries runs between calls on the same
+    rows: a run that already passed a requested iteration count answers from
+    its snapshot, and a shorter run is continued rather than restarted.
     """
     if not specs:
         return []
     d = len(features)
-    design = df if cached else spread(prepare_design(df, features, label)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if not cached:
-            design.count()
-        partitions = design.rdd.getNumPartitions()
-        runs: dict[tuple, _Run] = {}
-        for s in specs:
-            key = s.run_key()
-            run = runs.get(key)
-            if run is None:
-                run = _Run(key, s.loss, s.penalty, s.reg_param, s.step_size, s.tolerance, s.early_stop, 0)
-                runs[key] = run
-            run.horizon = max(run.horizon, s.num_iterations)
-        order = list(runs.values())
-        weights = {r.key: np.zeros(d) for r in order}
-        wanted = {r.key: {s.num_iterations for s in specs if s.run_key() == r.key} for r in order}
-        t = 0
-        while True:
-            active = [r for r in order if r.stopped_at is None and t < r.horizon]
-            if not active:
-                break
-            t += 1
-            w_mat = np.vstack([weights[r.key] for r in active])
-            losses = np.array([LOSSES.index(r.loss) for r in active])
-            sums = _partial_gradients(design, w_mat, losses, d, partitions)
-            for i, r in enumerate(active):
-                n = sums[i, d]
-                g = sums[i, :d] / n if n > 0 else np.zeros(d)
-                w_old = weights[r.key]
-                w_new = _step(r, w_old, g, t)
-                weights[r.key] = w_new
-                if t in wanted[r.key]:
-                    r.snapshots[t] = w_new.copy()
-                if r.early_stop and t >= 2:
-                    if np.linalg.norm(w_new - w_old) < r.tol * max(np.linalg.norm(w_new), 1.0):
-                        r.stopped_at = t
-        results = []
-        for s in specs:
-            r = runs[s.run_key()]
-            if s.num_iterations in r.snapshots:
-                results.append(FitResult(s, r.snapshots[s.num_iterations], s.num_iterations))
-            else:
-                results.append(FitResult(s, weights[r.key].copy(), r.stopped_at or t))
-        return results
-    finally:
-        if not cached:
-            design.unpersist()
+    state = {} if state is None else state
+    results: dict[int, FitResult] = {}
+    pending: dict[int, RunState] = {}
+    targets: dict[int, set[int]] = {}
+    owner: dict[int, int] = {}
+    for i, spec in enumerate(specs):
+        key = spec.run_key()
+        run = state.get(key)
+        done = run.result(spec) if run is not None else None
+        if done is not None:
+            results[i] = done
+            continue
+        if run is None or run.t > spec.num_iterations:
+            # No run yet, or the run already went past this count without keeping it: start one.
+            restart = next((r for r in pending.values() if r.key == key and r.t == 0), None)
+            run = restart or RunState.start(spec, d)
+            state.setdefault(key, run)
+        pending[id(run)] = run
+        targets.setdefault(id(run), set()).add(spec.num_iterations)
+        owner[i] = id(run)
+    if pending:
+        design = df if cached else spread(prepare_design(df, features, label)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            partitions = design.rdd.getNumPartitions()
+            _advance(design, list(pending.values()), {id(r): targets[id(r)] for r in pending.values()}, d, partitions)
+        finally:
+            if not cached:
+                design.unpersist()
+    for i, spec in enumerate(specs):
+        if i not in results:
+            run = pending[owner[i]]
+            results[i] = run.result(spec) or FitResult(spec, run.weights.copy(), run.t)
+    return [results[i] for i in range(len(specs))]
+
+
+def _advance(design: DataFrame, runs: list[RunState], targets: dict[int, set[int]], d: int, partitions: int) -> None:
+    """Advance all runs together, one pass per iteration, until each reaches its largest target or stops."""
+    horizon = {id(r): max(targets[id(r)]) for r in runs}
+    while True:
+        active = [r for r in runs if r.stopped_at is None and r.t < horizon[id(r)]]
+        if not active:
+            return
+        w_mat = np.vstack([r.weights for r in active])
+        losses = np.array([LOSSES.index(r.loss) for r in active])
+        sums = _partial_gradients(design, w_mat, losses, d, partitions)
+        for i, r in enumerate(active):
+            n = sums[i, d]
+            g = sums[i, :d] / n if n > 0 else np.zeros(d)
+            t = r.t + 1
+            w_new = _step(r, r.weights, g, t)
+            moved = np.linalg.norm(w_new - r.weights)
+            r.weights, r.t = w_new, t
+            if t in targets[id(r)]:
+                r.snapshots[t] = w_new.copy()
+            if r.early_stop and t >= 2 and moved < r.tol * max(np.linalg.norm(w_new), 1.0):
+                r.stopped_at = t
 
 
 def lbfgs_model(
@@ -340,8 +382,7 @@ def candidate_cell_counts(design: DataFrame, weights: np.ndarray) -> np.ndarray:
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            x_all = np.column_stack([batch.column(j + 1).to_numpy(zero_copy_only=False) for j in range(d)])
-            y_all = batch.column(0).to_numpy(zero_copy_only=False)
+            x_all, y_all = _matrix(batch, d)
             for start in range(0, batch.num_rows, block_rows):
                 x = x_all[start : start + block_rows]
                 y = y_all[start : start + block_rows] == 1.0

@@ -133,7 +133,7 @@ def prepare_records(
 
 _PREPARED: dict[tuple, PreparedConnections] = {}
 _DESIGNS: dict[tuple, DataFrame] = {}
-_FITS: dict[tuple, FitResult] = {}
+_RUNS: dict[tuple, dict] = {}
 _BEST: dict[tuple, tuple[LinearModel, str]] = {}
 
 
@@ -184,16 +184,10 @@ def release(spark: SparkSession, base: str) -> None:
 
 
 def fit(spark: SparkSession, base: str, specs: list[GradientDescent], side: str = "train", splitter=hash_split) -> list[FitResult]:
-    """Fit the candidates not fitted yet on this split side, all in the same passes."""
+    """Fit candidates on one split side; runs are kept, so later requests continue them."""
     prepared = connections(spark, base)
-    keys = [(prepared.path, side, splitter.__name__, s) for s in specs]
-    missing = [s for s, k in zip(specs, keys) if k not in _FITS]
-    if missing:
-        unique = list(dict.fromkeys(missing))
-        results = fit_gradient_descent(design(spark, base, side, splitter), FEATURES, "label", unique, cached=True)
-        for r in results:
-            _FITS[(prepared.path, side, splitter.__name__, r.spec)] = r
-    return [_FITS[k] for k in keys]
+    state = _RUNS.setdefault((prepared.path, side, splitter.__name__), {})
+    return fit_gradient_descent(design(spark, base, side, splitter), FEATURES, "label", specs, cached=True, state=state)
 
 
 def default_weights(spark: SparkSession, base: str) -> np.ndarray:

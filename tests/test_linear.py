@@ -97,3 +97,18 @@ def test_score_zero_margin_predicts_zero(spark):
     df = spark.createDataFrame([(0.0, 0.0), (1.0, -1.0), (2.0, 1.0)], "a double, b double")
     out = score(df, ["a", "b"], [1.0, 1.0]).orderBy("a").collect()
     assert [r.prediction for r in out] == [0.0, 0.0, 1.0]
+
+
+def test_resumed_runs_equal_fresh_fits(tiny):
+    state = {}
+    short = GradientDescent(reg_param=0.1, num_iterations=2, early_stop=False)
+    longer = GradientDescent(reg_param=0.1, num_iterations=5, early_stop=False)
+    [a] = fit_gradient_descent(tiny, ["x1", "x2"], "y", [short], state=state)
+    [b] = fit_gradient_descent(tiny, ["x1", "x2"], "y", [longer], state=state)
+    [c] = fit_gradient_descent(tiny, ["x1", "x2"], "y", [GradientDescent(reg_param=0.1, num_iterations=3, early_stop=False)], state=state)
+    [fresh_b] = fit_gradient_descent(tiny, ["x1", "x2"], "y", [longer])
+    [fresh_c] = fit_gradient_descent(tiny, ["x1", "x2"], "y", [GradientDescent(reg_param=0.1, num_iterations=3, early_stop=False)])
+    assert np.allclose(b.weights, fresh_b.weights, rtol=1e-13)
+    assert np.allclose(c.weights, fresh_c.weights, rtol=1e-13)
+    assert state[short.run_key()].t == 5
+    assert np.allclose(a.weights, fit_gradient_descent(tiny, ["x1", "x2"], "y", [short])[0].weights, rtol=1e-13)
