@@ -46,7 +46,7 @@ def rows_key(rows) -> list:
     return sorted(full, key=lambda r: (repr(normalize(r, 3)), repr(r)))
 
 
-def close(a, b, rel: float = 1e-7, abs_tol: float = 1e-7) -> bool:
+def close(a, b, rel: float = 1e-6, abs_tol: float = 1e-9) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
     if isinstance(a, tuple) and isinstance(b, tuple):
@@ -54,14 +54,35 @@ def close(a, b, rel: float = 1e-7, abs_tol: float = 1e-7) -> bool:
     return a == b
 
 
-def duckdb_rows(folder: str, sql: str):
+DUCK_TO_SPARK = {
+    "BIGINT": "bigint",
+    "INTEGER": "int",
+    "DOUBLE": "double",
+    "VARCHAR": "string",
+    "BOOLEAN": "boolean",
+    "TIMESTAMP WITH TIME ZONE": "timestamp",
+    "DOUBLE[]": "array<double>",
+    "INTEGER[]": "array<int>",
+}
+
+
+def duckdb_types(folder: str, sql: str) -> list[str]:
+    con = _connect(folder)
+    return [DUCK_TO_SPARK.get(str(t), str(t)) for t in con.sql(sql).types]
+
+
+def _connect(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    rel = con.sql(sql)
+    return con
+
+
+def duckdb_rows(folder: str, sql: str):
+    rel = _connect(folder).sql(sql)
     return rel.columns, rel.fetchall()
 
 
@@ -69,6 +90,8 @@ def assert_same(spark_df, folder: str, sql: str) -> None:
     names, expected = duckdb_rows(folder, sql)
     got = spark_df.collect()
     assert spark_df.columns == names, f"columns differ: {spark_df.columns} vs {names}"
+    spark_types = [f.dataType.simpleString() for f in spark_df.schema.fields]
+    assert spark_types == duckdb_types(folder, sql), f"types differ: {spark_types} vs {duckdb_types(folder, sql)}"
     assert len(got) == len(expected), f"row counts differ: {len(got)} vs {len(expected)}"
     a, b = rows_key(got), rows_key(expected)
     for x, y in zip(a, b):
