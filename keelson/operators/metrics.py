@@ -19,7 +19,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Distinct scores per range in the exact threshold table.
@@ -113,10 +113,16 @@ def confusion_wide(conf: DataFrame, classes: tuple[float, ...] = (0.0, 1.0)) ->
 # ---------------------------------------------------------- threshold metrics
 
 
+def plain_score(c: str) -> Column:
+    """The score as a double with -0.0 written as 0.0: range search orders -0.0 below 0.0, comparisons do not."""
+    s = F.col(c).cast("double")
+    return F.when(s == 0.0, F.lit(0.0)).otherwise(s)
+
+
 def score_counts(scored: DataFrame, score: str, label: str = "label") -> DataFrame:
     """Rows (score, pos, neg): positives and negatives per distinct score."""
     y = F.col(label).cast("double")
-    return scored.groupBy(F.col(score).cast("double").alias("score")).agg(
+    return scored.groupBy(plain_score(score).alias("score")).agg(
         F.sum(F.when(y == 1.0, 1).otherwise(0)).cast("bigint").alias("pos"),
         F.sum(F.when(y == 1.0, 0).otherwise(1)).cast("bigint").alias("neg"),
     )
@@ -284,7 +290,7 @@ def area_under_pr(scored: DataFrame, score: str = "margin", label: str = "label"
 
 def _binned(scored: DataFrame, score: str, label: str, bins: int) -> DataFrame:
     """Rows (bucket, low, pos, neg): scores cut into at most ``bins`` ranges of about equal row count."""
-    s = scored.select(F.col(score).cast("double").alias("score"), F.col(label).cast("double").alias("y"))
+    s = scored.select(plain_score(score).alias("score"), F.col(label).cast("double").alias("y"))
     splits = _range_splits(s, "score", bins)
     return _bucketize(s, "score", splits).groupBy("bucket").agg(
         F.min("score").alias("low"),
