@@ -41,6 +41,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keelson.operators.layout import spread
+
 LOSSES = ("logistic", "hinge")
 PENALTIES = ("l2", "l1")
 
@@ -134,20 +136,6 @@ def _matrix(batch: pa.RecordBatch, d: int) -> tuple[np.ndarray, np.ndarray]:
     return flat.reshape(-1, d) if d else np.zeros((batch.num_rows, 0)), y
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Give a small input at least one partition per core, so every training pass uses the whole cluster.
-
-    Inputs that already have that many partitions keep their layout. With
-    ``keys`` rows are placed by their hash, which keeps the placement the same
-    in every run.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys) if keys else df.repartition(cores)
-
-
 def _partial_gradients(design: DataFrame, weights: np.ndarray, losses: np.ndarray, d: int, partitions: int) -> np.ndarray:
     """Sum r * x over all rows for each candidate; returns a K x (d + 1) array whose last column is the row count."""
     k = weights.shape[0]
@@ -291,8 +279,8 @@ def lbfgs_model(
     label: str,
     fit_intercept: bool = False,
     reg_param: float = 0.0,
-    max_iter: int = 500,
-    tol: float = 1e-10,
+    max_iter: int = 100,
+    tol: float = 1e-6,
     vector_col: str | None = None,
 ):
     """Fit logistic regression by L-BFGS (Spark ML) and return the fitted model.
@@ -330,8 +318,8 @@ def fit_lbfgs(
     label: str,
     fit_intercept: bool = False,
     reg_param: float = 0.0,
-    max_iter: int = 500,
-    tol: float = 1e-10,
+    max_iter: int = 100,
+    tol: float = 1e-6,
     vector_col: str | None = None,
 ) -> tuple[np.ndarray, float]:
     """Logistic regression by L-BFGS; returns (weights, intercept). See ``lbfgs_model``."""

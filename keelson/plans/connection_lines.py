@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.operators.layout import spread
 from keelson.operators.splits import content_split
 from keelson.plans.connections import prepare_records
 from keelson.session import fresh_path
@@ -14,7 +15,8 @@ from keelson.sources.tables import read_table
 
 
 def lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "conn_lines")
+    """Raw lines, spread over the cores when the table arrives in fewer partitions."""
+    return spread(read_table(spark, base, "conn_lines"), "drop_file", "line_no")
 
 
 def csv_scan(spark: SparkSession, base: str) -> DataFrame:

@@ -250,7 +250,7 @@ def model_comparison(spark: SparkSession, base: str) -> DataFrame:
 def attack_detection_counts(spark: SparkSession, base: str) -> DataFrame:
     """Test confusion counts of the unpenalized, no-intercept logistic optimum (L-BFGS)."""
     split = conn.split_table(spark, base)
-    w, _ = fit_lbfgs(split.where(F.col("side") == "train"), conn.FEATURES, "label")
+    w, _ = fit_lbfgs(split.where(F.col("side") == "train"), conn.FEATURES, "label", max_iter=500, tol=1e-10)
     scored = score(split.where(F.col("side") == "test"), conn.FEATURES, w)
     return metrics.confusion(scored)
 

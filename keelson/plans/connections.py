@@ -29,8 +29,8 @@ from keelson.operators.linear import (
     fit_gradient_descent,
     prepare_design,
     score,
-    spread,
 )
+from keelson.operators.layout import spread
 from keelson.operators.quality import dedupe, first_failure, nan_in, null_in
 from keelson.operators.selection import binary_cell_metrics
 from keelson.operators.splits import hash_split

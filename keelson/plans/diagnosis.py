@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions.columns import strict_double, yes_no
 from keelson.operators import metrics
+from keelson.operators.layout import spread
 from keelson.operators.linear import GradientDescent, fit_gradient_descent, fit_lbfgs, score, weights_frame
 from keelson.operators.splits import hash_split, random_split as random_sides
 from keelson.session import fresh_path
@@ -37,6 +38,9 @@ FIELD_NAMES = [
 FEATURES = FIELD_NAMES[:6]
 N_FIELDS = 8
 NEPHRITIS = 7
+# L-BFGS settings that reach the optimum to well within 1e-3 relative on the six features.
+OPTIMUM_ITERATIONS = 500
+OPTIMUM_TOLERANCE = 1e-10
 INFLAMMATION = 6
 
 
@@ -86,7 +90,8 @@ def parse_lines(lines: DataFrame, target: int = NEPHRITIS) -> DataFrame:
 
 
 def lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "diagnosis_lines")
+    """Raw lines, spread over the cores when the table arrives in fewer partitions."""
+    return spread(read_table(spark, base, "diagnosis_lines"), "line_id")
 
 
 def valid_rows(spark: SparkSession, base: str, target: int = NEPHRITIS) -> DataFrame:
@@ -155,7 +160,7 @@ def fitted_weights(spark: SparkSession, base: str, target: int = NEPHRITIS):
     key = (spark.sparkContext.applicationId, tuple(sorted(raw.inputFiles())), target)
     if key not in _FITS:
         train = split_rows(spark, base, target).where(F.col("side") == "train")
-        w, _ = fit_lbfgs(train, FEATURES, "label")
+        w, _ = fit_lbfgs(train, FEATURES, "label", max_iter=OPTIMUM_ITERATIONS, tol=OPTIMUM_TOLERANCE)
         _FITS[key] = (w, train.count())
     return _FITS[key]
 

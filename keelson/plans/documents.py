@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.operators import metrics
+from keelson.operators.layout import spread
 from keelson.operators.linear import lbfgs_model
 from keelson.operators.splits import hash_split
 from keelson.sources.tables import read_table
@@ -41,7 +42,7 @@ def text_statistics(text: Column) -> list[Column]:
 
 def labeled_documents(spark: SparkSession, base: str) -> DataFrame:
     """doc_id, label (quality) and the four statistics, for documents that have labels."""
-    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    docs = spread(read_table(spark, base, "documents").select("doc_id", "text"), "doc_id")
     labels = read_table(spark, base, "labels").select("doc_id", F.col("quality").cast("double").alias("label"))
     return docs.join(labels, "doc_id").select("doc_id", "label", *text_statistics(F.col("text")))
 

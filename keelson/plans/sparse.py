@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.operators import metrics
+from keelson.operators.layout import spread
 from keelson.operators.linear import lbfgs_model
 from keelson.operators.splits import hash_split
 from keelson.session import fresh_path
@@ -15,7 +16,7 @@ from keelson.sources.tables import read_table
 
 def libsvm_scan(spark: SparkSession, base: str) -> DataFrame:
     """Parsed lines with status; valid ones carry the label and 0-based indices with values."""
-    return parse_libsvm(read_table(spark, base, "sparse_lines"))
+    return parse_libsvm(spread(read_table(spark, base, "sparse_lines"), "line_id"))
 
 
 def libsvm_train_evaluate(spark: SparkSession, base: str) -> DataFrame:

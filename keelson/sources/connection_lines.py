@@ -1,10 +1,14 @@
 """Headerless comma-separated connection lines: typed parsing and line validation.
 
 The lines arrive as rows of text (one per physical line of a dropped file).
-Parsing is a chain of projections: the line is split once into an array of
-unquoted fields, and every typed value and check then reads that array, so
-each line is split a single time and the work stays in generated code on the
-executors.
+Everything here is a built-in string expression evaluated in generated code:
+
+* quotes around a field are removed with one regular-expression replacement
+  over the whole line, then the line is split once on commas;
+* a line is checked with one anchored pattern over the whole line, which
+  spells out the 42-field layout (numbers where numbers belong), instead of a
+  check per field. Only a line holding a run of 309 or more digits, the one
+  way a plain decimal can overflow a double, gets the per-field check.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.functions.columns import PLAIN_DECIMAL, strict_double, strict_integer
+from keelson.functions.columns import PLAIN_DECIMAL, PLAIN_INTEGER
 from keelson.operators.quality import first_failure
 from keelson.sources.tables import BIGINT_FIELDS, CATEGORY_FIELDS, CLASS_FIELD, INT_FIELDS, TYPED_CONNECTION_LINE
 
@@ -20,21 +24,30 @@ N_FIELDS = 42
 STRING_FIELDS = CATEGORY_FIELDS + [CLASS_FIELD]
 NUMBER_POSITIONS = [i for i in range(N_FIELDS) if f"c{i}" not in STRING_FIELDS]
 
+# A field wrapped in double quotes, at the start of the line or after a comma.
+QUOTED_FIELD = r'(^|,)"([^,]*)"(?=,|\z)'
+PLAIN_NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?"
+
+
+def _line_pattern() -> str:
+    parts = [PLAIN_NUMBER if i in NUMBER_POSITIONS else "[^,]*" for i in range(N_FIELDS)]
+    return "^" + ",".join(parts) + r"\z"
+
+
+# The 42-field layout with a plain decimal number in every numeric position.
+WELL_FORMED_LINE = _line_pattern()
+
 
 def content(line: Column) -> Column:
     """The line without a trailing carriage return."""
     return F.regexp_replace(line, "\r$", "")
 
 
-def _unquoted(x: Column) -> Column:
-    quoted = (F.length(x) >= 2) & x.startswith('"') & x.endswith('"')
-    return F.when(quoted, x.substr(F.lit(2), F.length(x) - 2)).otherwise(x)
-
-
 def with_fields(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``__text`` (line without trailing CR) and ``__f`` (its comma-separated fields, unquoted)."""
+    """Add ``__text`` (no trailing CR), ``__u`` (fields unquoted) and ``__f`` (the fields of ``__u``)."""
     text = lines.withColumn("__text", content(F.col(line)))
-    return text.withColumn("__f", F.transform(F.split(F.col("__text"), ",", -1), _unquoted))
+    unquoted = text.withColumn("__u", F.regexp_replace(F.col("__text"), QUOTED_FIELD, "$1$2"))
+    return unquoted.withColumn("__f", F.split(F.col("__u"), ",", -1))
 
 
 def _raw(i: int) -> Column:
@@ -46,45 +59,53 @@ def _blank() -> Column:
 
 
 def _header() -> Column:
-    return _raw(0) == "c0"
+    return F.col("__u").rlike(r"^c0(,|\z)")
+
 
+def typed_rows(parsed: DataFrame, keep: list[str]) -> DataFrame:
+    """Columns ``keep`` and c0..c41 in the declared layout, from rows carrying ``__f``.
 
-def typed_fields() -> list[Column]:
-    """c0..c41 in the declared layout; empty, unparseable, missing or out-of-range values become null."""
-    out = []
+    Empty, unparseable, missing or out-of-range values become null. The work
+    is staged so that every field is looked up, matched and cast once.
+    """
+    raw = parsed.select(*keep, *[F.get(F.col("__f"), int(f.name[1:])).alias(f.name) for f in TYPED_CONNECTION_LINE.fields[2:]])
+    cast = []
     for f in TYPED_CONNECTION_LINE.fields[2:]:
-        raw = _raw(int(f.name[1:]))
-        raw = F.when(raw != "", raw)
+        c = F.col(f.name)
         if f.name in STRING_FIELDS:
-            value = raw
+            cast.append(F.when(c != "", c).alias(f.name))
         elif f.name in BIGINT_FIELDS:
-            value = strict_integer(raw, "bigint")
+            cast.append(F.when(c.rlike(PLAIN_INTEGER), c.try_cast("bigint")).alias(f.name))
         elif f.name in INT_FIELDS:
-            value = strict_integer(raw, "int")
+            cast.append(F.when(c.rlike(PLAIN_INTEGER), c.try_cast("int")).alias(f.name))
         else:
-            value = strict_double(raw)
-        out.append(value.alias(f.name))
-    return out
+            cast.append(F.when(c.rlike(PLAIN_DECIMAL), c.try_cast("double")).alias(f.name))
+    typed = raw.select(*keep, *cast)
+    finite = [
+        F.when(F.abs(F.col(f.name)) < F.lit(float("inf")), F.col(f.name)).alias(f.name) if f.dataType.simpleString() == "double" else F.col(f.name)
+        for f in TYPED_CONNECTION_LINE.fields[2:]
+    ]
+    return typed.select(*keep, *finite)
 
 
-def _not_a_number(x: Column) -> Column:
-    """True unless ``x`` is a plain decimal number that fits in a double."""
-    plain = F.coalesce(x.rlike(PLAIN_DECIMAL), F.lit(False))
-    return ~plain | F.coalesce(F.abs(x.try_cast("double")) == F.lit(float("inf")), F.lit(False))
+def _overflows() -> Column:
+    """True when a numeric field is too large for a double (only possible with 309 or more digits)."""
+    numbers = F.array(*[_raw(i) for i in NUMBER_POSITIONS])
+    too_big = F.exists(numbers, lambda x: F.coalesce(F.abs(x.try_cast("double")) == F.lit(float("inf")), F.lit(False)))
+    return F.col("__u").rlike("[0-9]{309}") & too_big
 
 
 def rejection_reason() -> Column:
-    """'blank', 'header', 'short', 'long', 'bad_number' or null, for rows carrying ``__f``."""
-    n = F.size(F.col("__f"))
-    numbers = F.array(*[_raw(i) for i in NUMBER_POSITIONS])
-    bad_number = F.exists(numbers, _not_a_number)
+    """'blank', 'header', 'short', 'long', 'bad_number' or null, for rows carrying the parsed columns."""
+    n = F.size(F.split(F.col("__u"), ",", -1))
     return first_failure(
         [
             (_blank(), "blank"),
             (_header(), "header"),
             (n < N_FIELDS, "short"),
             (n > N_FIELDS, "long"),
-            (bad_number, "bad_number"),
+            (~F.col("__u").rlike(WELL_FORMED_LINE), "bad_number"),
+            (_overflows(), "bad_number"),
         ]
     )
 
@@ -92,18 +113,18 @@ def rejection_reason() -> Column:
 def scan_lines(lines: DataFrame) -> DataFrame:
     """Typed rows (drop_file, line_no, c0..c41) for every line that is neither blank nor a header."""
     split = with_fields(lines)
-    kept = split.where(~_blank() & ~F.coalesce(_header(), F.lit(False)))
-    return kept.select("drop_file", "line_no", *typed_fields())
+    kept = split.where(~_blank() & ~_header())
+    return typed_rows(kept, ["drop_file", "line_no"])
 
 
 def checked_lines(lines: DataFrame) -> DataFrame:
-    """Lines (with ``__f``) and their rejection reason, null when the line passes."""
+    """Lines (with the parsed columns) and their rejection reason, null when the line passes."""
     return with_fields(lines).withColumn("reason", rejection_reason())
 
 
 def load_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed rows of passing lines, rejected lines with drop_file, line_no, reason, line)."""
     checked = checked_lines(lines)
-    good = checked.where(F.col("reason").isNull()).select("drop_file", "line_no", *typed_fields())
+    good = typed_rows(checked.where(F.col("reason").isNull()), ["drop_file", "line_no"])
     bad = checked.where(F.col("reason").isNotNull()).select("drop_file", "line_no", "reason", "line")
     return good, bad

@@ -13,38 +13,34 @@ from pyspark.sql import functions as F
 NUM_FEATURES = 3200
 
 
-def _entries(text: Column) -> Column:
-    tokens = F.split(text, " ", -1)
-    return F.transform(
-        F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0))),
-        lambda t: F.struct(
-            F.get(F.split(t, ":", 2), 0).try_cast("int").alias("i"),
-            F.get(F.split(t, ":", 2), 1).try_cast("double").alias("v"),
-        ),
-    )
-
-
 def parse_libsvm(lines: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """One row per non-blank, non-comment line: line_id, status, label, indices (0-based), values.
 
     Status is 'bad_index' when an index is below 1 or above ``num_features``
     (or not a number), else 'bad_order' when the indices are not strictly
     ascending, else 'ok'. Bad rows carry null label, indices and values.
+
+    Indices and values are pulled out of the text with regular expressions
+    and checked with array functions, all in generated code; the line is
+    never exploded into one row per entry.
     """
     line = F.col("line")
     kept = lines.where((F.trim(line) != "") & ~line.startswith("#"))
     text = F.rtrim(line)
     parsed = kept.select(
         "line_id",
-        F.get(F.split(text, " ", -1), 0).try_cast("double").alias("__label"),
-        _entries(text).alias("__e"),
+        F.substring_index(text, " ", 1).try_cast("double").alias("__label"),
+        F.regexp_extract_all(text, F.lit(" ([^ :]*)"), 1).try_cast("array<int>").alias("__idx"),
+        F.regexp_extract_all(text, F.lit(":([^ ]*)"), 1).try_cast("array<double>").alias("__val"),
+    )
+    idx = F.col("__idx")
+    bad_index = (
+        idx.isNull()
+        | (F.size(F.array_compact(idx)) != F.size(idx))
+        | (F.array_min(idx) < 1)
+        | (F.array_max(idx) > num_features)
     )
-    idx = F.transform(F.col("__e"), lambda e: e["i"])
-    bad_index = F.exists(idx, lambda i: i.isNull() | (i < 1) | (i > num_features))
-    n = F.size(idx)
-    bad_order = F.when(
-        n > 1, F.exists(F.sequence(F.lit(1), n - 1), lambda k: F.element_at(idx, k + 1) <= F.element_at(idx, k))
-    ).otherwise(F.lit(False))
+    bad_order = F.array_sort(F.array_distinct(idx)) != idx
     status = F.when(bad_index, F.lit("bad_index")).when(bad_order, F.lit("bad_order")).otherwise(F.lit("ok"))
     checked = parsed.withColumn("status", status)
     ok = F.col("status") == "ok"
@@ -52,8 +48,8 @@ def parse_libsvm(lines: DataFrame, num_features: int = NUM_FEATURES) -> DataFram
         "line_id",
         "status",
         F.when(ok, F.col("__label")).alias("label"),
-        F.when(ok, F.transform(F.col("__e"), lambda e: e["i"] - 1)).alias("indices"),
-        F.when(ok, F.transform(F.col("__e"), lambda e: e["v"])).alias("values"),
+        F.when(ok, F.transform(idx, lambda i: i - 1)).alias("indices"),
+        F.when(ok, F.col("__val")).alias("values"),
     )
 
 

@@ -25,7 +25,7 @@ from keelson.functions.columns import binary_label
 from keelson.operators.features import assemble
 from keelson.plans.connection_scoring import SCORED_COLUMNS, encode_unlabeled, score_encoded
 from keelson.plans.connections import FEATURES
-from keelson.sources.connection_lines import checked_lines, typed_fields
+from keelson.sources.connection_lines import checked_lines, typed_rows
 from keelson.sources.models import LinearModel
 
 
@@ -104,8 +104,8 @@ def start_load_lines(
 ) -> StreamingQuery:
     """Parse arriving connection lines: typed rows of passing lines to ``sink``, rejected lines with reasons to ``quarantine``."""
     checked = checked_lines(stream)
-    good = checked.where(F.col("reason").isNull()).select(
-        "drop_file", "line_no", *typed_fields(), F.lit(None).cast("string").alias("reason"), F.lit(None).cast("string").alias("line"), F.lit("rows").alias("__part")
+    good = typed_rows(checked.where(F.col("reason").isNull()), ["drop_file", "line_no"]).select(
+        "*", F.lit(None).cast("string").alias("reason"), F.lit(None).cast("string").alias("line"), F.lit("rows").alias("__part")
     )
     nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in good.schema.fields if f.name not in ("drop_file", "line_no", "reason", "line", "__part")]
     bad = checked.where(F.col("reason").isNotNull()).select("drop_file", "line_no", *nulls, "reason", "line", F.lit("rejected").alias("__part"))
