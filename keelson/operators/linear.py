@@ -32,17 +32,22 @@ aggregates the loss and gradient across the cluster.
 from __future__ import annotations
 
 import math
+import sys
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keelson.operators.layout import spread
 
+# The per-batch functions below run in Python workers on the executors. Pickling
+# them by value lets executors run them without having this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LOSSES = ("logistic", "hinge")
 PENALTIES = ("l2", "l1")
 

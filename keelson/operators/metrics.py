@@ -153,6 +153,20 @@ def threshold_table(scored: DataFrame, score: str = "margin", label: str = "labe
     counts = score_counts(scored, score, label)
     distinct = counts.count()
     ranges = min(MAX_RANGES, max(1, math.ceil(distinct / SCORES_PER_RANGE)))
+    running = Window.partitionBy("bucket").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
+    if ranges == 1:
+        # Few enough distinct scores for one task: no ranges and no offsets.
+        one = counts.withColumn("bucket", F.lit(0))
+        whole = Window.partitionBy("bucket")
+        return one.select(
+            "score",
+            "pos",
+            "neg",
+            F.sum("pos").over(running).cast("bigint").alias("tp"),
+            F.sum("neg").over(running).cast("bigint").alias("fp"),
+            F.sum("pos").over(whole).cast("bigint").alias("p_total"),
+            F.sum("neg").over(whole).cast("bigint").alias("n_total"),
+        )
     bucketed = _bucketize(counts, "score", _range_splits(counts, "score", ranges))
     # Totals per range: at most MAX_RANGES rows, so the global window and the broadcast below are bounded.
     totals = bucketed.groupBy("bucket").agg(F.sum("pos").alias("b_pos"), F.sum("neg").alias("b_neg"))
@@ -165,7 +179,6 @@ def threshold_table(scored: DataFrame, score: str = "margin", label: str = "labe
         F.sum("b_pos").over(everything).alias("p_total"),
         F.sum("b_neg").over(everything).alias("n_total"),
     )
-    running = Window.partitionBy("bucket").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
     joined = bucketed.join(F.broadcast(offsets), "bucket")
     return joined.select(
         "score",
