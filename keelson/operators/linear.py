@@ -54,6 +54,10 @@ PENALTIES = ("l2", "l1")
 # Per-task partial sums are collected directly while partitions x candidates stays
 # under this many rows; above it Spark adds them up first.
 COLLECT_PARTIALS_LIMIT = 20_000
+# Per-task gradient blocks are collected directly up to this many numbers in total.
+COLLECT_BLOCK_VALUES = 8_000_000
+# Weight matrices larger than this travel to executors as a broadcast, not inside the task.
+BROADCAST_WEIGHT_BYTES = 256 * 1024
 # Rows x candidates held in one NumPy margin block inside a task.
 BLOCK_CELLS = 4_000_000
 
@@ -141,15 +145,45 @@ def _matrix(batch: pa.RecordBatch, d: int) -> tuple[np.ndarray, np.ndarray]:
     return flat.reshape(-1, d) if d else np.zeros((batch.num_rows, 0)), y
 
 
+def _sum_blocks(partials: DataFrame, width: int, partitions: int) -> np.ndarray:
+    """Add the (n, g) rows of all tasks: g is a flattened block of ``width`` numbers.
+
+    Up to COLLECT_BLOCK_VALUES numbers are brought back directly; beyond that
+    Spark first adds them within about sqrt(partitions) groups (a two-level
+    tree), so the driver receives a bounded number of blocks.
+    """
+    if partitions * width > COLLECT_BLOCK_VALUES:
+        groups = max(1, int(math.sqrt(partitions)))
+
+        def add(batches):
+            total = np.zeros(width)
+            n = 0
+            for batch in batches:
+                if batch.num_rows:
+                    total += batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(-1, width).sum(axis=0)
+                    n += int(batch.column(0).to_numpy().sum())
+            yield pa.RecordBatch.from_arrays([pa.array([n], pa.int64()), pa.array([total], pa.list_(pa.float64()))], names=["n", "g"])
+
+        partials = partials.repartition(groups).mapInArrow(add, "n long, g array<double>")
+    table = partials.toArrow()
+    if table.num_rows == 0:
+        return np.zeros(width + 1)
+    g = table.column("g").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, width).sum(axis=0)
+    return np.append(g, float(table.column("n").to_numpy().sum()))
+
+
 def _partial_gradients(design: DataFrame, weights: np.ndarray, losses: np.ndarray, d: int, partitions: int) -> np.ndarray:
     """Sum r * x over all rows for each candidate; returns a K x (d + 1) array whose last column is the row count."""
     k = weights.shape[0]
     logistic = np.flatnonzero(losses == 0)
     hinge = np.flatnonzero(losses == 1)
     block_rows = max(1024, BLOCK_CELLS // max(k, 1))
-    names = ["k", "n"] + [f"g{j}" for j in range(d)]
+    spark = design.sparkSession
+    shared = spark.sparkContext.broadcast(weights) if weights.nbytes > BROADCAST_WEIGHT_BYTES else None
+    local = None if shared is not None else weights
 
     def partial(batches):
+        w = shared.value if shared is not None else local
         grad = np.zeros((k, d))
         n = 0
         for batch in batches:
@@ -160,7 +194,7 @@ def _partial_gradients(design: DataFrame, weights: np.ndarray, losses: np.ndarra
             for start in range(0, rows, block_rows):
                 x = x_all[start : start + block_rows]
                 y = y_all[start : start + block_rows]
-                m = x @ weights.T
+                m = x @ w.T
                 r = np.zeros_like(m)
                 if logistic.size:
                     with np.errstate(over="ignore"):
@@ -170,24 +204,16 @@ def _partial_gradients(design: DataFrame, weights: np.ndarray, losses: np.ndarra
                     r[:, hinge] = np.where(z[:, None] * m[:, hinge] < 1.0, -z[:, None], 0.0)
                 grad += r.T @ x
             n += rows
-        arrays = [pa.array(np.arange(k, dtype=np.int32)), pa.array(np.full(k, n, dtype=np.int64))]
-        arrays += [pa.array(grad[:, j]) for j in range(d)]
-        yield pa.RecordBatch.from_arrays(arrays, names=names)
+        yield pa.RecordBatch.from_arrays([pa.array([n], pa.int64()), pa.array([grad.ravel()], pa.list_(pa.float64()))], names=["n", "g"])
 
-    schema = T.StructType(
-        [T.StructField("k", T.IntegerType()), T.StructField("n", T.LongType())]
-        + [T.StructField(f"g{j}", T.DoubleType()) for j in range(d)]
-    )
-    partials = design.mapInArrow(partial, schema)
-    if partitions * k <= COLLECT_PARTIALS_LIMIT:
-        rows = partials.collect()
-    else:
-        sums = [F.sum("n").alias("n")] + [F.sum(f"g{j}").alias(f"g{j}") for j in range(d)]
-        rows = partials.groupBy("k").agg(*sums).collect()
+    try:
+        total = _sum_blocks(design.mapInArrow(partial, "n long, g array<double>"), k * d, partitions)
+    finally:
+        if shared is not None:
+            shared.destroy()
     out = np.zeros((k, d + 1))
-    for row in rows:
-        out[row["k"], :d] += np.array([row[f"g{j}"] for j in range(d)], dtype=float)
-        out[row["k"], d] += row["n"]
+    out[:, :d] = total[:-1].reshape(k, d)
+    out[:, d] = total[-1]
     return out
 
 
@@ -225,6 +251,7 @@ def fit_gradient_descent(
     pending: dict[int, RunState] = {}
     targets: dict[int, set[int]] = {}
     owner: dict[int, int] = {}
+    fresh: dict[tuple, RunState] = {}
     for i, spec in enumerate(specs):
         key = spec.run_key()
         run = state.get(key)
@@ -234,8 +261,8 @@ def fit_gradient_descent(
             continue
         if run is None or run.t > spec.num_iterations:
             # No run yet, or the run already went past this count without keeping it: start one.
-            restart = next((r for r in pending.values() if r.key == key and r.t == 0), None)
-            run = restart or RunState.start(spec, d)
+            run = fresh.get(key) or RunState.start(spec, d)
+            fresh[key] = run
             state.setdefault(key, run)
         pending[id(run)] = run
         targets.setdefault(id(run), set()).add(spec.num_iterations)
@@ -256,26 +283,50 @@ def fit_gradient_descent(
 
 
 def _advance(design: DataFrame, runs: list[RunState], targets: dict[int, set[int]], d: int, partitions: int) -> None:
-    """Advance all runs together, one pass per iteration, until each reaches its largest target or stops."""
-    horizon = {id(r): max(targets[id(r)]) for r in runs}
+    """Advance all runs together, one pass per iteration, until each reaches its largest target or stops.
+
+    The update of all active runs is one set of array operations on the K x d
+    weight matrix, so the driver's share of an iteration stays small even for
+    thousands of runs.
+    """
+    horizon = np.array([max(targets[id(r)]) for r in runs])
+    reg = np.array([r.reg for r in runs])
+    step = np.array([r.step for r in runs])
+    tol = np.array([r.tol for r in runs])
+    early = np.array([r.early_stop for r in runs])
+    l2 = np.array([r.penalty == "l2" for r in runs])
+    losses = np.array([LOSSES.index(r.loss) for r in runs])
+    w_all = np.vstack([r.weights for r in runs]) if runs else np.zeros((0, d))
+    t_all = np.array([r.t for r in runs])
+    stopped = np.array([r.stopped_at is not None for r in runs])
     while True:
-        active = [r for r in runs if r.stopped_at is None and r.t < horizon[id(r)]]
-        if not active:
-            return
-        w_mat = np.vstack([r.weights for r in active])
-        losses = np.array([LOSSES.index(r.loss) for r in active])
-        sums = _partial_gradients(design, w_mat, losses, d, partitions)
-        for i, r in enumerate(active):
-            n = sums[i, d]
-            g = sums[i, :d] / n if n > 0 else np.zeros(d)
-            t = r.t + 1
-            w_new = _step(r, r.weights, g, t)
-            moved = np.linalg.norm(w_new - r.weights)
-            r.weights, r.t = w_new, t
-            if t in targets[id(r)]:
-                r.snapshots[t] = w_new.copy()
-            if r.early_stop and t >= 2 and moved < r.tol * max(np.linalg.norm(w_new), 1.0):
-                r.stopped_at = t
+        active = np.flatnonzero(~stopped & (t_all < horizon))
+        if active.size == 0:
+            break
+        sums = _partial_gradients(design, w_all[active], losses[active], d, partitions)
+        n = sums[:, d]
+        g = np.where(n[:, None] > 0, sums[:, :d] / np.maximum(n, 1)[:, None], 0.0)
+        w = w_all[active]
+        t = t_all[active] + 1
+        eta = step[active] / np.sqrt(t)
+        shrink = (1.0 - eta * reg[active])[:, None] * w - eta[:, None] * g
+        v = w - eta[:, None] * g
+        soft = np.sign(v) * np.maximum(0.0, np.abs(v) - (eta * reg[active])[:, None])
+        new = np.where(l2[active][:, None], shrink, soft)
+        moved = np.linalg.norm(new - w, axis=1)
+        stop = early[active] & (t >= 2) & (moved < tol[active] * np.maximum(np.linalg.norm(new, axis=1), 1.0))
+        w_all[active] = new
+        t_all[active] = t
+        stopped[active] |= stop
+        for i, ti, si in zip(active, t, stop):
+            run = runs[i]
+            if ti in targets[id(run)]:
+                run.snapshots[int(ti)] = new[np.searchsorted(active, i)].copy()
+            if si:
+                run.stopped_at = int(ti)
+    for i, run in enumerate(runs):
+        run.weights = w_all[i].copy()
+        run.t = int(t_all[i])
 
 
 def lbfgs_model(
@@ -393,7 +444,9 @@ def candidate_cell_counts(design: DataFrame, weights: np.ndarray) -> np.ndarray:
     partials = design.mapInArrow(count, schema)
     if k > COLLECT_PARTIALS_LIMIT // max(1, design.rdd.getNumPartitions()):
         partials = partials.groupBy("k").agg(*[F.sum(c).alias(c) for c in ("tn", "fp", "fn", "tp")])
+    table = partials.toArrow()
     out = np.zeros((k, 4), dtype=np.int64)
-    for row in partials.collect():
-        out[row["k"]] += np.array([row["tn"], row["fp"], row["fn"], row["tp"]], dtype=np.int64)
+    if table.num_rows:
+        block = np.column_stack([table.column(c).to_numpy().astype(np.int64) for c in ("tn", "fp", "fn", "tp")])
+        np.add.at(out, table.column("k").to_numpy(), block)
     return out
