@@ -41,9 +41,14 @@ def text_statistics(text: Column) -> list[Column]:
 
 
 def labeled_documents(spark: SparkSession, base: str) -> DataFrame:
-    """doc_id, label (quality) and the four statistics, for documents that have labels."""
-    docs = spread(read_table(spark, base, "documents").select("doc_id", "text"), "doc_id")
-    labels = read_table(spark, base, "labels").select("doc_id", F.col("quality").cast("double").alias("label"))
+    """doc_id, label (quality) and the four statistics, for documents that have a quality label.
+
+    A missing text counts as an empty one; a document whose quality is
+    missing has no label to learn or test against and is left out.
+    """
+    docs = spread(read_table(spark, base, "documents").select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text")), "doc_id")
+    labels = read_table(spark, base, "labels").where(F.col("quality").isNotNull())
+    labels = labels.select("doc_id", F.col("quality").cast("double").alias("label"))
     return docs.join(labels, "doc_id").select("doc_id", "label", *text_statistics(F.col("text")))
 
 

@@ -117,3 +117,35 @@ def test_spot_check_draws(spark, small):
     draws = connection_scoring.spot_check(spark, small).collect()
     assert [r.draw for r in sorted(draws, key=lambda r: r.draw)] == list(range(11))
     assert all(r.correct == (r.prediction == r.label) for r in draws)
+
+
+def _label_totals(df):
+    totals = {}
+    for r in df.collect():
+        totals[r.label] = totals.get(r.label, 0) + r.n
+    return totals
+
+
+def test_document_classifier_beats_the_majority_rate(spark, medium):
+    from keelson.plans import documents
+    from keelson.operators.splits import hash_split
+
+    counts = documents.document_quality_classifier(spark, medium)
+    rows = hash_split(documents.labeled_documents(spark, medium), "doc_id").where(F.col("side") == "test")
+    expected = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
+    assert _label_totals(counts) == expected
+    correct = sum(r.n for r in counts.collect() if r.label == r.prediction)
+    assert correct / sum(expected.values()) > max(expected.values()) / sum(expected.values())
+
+
+def test_sparse_and_attack_counts_keep_label_totals(spark, medium):
+    from keelson.plans import sparse
+    from keelson.operators.splits import hash_split
+
+    ok = sparse.libsvm_scan(spark, medium).where(F.col("status") == "ok")
+    test = hash_split(ok, "line_id").where(F.col("side") == "test")
+    expected = {(1.0 if r.label > 0 else 0.0): r["count"] for r in test.groupBy("label").count().collect()}
+    assert _label_totals(sparse.libsvm_train_evaluate(spark, medium)) == expected
+    split = conn.split_table(spark, medium).where(F.col("side") == "test")
+    expected = {r.label: r["count"] for r in split.groupBy("label").count().collect()}
+    assert _label_totals(connection_models.attack_detection_counts(spark, medium)) == expected
