@@ -42,8 +42,10 @@ def one_hot_features(numeric: list[str], blocks: list[tuple[str, int]]) -> Colum
 
 def column_stddevs(df: DataFrame, features: list[str]) -> list[float | None]:
     """Sample standard deviation of each feature in one aggregation (d numbers reach the driver)."""
-    row = df.agg(*[F.stddev_samp(F.col(f).cast("double")).alias(f"s{j}") for j, f in enumerate(features)]).collect()[0]
-    return [row[f"s{j}"] for j in range(len(features))]
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("v")) for f in features])
+    long = df.select(F.explode(pairs).alias("p")).select("p.feature", "p.v")
+    found = {r.feature: r.s for r in long.groupBy("feature").agg(F.stddev_samp("v").alias("s")).collect()}
+    return [found.get(f) for f in features]
 
 
 def scaled_features(features: list[str], stddevs: list[float | None]) -> list[Column]:
@@ -57,35 +59,28 @@ def scaled_features(features: list[str], stddevs: list[float | None]) -> list[Co
     return out
 
 
-def _reshape(row_df: DataFrame, features: list[str], stats: list[str]) -> DataFrame:
-    """Turn a one-row wide aggregate into one row per feature."""
-    entries = [
-        F.struct(F.lit(f).alias("feature"), *[F.col(f"{s}_{j}").alias(s) for s in stats])
-        for j, f in enumerate(features)
-    ]
-    return row_df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+def stack_values(df: DataFrame, features: list[str]) -> DataFrame:
+    """Long form (feature, v) of numeric columns as doubles, NaN turned into null."""
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), without_nan(F.col(f).cast("double")).alias("v")) for f in features])
+    return df.select(F.explode(pairs).alias("p")).select("p.feature", "p.v")
 
 
 def feature_summary(df: DataFrame, features: list[str]) -> DataFrame:
     """Per feature: n (non-null, non-NaN), nulls (null or NaN), mean, sample stddev, min, max.
 
-    One aggregation computes all statistics of all columns, then the single
-    result row is reshaped to one row per feature.
+    The columns are stacked into (feature, value) pairs and grouped by
+    feature: six aggregates in generated code instead of six per column in
+    one operator, and each task sends one partial row per feature.
     """
-    aggs = []
-    for j, f in enumerate(features):
-        v = without_nan(F.col(f).cast("double"))
-        aggs += [
-            F.count(v).alias(f"n_{j}"),
-            F.sum(F.when(v.isNull(), 1).otherwise(0)).cast("bigint").alias(f"nulls_{j}"),
-            F.avg(v).alias(f"mean_{j}"),
-            F.stddev_samp(v).alias(f"stddev_{j}"),
-            F.min(v).alias(f"min_{j}"),
-            F.max(v).alias(f"max_{j}"),
-        ]
-    wide = df.agg(*aggs)
-    out = _reshape(wide, features, ["n", "nulls", "mean", "stddev", "min", "max"])
-    return out.withColumn("nulls", F.coalesce(F.col("nulls"), F.lit(0)).cast("bigint"))
+    long = stack_values(df, features)
+    return long.groupBy("feature").agg(
+        F.count("v").alias("n"),
+        F.sum(F.when(F.col("v").isNull(), 1).otherwise(0)).cast("bigint").alias("nulls"),
+        F.avg("v").alias("mean"),
+        F.stddev_samp("v").alias("stddev"),
+        F.min("v").alias("min"),
+        F.max("v").alias("max"),
+    )
 
 
 def approx_quantiles(
@@ -93,17 +88,12 @@ def approx_quantiles(
 ) -> DataFrame:
     """Approximate quantiles of each feature, ignoring null and NaN: rows (feature, q, value).
 
-    ``percentile_approx`` keeps a bounded sketch per column and task and
+    ``percentile_approx`` keeps a bounded sketch per feature and task and
     merges the sketches, so the cost is one pass whatever the row count. The
     rank error is at most ``1 / accuracy`` of the non-null count.
     """
     probs = F.array(*[F.lit(float(p)) for p in probabilities])
-    aggs = [F.percentile_approx(without_nan(F.col(f).cast("double")), probs, accuracy).alias(f"v_{j}") for j, f in enumerate(features)]
-    wide = df.agg(*aggs)
-    entries = [
-        F.struct(F.lit(f).alias("feature"), F.col(f"v_{j}").alias("values")) for j, f in enumerate(features)
-    ]
-    per_feature = wide.select(F.explode(F.array(*entries)).alias("e")).select("e.feature", "e.values")
+    per_feature = stack_values(df, features).groupBy("feature").agg(F.percentile_approx("v", probs, accuracy).alias("values"))
     pairs = F.arrays_zip(probs.alias("q"), F.col("values").alias("value"))
     return per_feature.select("feature", F.explode(pairs).alias("p")).select(
         "feature", F.col("p.q").alias("q"), F.col("p.value").alias("value")
