@@ -9,7 +9,7 @@ from keelson.operators.layout import spread
 from keelson.operators.splits import content_split
 from keelson.plans.connections import prepare_records
 from keelson.session import fresh_path
-from keelson.sources.connection_lines import checked_lines, content, load_lines, scan_lines
+from keelson.sources.connection_lines import content, load_lines, scan_lines
 from keelson.sources.parquet import write_new
 from keelson.sources.tables import read_table
 
@@ -25,12 +25,15 @@ def csv_scan(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_connection_lines(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
-    """Rejected lines with their reason, written to a quarantine table and read back."""
-    checked = checked_lines(lines(spark, base))
-    bad = checked.where(F.col("reason").isNotNull()).select("drop_file", "line_no", "reason", "line")
-    target = path or fresh_path(spark, "line-quarantine")
-    write_new(bad, target)
-    return spark.read.parquet(target)
+    """Validate the drops: passing lines load strictly into a typed table, rejected ones go to a quarantine table.
+
+    Returns the quarantine (drop_file, line_no, reason, line) read back from where it was written.
+    """
+    good, bad = load_lines(lines(spark, base))
+    target = path or fresh_path(spark, "line-load")
+    write_new(good, f"{target}/rows")
+    write_new(bad, f"{target}/quarantine")
+    return spark.read.parquet(f"{target}/quarantine")
 
 
 def content_hash_split(spark: SparkSession, base: str) -> DataFrame:

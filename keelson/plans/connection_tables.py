@@ -28,7 +28,7 @@ def dedupe_connection_records(spark: SparkSession, base: str) -> DataFrame:
     return conn.distinct_records(spark, base).select(*CONN_RECORDS.fieldNames())
 
 
-def validate_connection_records(spark: SparkSession, base: str) -> DataFrame:
+def validate_connection_records(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Rejected conn_ids with their first failing reason; accepted records give no row.
 
     Reasons in order: null_category, null_feature, nan_feature, bad_rate (a
@@ -44,8 +44,10 @@ def validate_connection_records(spark: SparkSession, base: str) -> DataFrame:
             (cls.isNull() | ~cls.endswith("."), "bad_label"),
         ]
     )
-    checked = conn.distinct_records(spark, base).select("conn_id", reason.alias("reason"))
-    return checked.where(F.col("reason").isNotNull())
+    checked = conn.distinct_records(spark, base).withColumn("reason", reason)
+    target = path or fresh_path(spark, "record-quarantine")
+    write_new(checked.where(F.col("reason").isNotNull()), target)
+    return spark.read.parquet(target).select("conn_id", "reason")
 
 
 def binary_label_job(spark: SparkSession, base: str) -> DataFrame:

@@ -172,6 +172,8 @@ def scored_test(spark: SparkSession, base: str, target: int = NEPHRITIS) -> Data
 
 
 def _report(spark: SparkSession, base: str, target: int) -> DataFrame:
+    quarantine = parse_lines(lines(spark, base), target).where(F.col("status") != "ok").select("line_id", "status")
+    write_new(quarantine.join(lines(spark, base), "line_id"), fresh_path(spark, "diagnosis-quarantine"))
     w, training_rows = fitted_weights(spark, base, target)
     scored = scored_test(spark, base, target)
     auc = metrics.area_under_roc(scored, "prediction").select(F.lit("auc").alias("name"), F.col("auc").alias("value"))
