@@ -149,3 +149,19 @@ def test_sparse_and_attack_counts_keep_label_totals(spark, medium):
     split = conn.split_table(spark, medium).where(F.col("side") == "test")
     expected = {r.label: r["count"] for r in split.groupBy("label").count().collect()}
     assert _label_totals(connection_models.attack_detection_counts(spark, medium)) == expected
+
+
+def test_large_grid_machinery_on_a_small_grid(spark, small, monkeypatch):
+    from keelson.operators.linear import GradientDescent, candidate_cell_counts, fit_gradient_descent
+
+    monkeypatch.setattr(connection_models, "LARGE_GRID_REGS", [0.00001, 0.5])
+    monkeypatch.setattr(connection_models, "LARGE_GRID_ITERATIONS", [3, 7])
+    out = connection_models.large_grid_sweep(spark, small).orderBy("grid_position").collect()
+    assert [(r.reg_param, r.num_iterations) for r in out] == [(0.00001, 3), (0.00001, 7), (0.5, 3), (0.5, 7)]
+    assert sorted(r["rank"] for r in out) == [1, 2, 3, 4]
+    train = conn.split_table(spark, small).where(F.col("side") == "train")
+    test_design = conn.design(spark, small, "test")
+    for r in out:
+        [alone] = fit_gradient_descent(train, conn.FEATURES, "label", [GradientDescent(reg_param=r.reg_param, num_iterations=r.num_iterations)])
+        tn, fp, fn, tp = candidate_cell_counts(test_design, alone.weights[None, :])[0]
+        assert r.w_recall == pytest.approx((tn + tp) / (tn + fp + fn + tp), abs=1e-12)
