@@ -40,7 +40,6 @@ import pyarrow as pa
 from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from keelson.operators.layout import spread
 
@@ -217,14 +216,6 @@ def _partial_gradients(design: DataFrame, weights: np.ndarray, losses: np.ndarra
     return out
 
 
-def _step(run: RunState, w: np.ndarray, g: np.ndarray, t: int) -> np.ndarray:
-    eta = run.step / math.sqrt(t)
-    if run.penalty == "l2":
-        return w * (1.0 - eta * run.reg) - eta * g
-    v = w - eta * g
-    return np.sign(v) * np.maximum(0.0, np.abs(v) - eta * run.reg)
-
-
 def fit_gradient_descent(
     df: DataFrame,
     features: list[str],
