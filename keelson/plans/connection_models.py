@@ -92,18 +92,22 @@ def predict_labeled(spark: SparkSession, base: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Test rows counted by (label, prediction) under the default logistic fit."""
     return metrics.confusion(conn.scored_test(spark, base))
 
 
 def confusion_matrix_wide(spark: SparkSession, base: str) -> DataFrame:
+    """The confusion counts as a matrix: one row per class, zero-filled pred_0 and pred_1 columns."""
     return metrics.confusion_wide(metrics.confusion(conn.scored_test(spark, base)))
 
 
 def weighted_precision(spark: SparkSession, base: str) -> DataFrame:
+    """Precision per class weighted by class frequency, on the default fit's test predictions."""
     return metrics.summary_metrics(metrics.confusion(conn.scored_test(spark, base))).select("w_precision")
 
 
 def weighted_recall(spark: SparkSession, base: str) -> DataFrame:
+    """Recall per class weighted by class frequency (equal to accuracy), on the default fit's test predictions."""
     return metrics.summary_metrics(metrics.confusion(conn.scored_test(spark, base))).select("w_recall")
 
 
@@ -113,34 +117,42 @@ def evaluate_model(spark: SparkSession, base: str) -> DataFrame:
 
 
 def per_class_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Precision, recall, F1 and false-positive rate of each class on the test rows."""
     return metrics.per_class_metrics(metrics.confusion(conn.scored_test(spark, base)))
 
 
 def margin_area_under_roc(spark: SparkSession, base: str) -> DataFrame:
+    """ROC area from the continuous margins (ties count one half), with the positive and negative counts."""
     return metrics.area_under_roc(conn.scored_test(spark, base), "margin")
 
 
 def roc_curve(spark: SparkSession, base: str) -> DataFrame:
+    """ROC points from the margins: one per distinct margin, plus both end points."""
     return metrics.roc_curve(conn.scored_test(spark, base), "margin")
 
 
 def pr_curve(spark: SparkSession, base: str) -> DataFrame:
+    """Precision-recall points from the margins, one per distinct margin, after a recall-0 start point."""
     return metrics.pr_curve(conn.scored_test(spark, base), "margin")
 
 
 def area_under_pr(spark: SparkSession, base: str) -> DataFrame:
+    """Trapezoid area under the precision-recall curve of the margins."""
     return metrics.area_under_pr(conn.scored_test(spark, base), "margin")
 
 
 def threshold_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Recall and F1 at every distinct margin, to pick an operating point."""
     return metrics.threshold_metrics(conn.scored_test(spark, base), "margin")
 
 
 def approx_area_under_roc(spark: SparkSession, base: str) -> DataFrame:
+    """ROC area from at most 1,000 margin ranges, for tables too large for an exact sort."""
     return metrics.approx_area_under_roc(conn.scored_test(spark, base), "margin")
 
 
 def approx_precision_by_threshold(spark: SparkSession, base: str) -> DataFrame:
+    """Exact tp, fp and precision at up to 1,000 margin thresholds spread over the score range."""
     return metrics.approx_precision_by_threshold(conn.scored_test(spark, base), "margin")
 
 

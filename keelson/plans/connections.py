@@ -138,6 +138,7 @@ _BEST: dict[tuple, tuple[LinearModel, str]] = {}
 
 
 def records(spark: SparkSession, base: str) -> DataFrame:
+    """conn_records with its declared schema."""
     return read_table(spark, base, "conn_records")
 
 
@@ -191,6 +192,7 @@ def fit(spark: SparkSession, base: str, specs: list[GradientDescent], side: str
 
 
 def default_weights(spark: SparkSession, base: str) -> np.ndarray:
+    """Weights of logistic gradient descent with reg 0.00001 and 100 iterations on the training rows."""
     return fit(spark, base, [DEFAULT_LOGISTIC])[0].weights
 
 

@@ -95,6 +95,7 @@ def lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def valid_rows(spark: SparkSession, base: str, target: int = NEPHRITIS) -> DataFrame:
+    """Lines that parse, as labeled six-feature rows."""
     return parse_lines(lines(spark, base), target).where(F.col("status") == "ok")
 
 
@@ -166,6 +167,7 @@ def fitted_weights(spark: SparkSession, base: str, target: int = NEPHRITIS):
 
 
 def scored_test(spark: SparkSession, base: str, target: int = NEPHRITIS) -> DataFrame:
+    """Test rows with label, margin and prediction of the L-BFGS model."""
     w, _ = fitted_weights(spark, base, target)
     test = split_rows(spark, base, target).where(F.col("side") == "test")
     return score(test, FEATURES, w).select("line_id", "label", "margin", "prediction")
