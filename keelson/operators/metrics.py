@@ -22,6 +22,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.session import checkpoint_root
+
 # Distinct scores per range in the exact threshold table.
 SCORES_PER_RANGE = 200_000
 MAX_RANGES = 20_000
@@ -150,7 +152,9 @@ def threshold_table(scored: DataFrame, score: str = "margin", label: str = "labe
     Rows (score, pos, neg, tp, fp, p_total, n_total): ``tp`` and ``fp`` count
     positives and negatives scoring at or above ``score``.
     """
-    counts = score_counts(scored, score, label)
+    # The counts feed a count, the range cuts and the result: materialize them once in the shared work folder.
+    checkpoint_root(scored.sparkSession)
+    counts = score_counts(scored, score, label).checkpoint()
     distinct = counts.count()
     ranges = min(MAX_RANGES, max(1, math.ceil(distinct / SCORES_PER_RANGE)))
     running = Window.partitionBy("bucket").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)

@@ -18,8 +18,11 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared work root, setting a local one only when none is configured."""
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+        return root.rstrip("/")
+    root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
