@@ -256,14 +256,18 @@ def area_under_roc(scored: DataFrame, score: str = "margin", label: str = "label
     Equal to the chance that a random positive scores above a random negative.
     0.0 with no positives and 1.0 with no negatives.
     """
-    t = threshold_table(scored, score, label)
+    return auc_from_table(threshold_table(scored, score, label))
+
+
+def auc_from_table(table: DataFrame) -> DataFrame:
+    """One row (auc, positives, negatives) from a ``threshold_table``."""
     # Each distinct score moves the curve right by neg/N and up by pos/P: a trapezoid.
     strip = F.col("neg").cast("double") * (2 * F.col("tp") - F.col("pos")).cast("double") / 2.0
-    agg = t.agg(F.sum(strip).alias("area"), F.max("p_total").alias("p"), F.max("n_total").alias("n"))
-    return _auc_row(agg, scored)
+    agg = table.agg(F.sum(strip).alias("area"), F.max("p_total").alias("p"), F.max("n_total").alias("n"))
+    return _auc_row(agg)
 
 
-def _auc_row(agg: DataFrame, scored: DataFrame) -> DataFrame:
+def _auc_row(agg: DataFrame) -> DataFrame:
     auc = (
         F.when(F.coalesce(F.col("p"), F.lit(0)) == 0, F.lit(0.0))
         .when(F.coalesce(F.col("n"), F.lit(0)) == 0, F.lit(1.0))
@@ -323,7 +327,7 @@ def approx_area_under_roc(scored: DataFrame, score: str = "margin", label: str =
     with_prev = b.withColumn("pos_above", F.coalesce(F.sum("pos").over(above), F.lit(0)))
     strip = F.col("neg").cast("double") * (F.col("pos_above") + F.col("pos") / 2.0)
     agg = with_prev.agg(F.sum(strip).alias("area"), F.sum("pos").alias("p"), F.sum("neg").alias("n"))
-    return _auc_row(agg, scored).select("auc")
+    return _auc_row(agg).select("auc")
 
 
 def approx_precision_by_threshold(

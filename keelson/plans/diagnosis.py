@@ -178,8 +178,8 @@ def _report(spark: SparkSession, base: str, target: int) -> DataFrame:
     write_new(quarantine.join(lines(spark, base), "line_id"), fresh_path(spark, "diagnosis-quarantine"))
     w, training_rows = fitted_weights(spark, base, target)
     scored = scored_test(spark, base, target)
-    auc = metrics.area_under_roc(scored, "prediction").select(F.lit("auc").alias("name"), F.col("auc").alias("value"))
     table = metrics.threshold_table(scored, "prediction")
+    auc = metrics.auc_from_table(table).select(F.lit("auc").alias("name"), F.col("auc").alias("value"))
     precisions = []
     for t in (0, 1):
         at = table.where(F.col("score") == float(t)).select((F.col("tp") / (F.col("tp") + F.col("fp"))).alias("p"))
