@@ -50,9 +50,9 @@ def find_in_shard(texts: list[str | None], probes: Probes, window: int) -> list[
     """
     get, coded, starts = probes.codes.get, [], [0]
     for text in texts:
-        coded.append(np.array([get(w, 0) for w in words_of(text)] + [0], dtype=">u4"))
+        coded.append(np.array([get(w, 0) for w in words_of(text)] + [0], dtype=np.uint32))
         starts.append(starts[-1] + len(coded[-1]))
-    tokens = np.concatenate(coded) if coded else np.zeros(0, dtype=">u4")
+    tokens = np.concatenate([*coded, np.zeros(1, dtype=np.uint32)]).astype(">u4")
     gaps = np.flatnonzero(tokens == 0)
     places = np.arange(len(tokens))
     known = gaps[np.searchsorted(gaps, places)] - places if len(gaps) else places

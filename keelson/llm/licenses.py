@@ -8,31 +8,43 @@ from pyspark.sql import functions as F
 from keelson.llm.licence_texts import LICENCES, NOTICES
 from keelson.llm.storage import stored
 
-# Spellings that count as equal in licence texts, as whole words of the canonical form.
-EQUIVALENT = {
+# Spellings that count as equal in licence texts: whole words of the canonical form, then pairs of words.
+EQUIVALENT_WORDS = {
     "licence": "license",
     "licences": "licenses",
     "licenced": "licensed",
     "sublicence": "sublicense",
-    "sub license": "sublicense",
-    "copyright holder": "copyright owner",
-    "copyright holders": "copyright owners",
     "favour": "favor",
     "organisation": "organization",
     "authorised": "authorized",
     "noninfringement": "non infringement",
+}
+EQUIVALENT_PAIRS = {
+    "sub license": "sublicense",
+    "copyright holder": "copyright owner",
+    "copyright holders": "copyright owners",
     "non commercial": "noncommercial",
 }
 COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©|all rights reserved).*$"
 
 
-def canonical(text: Column) -> Column:
-    """``text`` without copyright lines, in lower case, with single spaces for all that isn't a letter or digit."""
+def usual_spelling(text: Column, spellings: dict[str, str]) -> Column:
+    for spelling, usual in spellings.items():
+        text = F.replace(text, F.lit(f" {spelling} "), F.lit(f" {usual} "))
+    return text
+
+
+def canonical_lines(text: Column) -> Column:
+    """``text`` without copyright lines, in lower case and usual spelling, with a space before, between and after words; line feeds stay."""
     plain = F.regexp_replace(F.coalesce(text, F.lit("")), COPYRIGHT_LINE, "")
-    plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(plain), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
-    for spelling, usual in EQUIVALENT.items():
-        plain = F.replace(plain, F.lit(f" {spelling} "), F.lit(f" {usual} "))
-    return F.trim(plain)
+    spaced = F.replace(F.regexp_replace(F.lower(plain), r"[^\p{L}\p{N}\n]+", " "), F.lit("\n"), F.lit(" \n "))
+    return usual_spelling(F.concat(F.lit(" "), spaced, F.lit(" ")), EQUIVALENT_WORDS | EQUIVALENT_PAIRS)
+
+
+def canonical(lines: Column) -> Column:
+    """One line of single-spaced words from the form of ``canonical_lines``, or from a part of it."""
+    joined = F.concat(F.lit(" "), F.array_join(F.array_remove(F.split(F.replace(lines, F.lit("\n"), F.lit(" ")), " "), ""), " "), F.lit(" "))
+    return F.trim(usual_spelling(joined, EQUIVALENT_PAIRS))
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -51,14 +63,13 @@ def find_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """
     spark = docs.sparkSession
     known = known_licences(spark) if known is None else known
-    form = canonical(F.col("text"))
+    form = canonical(canonical_lines(F.col("text")))
     names = stored(known.select(F.sha2(form, 256).alias("known"), "licence").where(form != "").groupBy("known").agg(F.min("licence").alias("licence")), "licences")
 
     # Place 0 is the whole document, the others are its lines.
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), text.alias("text"))
-    parts = rows.select("doc_id", "row", F.posexplode(F.concat(F.array("text"), F.split("text", r"\n"))).alias("place", "part"))
-    digests = parts.select("doc_id", "row", "place", F.sha2(canonical(F.col("part")), 256).alias("known"))
+    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), canonical_lines(F.col("text")).alias("text"))
+    parts = rows.select("doc_id", "row", F.posexplode(F.concat(F.array("text"), F.split("text", "\n"))).alias("place", "part"))
+    digests = parts.select("doc_id", "row", "place", F.sha2(F.when(F.col("place") == 0, canonical(F.col("part"))).otherwise(F.trim("part")), 256).alias("known"))
     whole = F.col("place") == 0
     return (
         digests.join(names, "known", "left")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 SAMPLE_DOCUMENTS = 1_500
 DICTIONARY_BYTES = 64 * 1024
 CHUNK_BYTES = 1_024
+SHORT_BYTES = 128
 ACCEPT = 0.3
 
 
@@ -23,8 +24,7 @@ class CompressionClassifier:
 
     good: bytes
     bad: bytes
-    slope: float
-    offset: float
+    curve: np.ndarray
 
 
 def sample_of(labeled: DataFrame, quality: int, documents: int) -> list[str]:
@@ -37,15 +37,17 @@ def chunks(text: bytes) -> list[bytes]:
     return [text[i : i + CHUNK_BYTES] for i in range(0, len(text), CHUNK_BYTES)]
 
 
-def advantage(text: bytes, good: zstandard.ZstdCompressor, bad: zstandard.ZstdCompressor) -> float:
-    """Compressed size against the bad dictionary less that against the good one, as a share of the text.
+def evidence(text: str | None, good: zstandard.ZstdCompressor, bad: zstandard.ZstdCompressor) -> tuple[float, float, float]:
+    """What the score is made of: the normalised difference of compressed sizes, how much text it rests on, and 1.
 
-    The text is compressed in chunks, so that the dictionaries and not its own
-    earlier parts decide, however long it is. An empty text has no advantage.
+    The difference is the size against the bad dictionary less that against the good
+    one, divided by the length. A few bytes more in the divisor keep the chance
+    differences of short texts small. The text is compressed in chunks, so that the
+    dictionaries and not its own earlier parts decide, however long it is.
     """
-    if not text:
-        return 0.0
-    return sum(len(bad.compress(c)) - len(good.compress(c)) for c in chunks(text)) / len(text)
+    data = (text or "").encode()
+    whole = len(data) + SHORT_BYTES
+    return sum(len(bad.compress(c)) - len(good.compress(c)) for c in chunks(data)) / whole, len(data) / whole, 1.0
 
 
 def compressors(good: bytes, bad: bytes) -> tuple[zstandard.ZstdCompressor, zstandard.ZstdCompressor]:
@@ -62,18 +64,18 @@ def dictionary(texts: list[str]) -> bytes:
         return b"".join(pieces)[:DICTIONARY_BYTES]
 
 
-def calibrate(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a weighted logistic regression with a slight pull to zero, by Newton's method."""
-    scale = float(np.std(x)) or 1.0
-    features, beta = np.column_stack([x / scale, np.ones_like(x)]), np.zeros(2)
+def calibrate(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Coefficients of a weighted logistic regression with a slight pull to zero, by Newton's method."""
+    scale = np.maximum(np.abs(x).mean(axis=0), 1e-9)
+    features, beta = x / scale, np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-features @ beta))
-        curve = (features * (weight * p * (1 - p))[:, None]).T @ features + 1e-2 * np.eye(2)
-        step = np.linalg.solve(curve, features.T @ (weight * (y - p)) - 1e-2 * beta)
+        curvature = (features * (weight * p * (1 - p))[:, None]).T @ features + 1e-2 * np.eye(len(beta))
+        step = np.linalg.solve(curvature, features.T @ (weight * (y - p)) - 1e-2 * beta)
         beta += step
         if np.abs(step).max() < 1e-9:
             break
-    return float(beta[0] / scale), float(beta[1])
+    return beta / scale
 
 
 def fit(labeled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> CompressionClassifier:
@@ -88,24 +90,24 @@ def fit(labeled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Compres
     texts = {q: sample_of(labeled, q, sample_documents) for q in (1, 0)}
     if min(map(len, texts.values())) < 2:
         share = (counts.get(1, 0) + 0.5) / (sum(counts.values()) + 1)
-        return CompressionClassifier(b"", b"", 0.0, float(np.log(share / (1 - share))))
+        return CompressionClassifier(b"", b"", np.array([0.0, 0.0, np.log(share / (1 - share))]))
     good, bad = (dictionary(texts[q][::2]) for q in (1, 0))
     pair = compressors(good, bad)
     x, y, weight = [], [], []
     for q, rows in texts.items():
         held = rows[1::2]
-        x += [advantage(t.encode(), *pair) for t in held]
+        x += [evidence(t, *pair) for t in held]
         y += [q] * len(held)
         weight += [counts[q] / len(held)] * len(held)
     weights = np.array(weight) * len(x) / sum(weight)
-    return CompressionClassifier(good, bad, *calibrate(np.array(x), np.array(y, dtype=float), weights))
+    return CompressionClassifier(good, bad, calibrate(np.array(x), np.array(y, dtype=float), weights))
 
 
 def with_score(docs: DataFrame, model: CompressionClassifier) -> DataFrame:
     """``docs`` with ``score``, from 0 to 1 and higher for better text; it replaces a column of that name.
 
     The whole text counts, however long. Null and empty texts get the score of a
-    text that favours neither dictionary.
+    text that says nothing.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -114,8 +116,8 @@ def with_score(docs: DataFrame, model: CompressionClassifier) -> DataFrame:
         m = sent.value
         pair = compressors(m.good, m.bad)
         for texts in batches:
-            x = np.array([advantage((t.as_py() or "").encode(), *pair) if m.slope else 0.0 for t in texts])
-            yield pa.array(1 / (1 + np.exp(-(m.slope * x + m.offset))), pa.float64())
+            x = np.array([evidence(t.as_py(), *pair) for t in texts]).reshape(-1, 3)
+            yield pa.array(1 / (1 + np.exp(-x @ m.curve)), pa.float64())
 
     return docs.withColumn("score", score.asNondeterministic()("text"))
 
