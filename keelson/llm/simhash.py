@@ -99,7 +99,9 @@ def near_duplicates(docs: DataFrame, distance: int = MAX_DISTANCE, words_per_shi
     prints = stored(docs.select("doc_id", simhash("text").alias("simhash")), "fingerprints")
     nodes = prints.groupBy(F.col("simhash").alias("node")).agg(F.min("doc_id").alias("first_id"))
     keys = F.array(*[F.xxhash64(F.lit(n), F.col("node").bitwiseAND(F.lit(mask))) for n, (_, mask) in enumerate(ring_keys(distance))])
-    members = nodes.select(F.explode(keys).alias("bucket"), "node")
+    # Each node becomes 64 rows, so the nodes are spread first: a given number of partitions isn't merged into a few.
+    spread = nodes.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node")
+    members = spread.select(F.explode(keys).alias("bucket"), "node").repartition("bucket")
     found = bucket_clusters(members, lambda pairs: pairs.where(close(F.col("a"), F.col("b"), distance)).distinct())
 
     named = nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
