@@ -55,7 +55,8 @@ def bucket_clusters(members: DataFrame, linked: Callable[[DataFrame], DataFrame]
        bucket's largest component are compared with the members of the others.
     """
     ends = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    shared = stored(members.join(ends, "bucket"), "shared-buckets")
+    # Buckets grow with the members, however few rows Spark expects from them: they are never broadcast.
+    shared = stored(members.join(ends.hint("merge"), "bucket"), "shared-buckets")
     stars = shared.select(F.explode(F.array("low", "high")).alias("end"), "node").where("end != node")
     first = components(linked(stars.select(F.least("end", "node").alias("a"), F.greatest("end", "node").alias("b"))))
 

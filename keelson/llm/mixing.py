@@ -65,7 +65,7 @@ def drawn_blocks(sources: DataFrame, shards: int, seed: int) -> DataFrame:
     """
     slots = F.round(F.col("target") / F.col("source_size") * F.col("blocks")).cast("bigint")
     rows = sources.where("source_size > 0").select("source_no", "blocks", slots.alias("slots")).where("slots > 0")
-    rows = rows.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("slots") - 1) / SLOTS_PER_ROW))).alias("part")).repartition("source_no", "part")
+    rows = rows.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("slots") - 1) / SLOTS_PER_ROW))).alias("part")).repartition(int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source_no", "part")
     first, last = F.col("part") * SLOTS_PER_ROW, F.least("slots", (F.col("part") + 1) * SLOTS_PER_ROW) - 1
     each = rows.select("source_no", "blocks", F.explode(F.sequence(first, last)).alias("slot"))
     block = shuffled_index(F.pmod("slot", "blocks"), F.col("blocks"), F.lit(seed), F.col("source_no"), F.floor(F.col("slot") / F.col("blocks")))
@@ -90,7 +90,8 @@ def _mixture(docs: DataFrame, size: Column, weights, max_repeats: int, block_wor
     before = F.sum("__size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("__size")
     placed = rows.withColumn("__from", before).join(starts, F.col("source").eqNullSafe(F.col("__name")) & (F.col("__bucket") == F.col("__b")))
     placed = placed.withColumn("__from", F.col("__from") + F.col("__start")).drop("__name", "__b", "__start", "__bucket")
-    return sources, placed, drawn_blocks(sources, shards, seed)
+    # Stored, since Spark takes rows that it has yet to generate for few and would broadcast them.
+    return sources, placed, stored(drawn_blocks(sources, shards, seed), "mix-slots")
 
 
 def _pieces(placed: DataFrame, block_words: int) -> DataFrame:
