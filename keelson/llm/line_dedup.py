@@ -9,21 +9,19 @@ from keelson.llm.components import bucket_clusters
 from keelson.llm.storage import stored
 
 SIMILARITY = 0.8
-SHINGLE = 5
 SIGNATURE = 12
 BAND = 3
-# Ten characters from the start of each word; the word itself is then passed over.
-WORD_START = r"(?=(\S.{0,9}))\S+"
+# Eight characters from the start of each word; the word itself is then passed over.
+SHINGLE = r"(?=(\S.{0,7}))\S+"
 
 
-def signature(line: Column) -> Column:
-    """The smallest hashes of the character shingles that start at a word, in order."""
-    hashes = F.transform(F.regexp_extract_all(line, F.lit(WORD_START), F.lit(1)), lambda s: F.xxhash64(s))
-    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SIGNATURE)
+def shingles(line: Column) -> Column:
+    """Hashes of the character shingles of a line, which start at its words, each once and in order."""
+    return F.sort_array(F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1)), lambda s: F.xxhash64(s))))
 
 
 def bands(low: Column) -> Column:
-    """Hashes of every run of neighbouring signature values.
+    """Hashes of every run of neighbouring values in ``low``, the smallest shingles of a line.
 
     Two sets meet in such a run when these values are common to both and no value of
     only one set lies between them. At a similarity of 0.8, one of the ten runs
@@ -33,14 +31,8 @@ def bands(low: Column) -> Column:
     return F.when(F.size(low) > BAND, F.array_distinct(runs)).otherwise(F.array(F.xxhash64(low)))
 
 
-def jaccard(a: Column, b: Column) -> Column:
-    """Exact Jaccard similarity of the sets of character shingles; a shorter line is one shingle."""
-
-    def shingles(line: Column) -> Column:
-        found = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
-        return F.array_distinct(F.when(F.length(line) < SHINGLE, F.array(line)).otherwise(found))
-
-    x, y = shingles(a), shingles(b)
+def jaccard(x: Column, y: Column) -> Column:
+    """Exact Jaccard similarity of two sets of shingles."""
     common = F.size(F.array_intersect(x, y))
     return common / (F.size(x) + F.size(y) - common)
 
@@ -48,9 +40,8 @@ def jaccard(a: Column, b: Column) -> Column:
 def near_duplicate_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per line of every text: doc_id, line_no (from 0), keep_doc_id, keep_line_no and kept.
 
-    Lines are linked when they share a signature band and the sets of their
-    five-character shingles have a Jaccard similarity of at least ``similarity``. Of the
-    lines that links join, the first by doc_id and line number stays. Lines of white
+    Lines are linked when they share a signature band and the Jaccard similarity of
+    their shingles is at least ``similarity``. Of the lines that links join, the first by doc_id and line number stays. Lines of white
     space only always stay. A null or empty text is one such line. Rows that repeat a doc_id
     count as one document; a null doc_id comes first. An empty table gives an empty result.
 
@@ -59,14 +50,14 @@ def near_duplicate_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Dat
     line = F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line_no", "line")
     lines = docs.select("doc_id", line).withColumn("node", F.when(F.col("line").rlike(r"\S"), F.xxhash64("line")))
 
-    signed = lines.where("node is not null").select("node", signature(F.col("line")).alias("low")).distinct()
+    signed = lines.where("node is not null").select("node", F.slice(shingles(F.col("line")), 1, SIGNATURE).alias("low")).distinct()
     members = signed.select(F.explode(bands(F.col("low"))).alias("bucket"), "node").repartition("bucket")
 
     def similar(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs.distinct(), "line-pairs")
         wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        texts = stored(lines.join(wanted, "node").select("node", "line").distinct(), "line-texts")
-        sides = pairs.join(texts.select(F.col("node").alias("a"), F.col("line").alias("x")), "a").join(texts.select(F.col("node").alias("b"), F.col("line").alias("y")), "b")
+        sets = stored(lines.join(wanted, "node").groupBy("node").agg(F.first("line").alias("line")).select("node", shingles(F.col("line")).alias("set")), "line-shingles")
+        sides = pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("x")), "a").join(sets.select(F.col("node").alias("b"), F.col("set").alias("y")), "b")
         return sides.where(jaccard(F.col("x"), F.col("y")) >= similarity).select("a", "b")
 
     found = bucket_clusters(members, similar)
