@@ -13,7 +13,7 @@ SHARDS = 24
 
 def keep_good_writing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    model = quality.fit_labels(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    model = quality.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return quality.with_score(docs, model).where(F.col("score") >= quality.ACCEPT).select(*docs.columns)
 
 

@@ -11,6 +11,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelson.llm.storage import stored
+
 SAMPLE_DOCUMENTS = 1_500
 DICTIONARY_BYTES = 64 * 1024
 CHUNK_BYTES = 1_024
@@ -27,12 +29,6 @@ class CompressionClassifier:
     curve: np.ndarray
 
 
-def sample_of(labeled: DataFrame, quality: int, documents: int) -> list[str]:
-    """Texts of up to ``documents`` labeled rows, chosen by a hash of their content and so alike on every run."""
-    rows = labeled.where((F.col("quality") == quality) & (F.length("text") > 0)).select("text")
-    return [r["text"] for r in rows.orderBy(F.xxhash64("text"), "text").limit(documents).toLocalIterator()]
-
-
 def chunks(text: bytes) -> list[bytes]:
     return [text[i : i + CHUNK_BYTES] for i in range(0, len(text), CHUNK_BYTES)]
 
@@ -78,24 +74,30 @@ def calibrate(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return beta / scale
 
 
-def fit(labeled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> CompressionClassifier:
-    """Learn from ``labeled`` (text, quality 0 or 1; other rows are left out).
+def fit(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> CompressionClassifier:
+    """Learn from the documents (doc_id, text) that ``labels`` (doc_id, quality) marks 0 or 1.
 
-    Up to ``sample_documents`` texts of each label come to the driver: this bound
-    is all that the model sees. Even ones build the dictionaries, odd ones set the
-    curve, weighted by how common each label is. Without examples of both labels
-    the score is the share of good ones, or 0.5 without any.
+    Up to ``sample_documents`` texts of each label, picked by a hash of their
+    identifier, come to the driver: this bound is all that the model sees. Half of
+    them build the dictionaries, the others set the curve, weighted by how common each
+    label is. Without two examples of both labels the score is the share of good ones,
+    or 0.5 without any. Only identifiers are shuffled to find the sample.
     """
-    counts = {r["quality"]: r["count"] for r in labeled.where("quality in (0, 1)").groupBy("quality").count().collect()}
-    texts = {q: sample_of(labeled, q, sample_documents) for q in (1, 0)}
+    marks = labels.select("doc_id", "quality").where("quality in (0, 1)").distinct()
+    marked = stored(docs.select("doc_id").join(marks, "doc_id"), "labeled")
+    counts = {r["quality"]: r["count"] for r in marked.groupBy("quality").count().collect()}
+    order = (F.xxhash64("doc_id"), F.col("doc_id"))
+    picked = [marked.where(F.col("quality") == q).orderBy(*order).limit(sample_documents) for q in (1, 0)]
+    rows = docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1]).distinct()), "doc_id").orderBy(*order, "text").collect()
+    texts = {q: [r["text"] or "" for r in rows if r["quality"] == q] for q in (1, 0)}
     if min(map(len, texts.values())) < 2:
         share = (counts.get(1, 0) + 0.5) / (sum(counts.values()) + 1)
         return CompressionClassifier(b"", b"", np.array([0.0, 0.0, np.log(share / (1 - share))]))
     good, bad = (dictionary(texts[q][::2]) for q in (1, 0))
     pair = compressors(good, bad)
     x, y, weight = [], [], []
-    for q, rows in texts.items():
-        held = rows[1::2]
+    for q, examples in texts.items():
+        held = examples[1::2]
         x += [evidence(t, *pair) for t in held]
         y += [q] * len(held)
         weight += [counts[q] / len(held)] * len(held)
@@ -120,9 +122,3 @@ def with_score(docs: DataFrame, model: CompressionClassifier) -> DataFrame:
             yield pa.array(1 / (1 + np.exp(-x @ m.curve)), pa.float64())
 
     return docs.withColumn("score", score.asNondeterministic()("text"))
-
-
-def fit_labels(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> CompressionClassifier:
-    """Learn from the documents that ``labels`` (doc_id, quality) marks."""
-    marks = labels.select("doc_id", "quality").where("quality in (0, 1)").distinct()
-    return fit(docs.select("doc_id", "text").join(marks, "doc_id").select("text", "quality"), sample_documents)

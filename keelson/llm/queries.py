@@ -106,6 +106,6 @@ def held_out() -> Column:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learned from the labels outside the held-out fifth."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    model = quality.fit_labels(docs.where(~held_out()), _table(spark, folder, "labels"))
+    model = quality.fit(docs.where(~held_out()), _table(spark, folder, "labels"))
     scored = quality.with_score(docs, model)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= quality.ACCEPT).cast("int").alias("predicted"))
