@@ -7,9 +7,9 @@ collapses to one row per map task before the shuffle, so skew does not reach
 the reducers. The rank window runs over the count table, which has one row
 per distinct value, never over row-level data.
 
-``apply_indexes`` attaches the indexes with equi-joins. The index table is
-broadcast only after its row count is checked against a limit; a larger
-table takes the shuffle join instead.
+``apply_indexes`` attaches the indexes with one equi-join per column. Spark
+broadcasts the values of a column when their bytes are few, so a column with a
+handful of hot values is never shuffled on them.
 """
 
 from __future__ import annotations
@@ -17,9 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Index tables up to this many rows are broadcast to the join; larger ones are shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def stack_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     """Long form (column, value) of ``columns``; null values are dropped."""
@@ -43,10 +40,6 @@ def fit_indexes(df: DataFrame, columns: list[str]) -> DataFrame:
     return rank_counts(counts).select("column", "value", "n", "index")
 
 
-def broadcast_if_small(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    return F.broadcast(small) if small.count() <= limit else small
-
-
 def apply_indexes(
     df: DataFrame,
     indexes: DataFrame,
@@ -59,7 +52,7 @@ def apply_indexes(
     With ``how='left'`` an unseen or null value gets a null index; with
     ``how='inner'`` such rows are dropped.
     """
-    lookup = broadcast_if_small(indexes.select("column", "value", "index"))
+    lookup = indexes.select("column", "value", "index")
     out = df
     for c in columns:
         one = lookup.where(F.col("column") == c).select(

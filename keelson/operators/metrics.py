@@ -17,6 +17,7 @@ aggregation.
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -136,7 +137,9 @@ def _range_splits(df: DataFrame, column: str, ranges: int) -> list[float]:
         return [-INF, INF]
     probs = [i / ranges for i in range(1, ranges)]
     cuts = df.approxQuantile(column, probs, 1.0 / (4 * ranges))
-    inner = sorted({float(c) for c in cuts if c is not None and not math.isinf(c) and c == c})
+    finite = [float(c) for c in cuts if c is not None and not math.isinf(c) and c == c]
+    # A score that fills several ranges gets one of its own, cut off just above it too.
+    inner = sorted({*finite, *(math.nextafter(c, INF) for c, n in Counter(finite).items() if n > 1)})
     return [-INF] + inner + [INF]
 
 

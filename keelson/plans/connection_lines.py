@@ -9,7 +9,7 @@ from keelson.operators.layout import spread
 from keelson.operators.splits import content_split
 from keelson.plans.connections import prepare_records
 from keelson.session import fresh_path
-from keelson.sources.connection_lines import content, load_lines, scan_lines
+from keelson.sources.connection_lines import load_lines, scan_lines, scanned_content
 from keelson.sources.parquet import write_new
 from keelson.sources.tables import read_table
 
@@ -38,10 +38,7 @@ def quarantine_connection_lines(spark: SparkSession, base: str, path: str | None
 
 def content_hash_split(spark: SparkSession, base: str) -> DataFrame:
     """Split the scanned lines by a hash of their text, so identical records share a side."""
-    raw = lines(spark, base)
-    scanned = scan_lines(raw).select("drop_file", "line_no")
-    text = raw.select("drop_file", "line_no", content(F.col("line")).alias("content"))
-    rows = scanned.join(text, ["drop_file", "line_no"])
+    rows = scanned_content(lines(spark, base))
     return content_split(rows, F.col("content")).select("drop_file", "line_no", "u", "side")
 
 

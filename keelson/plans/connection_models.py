@@ -267,8 +267,13 @@ def attack_detection_counts(spark: SparkSession, base: str) -> DataFrame:
     return metrics.confusion(scored)
 
 
-def select_best_model(spark: SparkSession, base: str) -> DataFrame:
-    """Sweep, keep the best candidate, save it with its indexes and metrics; one row describing it."""
+def select_best_model(spark: SparkSession, base: str, path: str | None = None, overwrite: bool = False) -> DataFrame:
+    """Sweep, keep the best candidate, save it with its indexes and metrics; one row describing it.
+
+    The model is also saved to ``path`` when given, which fails if something is there unless ``overwrite`` is asked.
+    """
     model, _ = conn.best_model(spark, base)
+    if path:
+        model.save(spark, path, overwrite)
     row = [(float(model.reg_param), int(model.num_iterations), model.w_precision, model.w_recall, [float(w) for w in model.weights])]
     return spark.createDataFrame(row, "reg_param double, num_iterations int, w_precision double, w_recall double, weights array<double>")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.operators.features import assemble
-from keelson.operators.indexing import broadcast_if_small, apply_indexes, stack_columns
+from keelson.operators.indexing import apply_indexes, stack_columns
 from keelson.operators.quality import any_of, dedupe, nan_in
 from keelson.operators.splits import spot_check_draws, take_sample as sample_rows
 from keelson.plans import connections as conn
@@ -38,11 +38,9 @@ def model_load(spark: SparkSession, base: str) -> DataFrame:
     model.save(spark, target)
     loaded = LinearModel.load(spark, target)
     test = conn.split_table(spark, base).where(F.col("side") == "test")
-    before = model.transform(test).select("conn_id", F.col("margin").alias("m0"), F.col("prediction").alias("p0"))
-    after = loaded.transform(test).select("conn_id", "margin", "prediction")
-    joined = after.join(before, "conn_id")
+    before = model.transform(test).withColumnsRenamed({"margin": "m0", "prediction": "p0"})
     same = (F.col("margin") == F.col("m0")) & (F.col("prediction") == F.col("p0"))
-    return joined.select("conn_id", "margin", "prediction", same.alias("same"))
+    return loaded.transform(before).select("conn_id", "margin", "prediction", same.alias("same"))
 
 
 def _saved_model(spark: SparkSession, base: str) -> LinearModel:
@@ -105,5 +103,5 @@ def unseen_category_report(spark: SparkSession, base: str) -> DataFrame:
     """Category values of new connections that the fitted indexes never saw: (column, value, n)."""
     rows = dedupe(read_table(spark, base, "conn_unlabeled"), ["score_id"])
     counts = stack_columns(rows, CATEGORY_FIELDS).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
-    known = broadcast_if_small(conn.connections(spark, base).indexes(spark).select("column", "value"))
+    known = conn.connections(spark, base).indexes(spark).select("column", "value")
     return counts.join(known, ["column", "value"], "left_anti")

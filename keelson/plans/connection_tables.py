@@ -70,8 +70,13 @@ def string_index_multi(spark: SparkSession, base: str) -> DataFrame:
     return fit_indexes(conn.distinct_records(spark, base), conn.INDEXED_FIELDS)
 
 
-def prepare_connections(spark: SparkSession, base: str) -> DataFrame:
-    """The numeric model table, written to the work folder and read back."""
+def prepare_connections(spark: SparkSession, base: str, path: str | None = None, overwrite: bool = False) -> DataFrame:
+    """The numeric model table, written to ``path`` (by default the work folder) and read back.
+
+    An existing ``path`` fails unless ``overwrite`` is asked.
+    """
+    if path:
+        return conn.prepare_records(spark, conn.records(spark, base), path, ["conn_id"], overwrite).model_table(spark)
     return conn.connections(spark, base).model_table(spark)
 
 

@@ -34,7 +34,7 @@ from keelson.operators.layout import spread
 from keelson.operators.quality import dedupe, first_failure, nan_in, null_in
 from keelson.operators.selection import binary_cell_metrics
 from keelson.operators.splits import hash_split
-from keelson.session import fresh_path
+from keelson.session import fresh_path, input_state
 from keelson.sources.models import LinearModel
 from keelson.sources.parquet import ensure_absent, write_new
 from keelson.sources.tables import CATEGORY_FIELDS, CLASS_FIELD, NUMERIC_FIELDS, read_table
@@ -147,14 +147,10 @@ def distinct_records(spark: SparkSession, base: str) -> DataFrame:
     return dedupe(records(spark, base), ["conn_id"])
 
 
-def _input_key(spark: SparkSession, df: DataFrame) -> tuple:
-    return (spark.sparkContext.applicationId, tuple(sorted(df.inputFiles())))
-
-
 def connections(spark: SparkSession, base: str) -> PreparedConnections:
     """The prepared connection dataset for ``base``, prepared once per application into the work folder."""
     raw = records(spark, base)
-    key = _input_key(spark, raw)
+    key = input_state(spark, raw)
     if key not in _PREPARED:
         _PREPARED[key] = prepare_records(spark, raw, fresh_path(spark, "connections"), ["conn_id"])
     return _PREPARED[key]

@@ -20,7 +20,7 @@ from keelson.operators import metrics
 from keelson.operators.layout import spread
 from keelson.operators.linear import GradientDescent, fit_gradient_descent, fit_lbfgs, score, weights_frame
 from keelson.operators.splits import hash_split, random_split as random_sides
-from keelson.session import fresh_path
+from keelson.session import fresh_path, input_state
 from keelson.sources.parquet import write_new
 from keelson.sources.tables import read_table
 
@@ -59,8 +59,8 @@ def temperature(text: Column) -> Column:
     return strict_double(F.translate(text, ",", "."))
 
 
-def parse_lines(lines: DataFrame, target: int = NEPHRITIS) -> DataFrame:
-    """One row per line: line_id, status, label and the six features (nulls unless status is 'ok').
+def parse_lines(lines: DataFrame, target: int = NEPHRITIS, *keep: str) -> DataFrame:
+    """One row per line: line_id, status, label and the six features (nulls unless status is 'ok'), and the columns ``keep``.
 
     Status is 'short' for fewer than 8 fields, else 'field_<i>' for the first
     field that fails, else 'ok'. Fields past the eighth are ignored. The
@@ -76,6 +76,7 @@ def parse_lines(lines: DataFrame, target: int = NEPHRITIS) -> DataFrame:
     ok = F.col("status") == "ok"
     parsed = lines.select(
         "line_id",
+        *keep,
         status.alias("status"),
         answers[target].cast("double").alias("__label"),
         temp.alias("__temperature"),
@@ -86,6 +87,7 @@ def parse_lines(lines: DataFrame, target: int = NEPHRITIS) -> DataFrame:
         "status",
         F.when(ok, F.col("__label")).alias("label"),
         *[F.when(ok, F.col(f"__{name}")).alias(name) for name in FEATURES],
+        *keep,
     )
 
 
@@ -128,15 +130,15 @@ def yes_no_decode(spark: SparkSession, base: str) -> DataFrame:
 
 
 def prepare_diagnosis(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
-    """Parse every line; write valid rows as labeled examples and the rest to a quarantine table.
+    """Parse every line; write valid rows as labeled examples and the rest, with their text, to a quarantine table.
 
     Returns all lines with their status, read back from the two written tables.
     """
     target = path or fresh_path(spark, "diagnosis")
-    parsed = parse_lines(lines(spark, base))
-    write_new(parsed.where(F.col("status") == "ok"), f"{target}/examples")
+    parsed = parse_lines(lines(spark, base), NEPHRITIS, "line")
+    write_new(parsed.where(F.col("status") == "ok").drop("line"), f"{target}/examples")
     write_new(parsed.where(F.col("status") != "ok"), f"{target}/quarantine")
-    return spark.read.parquet(f"{target}/examples").unionByName(spark.read.parquet(f"{target}/quarantine"))
+    return spark.read.parquet(f"{target}/examples").unionByName(spark.read.parquet(f"{target}/quarantine").drop("line"))
 
 
 def random_split(spark: SparkSession, base: str) -> DataFrame:
@@ -158,7 +160,7 @@ def split_rows(spark: SparkSession, base: str, target: int = NEPHRITIS) -> DataF
 def fitted_weights(spark: SparkSession, base: str, target: int = NEPHRITIS):
     """L-BFGS weights of the no-intercept, unpenalized logistic model on the training rows (once per input)."""
     raw = lines(spark, base)
-    key = (spark.sparkContext.applicationId, tuple(sorted(raw.inputFiles())), target)
+    key = (input_state(spark, raw), target)
     if key not in _FITS:
         train = split_rows(spark, base, target).where(F.col("side") == "train")
         w, _ = fit_lbfgs(train, FEATURES, "label", max_iter=OPTIMUM_ITERATIONS, tol=OPTIMUM_TOLERANCE)
@@ -174,8 +176,8 @@ def scored_test(spark: SparkSession, base: str, target: int = NEPHRITIS) -> Data
 
 
 def _report(spark: SparkSession, base: str, target: int) -> DataFrame:
-    quarantine = parse_lines(lines(spark, base), target).where(F.col("status") != "ok").select("line_id", "status")
-    write_new(quarantine.join(lines(spark, base), "line_id"), fresh_path(spark, "diagnosis-quarantine"))
+    quarantine = parse_lines(lines(spark, base), target, "line").where(F.col("status") != "ok").select("line_id", "status", "line")
+    write_new(quarantine, fresh_path(spark, "diagnosis-quarantine"))
     w, training_rows = fitted_weights(spark, base, target)
     scored = scored_test(spark, base, target)
     table = metrics.threshold_table(scored, "prediction")

@@ -117,6 +117,11 @@ def scan_lines(lines: DataFrame) -> DataFrame:
     return typed_rows(kept, ["drop_file", "line_no"])
 
 
+def scanned_content(lines: DataFrame) -> DataFrame:
+    """(drop_file, line_no, content) for every line that ``scan_lines`` reads."""
+    return with_fields(lines).where(~_blank() & ~_header()).select("drop_file", "line_no", F.col("__text").alias("content"))
+
+
 def checked_lines(lines: DataFrame) -> DataFrame:
     """Lines (with the parsed columns) and their rejection reason, null when the line passes."""
     return with_fields(lines).withColumn("reason", rejection_reason())

@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NUM_FEATURES = 3200
+NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+ENTRY = rf"(?<= )([+-]?[0-9]+):({NUMBER})(?= |\z)"
 
 
 def parse_libsvm(lines: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """One row per non-blank, non-comment line: line_id, status, label, indices (0-based), values.
 
-    Status is 'bad_index' when an index is below 1 or above ``num_features``
-    (or not a number), else 'bad_order' when the indices are not strictly
-    ascending, else 'ok'. Bad rows carry null label, indices and values.
+    Status is 'bad_token' when the label or a value is not a finite decimal
+    number or a further token is not ``index:value``, else 'bad_index' when an
+    index is below 1 or above ``num_features``, else 'bad_order' when the indices
+    are not strictly ascending, else 'ok'. Bad rows carry null label, indices and values.
 
     Indices and values are pulled out of the text with regular expressions
     and checked with array functions, all in generated code; the line is
@@ -26,22 +29,20 @@ def parse_libsvm(lines: DataFrame, num_features: int = NUM_FEATURES) -> DataFram
     """
     line = F.col("line")
     kept = lines.where((F.trim(line) != "") & ~line.startswith("#"))
-    text = F.rtrim(line)
+    text = F.trim(line)
     parsed = kept.select(
         "line_id",
-        F.substring_index(text, " ", 1).try_cast("double").alias("__label"),
-        F.regexp_extract_all(text, F.lit(" ([^ :]*)"), 1).try_cast("array<int>").alias("__idx"),
-        F.regexp_extract_all(text, F.lit(":([^ ]*)"), 1).try_cast("array<double>").alias("__val"),
-    )
-    idx = F.col("__idx")
-    bad_index = (
-        idx.isNull()
-        | (F.size(F.array_compact(idx)) != F.size(idx))
-        | (F.array_min(idx) < 1)
-        | (F.array_max(idx) > num_features)
+        (F.size(F.split(text, " +")) - 1).alias("__tokens"),
+        F.regexp_extract(text, rf"^({NUMBER})(?: |\z)", 1).try_cast("double").alias("__label"),
+        F.regexp_extract_all(text, F.lit(ENTRY), 1).try_cast("array<int>").alias("__idx"),
+        F.regexp_extract_all(text, F.lit(ENTRY), 2).cast("array<double>").alias("__val"),
     )
+    idx, infinite = F.col("__idx"), F.lit(float("inf"))
+    numbers = F.concat(F.array("__label"), "__val")
+    bad_token = F.col("__label").isNull() | (F.size("__val") != F.col("__tokens")) | (F.array_max(numbers) == infinite) | (F.array_min(numbers) == -infinite)
+    bad_index = idx.isNull() | (F.size(F.array_compact(idx)) != F.size(idx)) | (F.array_min(idx) < 1) | (F.array_max(idx) > num_features)
     bad_order = F.array_sort(F.array_distinct(idx)) != idx
-    status = F.when(bad_index, F.lit("bad_index")).when(bad_order, F.lit("bad_order")).otherwise(F.lit("ok"))
+    status = F.when(bad_token, F.lit("bad_token")).when(bad_index, F.lit("bad_index")).when(bad_order, F.lit("bad_order")).otherwise(F.lit("ok"))
     checked = parsed.withColumn("status", status)
     ok = F.col("status") == "ok"
     return checked.select(
