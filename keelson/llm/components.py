@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.llm.storage import stored
@@ -41,10 +41,22 @@ def components(links: DataFrame) -> DataFrame:
     return labels if labels is not None else links.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
-def bucket_clusters(members: DataFrame, linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """The rows of ``members`` (bucket, node) whose bucket holds several nodes, with its smallest and largest node (low, high)."""
+    ends = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    # Buckets grow with the members, however few rows Spark expects from them: they are never broadcast.
+    return stored(members.join(ends.hint("merge"), "bucket"), "shared-buckets")
+
+
+def bucket_clusters(
+    shared: DataFrame,
+    linked: Callable[[DataFrame], DataFrame],
+    outlines: DataFrame | None = None,
+    possible: Callable[[Column, Column], Column] | None = None,
+) -> DataFrame:
     """(node, component) for the nodes linked to another node of one of their buckets.
 
-    ``members`` holds (bucket, node), each pair once. ``linked`` takes candidate
+    ``shared`` comes from ``shared_buckets``. ``linked`` takes candidate
     pairs (a, b), perhaps repeated, and returns those that are true links. The
     components are those of all true links between nodes that share a bucket,
     yet the pairs of a large bucket are not all formed:
@@ -53,10 +65,11 @@ def bucket_clusters(members: DataFrame, linked: Callable[[DataFrame], DataFrame]
        bucket, which joins nearly all of a group of near copies;
     2. in buckets that still hold several components, the members outside the
        bucket's largest component are compared with the members of the others.
+
+    Where a true link is costly to tell, ``outlines`` (node, outline) describes every
+    node in brief, and the pairs of step 2 are formed only if ``possible`` holds for
+    their outlines. It must hold for every true link.
     """
-    ends = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    # Buckets grow with the members, however few rows Spark expects from them: they are never broadcast.
-    shared = stored(members.join(ends.hint("merge"), "bucket"), "shared-buckets")
     stars = shared.select(F.explode(F.array("low", "high")).alias("end"), "node").where("end != node")
     first = components(linked(stars.select(F.least("end", "node").alias("a"), F.greatest("end", "node").alias("b"))))
 
@@ -64,10 +77,14 @@ def bucket_clusters(members: DataFrame, linked: Callable[[DataFrame], DataFrame]
     placed = stored(placed, "placed")
     per_component = placed.groupBy("bucket", "component").count()
     mixed = per_component.groupBy("bucket").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("n")).where("n > 1").drop("n")
-    open_members = stored(placed.join(mixed, "bucket"), "open-buckets")
-    few = open_members.where("component != main").select("bucket", F.col("node").alias("x"), F.col("component").alias("cx"))
-    others = open_members.select("bucket", F.col("node").alias("y"), F.col("component").alias("cy"), "main")
+    open_members = placed.join(mixed, "bucket")
+    open_members = open_members.withColumn("outline", F.lit(None)) if outlines is None else open_members.join(outlines, "node")
+    open_members = stored(open_members, "open-buckets")
+    few = open_members.where("component != main").select("bucket", F.col("node").alias("x"), F.col("component").alias("cx"), F.col("outline").alias("ox"))
+    others = open_members.select("bucket", F.col("node").alias("y"), F.col("component").alias("cy"), "main", F.col("outline").alias("oy"))
     pairs = few.join(others, "bucket").where("cx != cy and (cy = main or x < y)")
+    if possible is not None:
+        pairs = pairs.where(possible(F.col("ox"), F.col("oy")))
     late = stored(linked(pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))), "late-links")
     if late.isEmpty():
         return first

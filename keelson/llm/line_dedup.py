@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm.components import bucket_clusters
+from keelson.llm.components import bucket_clusters, shared_buckets
 from keelson.llm.storage import stored
 
 SIMILARITY = 0.8
 SIGNATURE = 12
 BAND = 3
+OUTLINE_WORDS = 4
 # Eight characters from the start of each word; the word itself is then passed over.
 SHINGLE = r"(?=(\S.{0,7}))\S+"
 
@@ -37,6 +38,28 @@ def jaccard(x: Column, y: Column) -> Column:
     return common / (F.size(x) + F.size(y) - common)
 
 
+def outline(shingle_set: Column) -> Column:
+    """The size of a set and 256 bits, each telling whether an odd number of its shingles fall on it."""
+
+    def parities(word: int) -> Column:
+        own = F.filter(shingle_set, lambda s: F.pmod(s, F.lit(OUTLINE_WORDS)) == word)
+        one = F.lit(1).cast("bigint")
+        return F.aggregate(own, one - 1, lambda bits, s: bits.bitwiseXOR(F.call_function("shiftleft", one, F.shiftright(s, 8).bitwiseAND(63).cast("int"))))
+
+    return F.struct(F.size(shingle_set).alias("size"), *[parities(w).alias(f"bits{w}") for w in range(OUTLINE_WORDS)])
+
+
+def may_be_similar(x: Column, y: Column, similarity: float) -> Column:
+    """False only for outlines of sets whose Jaccard similarity is below ``similarity``.
+
+    Every bit in which the outlines differ stands for at least one shingle that only
+    one of the sets has, and similar sets have few of those for their sizes.
+    """
+    apart = sum((F.bit_count(x[f"bits{w}"].bitwiseXOR(y[f"bits{w}"])) for w in range(OUTLINE_WORDS)), F.lit(0))
+    sizes_fit = F.least(x["size"], y["size"]) >= similarity * F.greatest(x["size"], y["size"])
+    return sizes_fit & (apart * (1 + similarity) <= (1 - similarity) * (x["size"] + y["size"]) + 1e-6)
+
+
 def near_duplicate_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per line of every text: doc_id, line_no (from 0), keep_doc_id, keep_line_no and kept.
 
@@ -53,14 +76,16 @@ def near_duplicate_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Dat
     signed = lines.where("node is not null").select("node", F.slice(shingles(F.col("line")), 1, SIGNATURE).alias("low")).distinct()
     members = signed.select(F.explode(bands(F.col("low"))).alias("bucket"), "node").repartition("bucket")
 
+    shared = shared_buckets(members)
+    texts = lines.join(shared.select("node").distinct(), "node").groupBy("node").agg(F.first("line").alias("line"))
+    sets = stored(texts.select("node", shingles(F.col("line")).alias("set")), "line-shingles")
+
     def similar(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs.distinct(), "line-pairs")
-        wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        sets = stored(lines.join(wanted, "node").groupBy("node").agg(F.first("line").alias("line")).select("node", shingles(F.col("line")).alias("set")), "line-shingles")
-        sides = pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("x")), "a").join(sets.select(F.col("node").alias("b"), F.col("set").alias("y")), "b")
-        return sides.where(jaccard(F.col("x"), F.col("y")) >= similarity).select("a", "b")
+        of_a, of_b = sets.select(F.col("node").alias("a"), F.col("set").alias("x")), sets.select(F.col("node").alias("b"), F.col("set").alias("y"))
+        return pairs.distinct().join(of_a, "a").join(of_b, "b").where(jaccard(F.col("x"), F.col("y")) >= similarity).select("a", "b")
 
-    found = bucket_clusters(members, similar)
+    outlines = sets.select("node", outline(F.col("set")).alias("outline"))
+    found = bucket_clusters(shared, similar, outlines, lambda x, y: may_be_similar(x, y, similarity))
     placed = stored(lines.select("doc_id", "line_no", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "lines")
     keep = placed.where("component is not null").groupBy("component").agg(F.min(F.struct("doc_id", "line_no")).alias("keep"))
     own = F.struct("doc_id", "line_no")

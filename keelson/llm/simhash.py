@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm.components import bucket_clusters
+from keelson.llm.components import bucket_clusters, shared_buckets
 from keelson.llm.storage import stored
 
 SHINGLE_WORDS = 4
@@ -102,7 +102,7 @@ def near_duplicates(docs: DataFrame, distance: int = MAX_DISTANCE, words_per_shi
     # Each node becomes 64 rows, so the nodes are spread first: a given number of partitions isn't merged into a few.
     spread = nodes.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node")
     members = spread.select(F.explode(keys).alias("bucket"), "node").repartition("bucket")
-    found = bucket_clusters(members, lambda pairs: pairs.where(close(F.col("a"), F.col("b"), distance)).distinct())
+    found = bucket_clusters(shared_buckets(members), lambda pairs: pairs.where(close(F.col("a"), F.col("b"), distance)).distinct())
 
     named = nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = named.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -127,6 +127,24 @@ def test_repeated_lines(spark):
     assert left == {1: "\n".join(base), 2: "\n  ", 3: None, 4: "", 5: "", 6: "short", None: "alone"}
 
 
+def test_outlines_never_hide_a_similar_line(spark):
+    """Edited copies of one line on both sides of the limit, as sets made up for the test."""
+    rng = random.Random(5)
+    base = [rng.getrandbits(63) for _ in range(60)]
+    sets = [[*rng.sample(base, 60 - k), *(-rng.getrandbits(63) for _ in range(rng.randrange(k + 1)))] for k in range(20) for _ in range(4)]
+    rows = spark.createDataFrame([(i, s) for i, s in enumerate([*sets, [7], [7, 8]])], "node int, set array<bigint>")
+    rows = rows.select("node", "set", line_dedup.outline(F.col("set")).alias("outline"))
+    x, y = rows.alias("x"), rows.alias("y")
+    pairs = x.join(y, F.col("x.node") < F.col("y.node")).select(
+        (line_dedup.jaccard(F.col("x.set"), F.col("y.set")) >= 0.8).alias("similar"),
+        line_dedup.may_be_similar(F.col("x.outline"), F.col("y.outline"), 0.8).alias("possible"),
+    )
+    counts = {(r["similar"], r["possible"]): r["count"] for r in pairs.groupBy("similar", "possible").count().collect()}
+    assert (True, False) not in counts
+    assert counts[True, True] > 100
+    assert counts[False, False] > 5 * counts[False, True]
+
+
 def test_empty_tables(spark, tmp_path):
     nothing = docs(spark, [])
     assert exact_dedup.deduplicate(spark, written(spark, tmp_path, [])).count() == 0
