@@ -41,6 +41,9 @@ def components(links: DataFrame) -> DataFrame:
     return labels if labels is not None else links.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
+PIVOTS = 8
+
+
 def shared_buckets(members: DataFrame) -> DataFrame:
     """The rows of ``members`` (bucket, node) whose bucket holds several nodes, with its smallest and largest node (low, high)."""
     ends = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
@@ -64,34 +67,48 @@ def bucket_clusters(
     1. every member is compared with the smallest and the largest node of its
        bucket, which joins nearly all of a group of near copies;
     2. in buckets that still hold several components, the members outside the
-       bucket's largest component are compared with the members of the others.
+       bucket's largest component are compared with ``PIVOTS`` random members of it;
+    3. in buckets that hold several components even then, they are compared with
+       all members of other components.
 
     Where a true link is costly to tell, ``outlines`` (node, outline) describes every
-    node in brief, and the pairs of step 2 are formed only if ``possible`` holds for
-    their outlines. It must hold for every true link.
+    node in brief, and the pairs of steps 2 and 3 are formed only if ``possible`` holds
+    for their outlines. It must hold for every true link.
     """
     stars = shared.select(F.explode(F.array("low", "high")).alias("end"), "node").where("end != node")
-    first = components(linked(stars.select(F.least("end", "node").alias("a"), F.greatest("end", "node").alias("b"))))
-
-    placed = shared.select("bucket", "node").join(first, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = stored(placed, "placed")
-    per_component = placed.groupBy("bucket", "component").count()
-    mixed = per_component.groupBy("bucket").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("n")).where("n > 1").drop("n")
-    open_members = placed.join(mixed, "bucket")
-    open_members = open_members.withColumn("outline", F.lit(None)) if outlines is None else open_members.join(outlines, "node")
-    open_members = stored(open_members, "open-buckets")
-    few = open_members.where("component != main").select("bucket", F.col("node").alias("x"), F.col("component").alias("cx"), F.col("outline").alias("ox"))
-    others = open_members.select("bucket", F.col("node").alias("y"), F.col("component").alias("cy"), "main", F.col("outline").alias("oy"))
-    pairs = few.join(others, "bucket").where("cx != cy and (cy = main or x < y)")
-    if possible is not None:
-        pairs = pairs.where(possible(F.col("ox"), F.col("oy")))
-    late = stored(linked(pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))), "late-links")
-    if late.isEmpty():
-        return first
+    found = components(linked(stars.select(F.least("end", "node").alias("a"), F.greatest("end", "node").alias("b"))))
+    open_members = shared.select("bucket", "node")
+    if outlines is None:
+        open_members = open_members.withColumn("outline", F.lit(True))
+    for with_pivots in (True, False):
+        placed = stored(open_members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed")
+        per_component = placed.groupBy("bucket", "component").count()
+        mixed = per_component.groupBy("bucket").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("n")).where("n > 1").drop("n")
+        members = placed.join(mixed, "bucket")
+        if "outline" not in members.columns:
+            members = members.join(outlines, "node")
+        members = stored(members, "open-buckets")
+        few = members.where("component != main").select("bucket", F.col("node").alias("x"), F.col("component").alias("cx"), F.col("outline").alias("ox"))
+        others = members.select("bucket", F.col("node").alias("y"), F.col("component").alias("cy"), "main", F.col("outline").alias("oy"))
+        if with_pivots:
+            picks = [F.min_by(F.struct("y", "cy", "main", "oy"), F.xxhash64("y", "bucket", F.lit(i))) for i in range(PIVOTS)]
+            others = others.where("cy = main").groupBy("bucket").agg(F.array_distinct(F.array(*picks)).alias("picks")).select("bucket", F.inline("picks"))
+        pairs = few.join(others, "bucket").where("cx != cy and (cy = main or x < y)")
+        if possible is not None:
+            pairs = pairs.where(possible(F.col("ox"), F.col("oy")))
+        late = stored(linked(pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))), "late-links")
+        if not late.isEmpty():
+            found = _joined(found, late)
+        open_members = members.select("bucket", "node", "outline")
+    return found
+
+
+def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
+    """The components (node, component) of ``found`` after further ``links`` (a, b) between their nodes or new ones."""
     for end in ("a", "b"):
-        name = first.select(F.col("node").alias(end), F.col("component").alias("root"))
-        late = late.join(name, end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
-    second = components(late)
-    joined = first.join(second.select(F.col("node").alias("component"), F.col("component").alias("root")), "component", "left")
-    joined = joined.select("node", F.coalesce("root", "component").alias("component"))
-    return stored(joined.union(second.join(first, "node", "anti")), "clusters")
+        name = found.select(F.col("node").alias(end), F.col("component").alias("root"))
+        links = links.join(name, end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
+    merged = components(links)
+    renamed = found.join(merged.select(F.col("node").alias("component"), F.col("component").alias("root")), "component", "left")
+    renamed = renamed.select("node", F.coalesce("root", "component").alias("component"))
+    return stored(renamed.union(merged.join(found, "node", "anti")), "clusters")
