@@ -131,9 +131,17 @@ def prepare_design(df: DataFrame, features: list[str], label: str) -> DataFrame:
 
     One array column reaches Python as a single flat Arrow buffer per batch,
     which NumPy views as a rows x d matrix without copying.
+
+    Reading the result fails on a null or NaN feature and on a label other than 0 and 1.
     """
-    x = F.array(*[F.col(f).cast("double") for f in features])
-    return df.select(F.col(label).cast("double").alias("y"), x.alias("x"))
+
+    def checked(feature: str) -> Column:
+        value = F.nanvl(F.col(feature).cast("double"), F.lit(None).cast("double"))
+        return F.coalesce(value, F.raise_error(F.lit(f"feature {feature} is null or NaN")).cast("double"))
+
+    y = F.col(label).cast("double")
+    y = F.when(y.isin(0.0, 1.0), y).otherwise(F.raise_error(F.lit(f"label {label} must be 0 or 1")).cast("double"))
+    return df.select(y.alias("y"), F.array(*[checked(f) for f in features]).alias("x"))
 
 
 def _matrix(batch: pa.RecordBatch, d: int) -> tuple[np.ndarray, np.ndarray]:

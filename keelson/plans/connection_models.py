@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keelson.functions.columns import binary_label
 from keelson.operators import metrics
 from keelson.operators.features import column_stddevs, scaled_features
 from keelson.operators.linear import GradientDescent, fit_gradient_descent, fit_lbfgs, score, weights_frame
@@ -91,6 +92,18 @@ def predict_labeled(spark: SparkSession, base: str) -> DataFrame:
     return conn.scored_test(spark, base)
 
 
+def detection_by_attack_class(spark: SparkSession, base: str) -> DataFrame:
+    """Per class name as written, how many test records there are and how many the default logistic fit flags as attacks.
+
+    ``flagged_share`` is the detection rate of an attack and the false-alarm rate of normal traffic.
+    """
+    classes = conn.distinct_records(spark, base).select("conn_id", "c41")
+    counts = conn.scored_test(spark, base).join(classes, "conn_id").groupBy("c41").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") == 1.0).alias("flagged")
+    )
+    return counts.select("c41", binary_label(F.col("c41")).alias("label"), "n", "flagged", (F.col("flagged") / F.col("n")).alias("flagged_share"))
+
+
 def confusion_matrix(spark: SparkSession, base: str) -> DataFrame:
     """Test rows counted by (label, prediction) under the default logistic fit."""
     return metrics.confusion(conn.scored_test(spark, base))

@@ -7,7 +7,7 @@ never saw cannot be encoded and its row is rejected, not guessed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.operators.features import assemble
@@ -105,3 +105,40 @@ def unseen_category_report(spark: SparkSession, base: str) -> DataFrame:
     counts = stack_columns(rows, CATEGORY_FIELDS).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
     known = conn.connections(spark, base).indexes(spark).select("column", "value")
     return counts.join(known, ["column", "value"], "left_anti")
+
+
+def drift_report(spark: SparkSession, base: str) -> DataFrame:
+    """Each raw feature of new connections beside the records that models are trained on.
+
+    ``new_unseen`` counts new values outside the range of the training records, or
+    categories that never occur there; ``new_missing`` counts nulls and NaN. A
+    feature with either is flagged. Categories have no mean, deviation or range.
+    """
+
+    def profile(value: Column) -> list[Column]:
+        return [F.avg(value).alias("mean"), F.stddev(value).alias("stddev"), F.min(value).alias("min"), F.max(value).alias("max")]
+
+    prepared = conn.connections(spark, base)
+    seen = prepared.model_table(spark).agg(F.count(F.lit(1)).alias("n"), *[F.struct(*profile(F.col(c))).alias(c) for c in NUMERIC_FIELDS]).first()
+    rows = apply_indexes(dedupe(read_table(spark, base, "conn_unlabeled"), ["score_id"]), prepared.indexes(spark), CATEGORY_FIELDS)
+
+    none = F.lit(None).cast("double")
+    features, summaries = CATEGORY_FIELDS + NUMERIC_FIELDS, []
+    for c in features:
+        if c in CATEGORY_FIELDS:
+            value, unseen, stats = F.col(c), F.col(f"{c}_index").isNull(), [none.alias(k) for k in ("mean", "stddev", "min", "max")]
+        else:
+            value = F.nanvl(F.col(c).cast("double"), none)
+            unseen, stats = F.lit(True) if seen.n == 0 else ~value.between(seen[c]["min"], seen[c]["max"]), profile(value)
+        counts = [F.count(value).alias("n"), F.count_if(value.isNull()).alias("missing"), F.count_if(value.isNotNull() & unseen).alias("unseen")]
+        summaries.append(F.struct(*counts, *stats).alias(c))
+
+    def line(c: str) -> Column:
+        both = [F.lit(c).alias("feature"), F.lit(seen.n).cast("bigint").alias("seen_n")]
+        both += [F.col(f"{c}.{k}").alias(f"new_{k}") for k in ("n", "missing", "unseen")]
+        both.append((F.col(f"{c}.missing") + F.col(f"{c}.unseen") > 0).alias("flagged"))
+        for k in ("mean", "stddev", "min", "max"):
+            both += [F.lit(None if c in CATEGORY_FIELDS else seen[c][k]).cast("double").alias(f"seen_{k}"), F.col(f"{c}.{k}").alias(f"new_{k}")]
+        return F.struct(*both)
+
+    return rows.agg(*summaries).select(F.inline(F.array(*[line(c) for c in features])))

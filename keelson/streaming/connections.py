@@ -17,14 +17,14 @@ checkpoint, so a stopped or failed query restarts where it left off:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keelson.functions.columns import binary_label
 from keelson.operators.features import assemble
 from keelson.plans.connection_scoring import SCORED_COLUMNS, encode_unlabeled, score_encoded
-from keelson.plans.connections import FEATURES
+from keelson.plans.connections import FEATURES, training_reason
 from keelson.sources.connection_lines import checked_lines, typed_rows
 from keelson.sources.models import LinearModel
 
@@ -34,14 +34,14 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict | None):
     return w.trigger(**(trigger or {"availableNow": True}))
 
 
-def _batch_writer(outputs: dict[str, str]):
-    """foreachBatch function writing each named part of a batch to ``<folder>/batch_id=<id>``."""
+def _batch_writer(outputs: dict[str, tuple[str, list[str]]]):
+    """foreachBatch function writing the columns of each named part of a batch to ``<folder>/batch_id=<id>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            for part, folder in outputs.items():
-                rows = batch.where(F.col("__part") == part).drop("__part")
+            for part, (folder, columns) in outputs.items():
+                rows = batch.where(F.col("__part") == part).select(*columns)
                 rows.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
         finally:
             batch.unpersist()
@@ -50,15 +50,19 @@ def _batch_writer(outputs: dict[str, str]):
 
 
 def encode_records(stream: DataFrame, indexes: DataFrame) -> DataFrame:
-    """Distinct conn_ids encoded with the saved indexes; ``__part`` is 'rows' or 'set_aside'."""
-    distinct = stream.dropDuplicates(["conn_id"])
-    encoded = encode_unlabeled(distinct, indexes)
-    features = assemble(FEATURES).alias("features")
+    """Distinct conn_ids with all their fields, label, features and reason; ``__part`` is 'rows' or 'set_aside'.
+
+    The reason is null for encoded rows; otherwise it is that of ``training_reason``,
+    or 'unseen_category' for a value that the indexes lack.
+    """
+    encoded = encode_unlabeled(stream.dropDuplicates(["conn_id"]), indexes)
+    fits = F.col("status") == "scored"
     return encoded.select(
-        "conn_id",
+        *stream.columns,
         binary_label(F.col("c41")).alias("label"),
-        features,
-        F.when(F.col("status") == "scored", F.lit("rows")).otherwise(F.lit("set_aside")).alias("__part"),
+        F.when(fits, assemble(FEATURES)).alias("features"),
+        F.when(~fits, F.coalesce(training_reason(), F.lit("unseen_category"))).alias("reason"),
+        F.when(fits, F.lit("rows")).otherwise(F.lit("set_aside")).alias("__part"),
     )
 
 
@@ -68,26 +72,48 @@ def start_prepare_connections(
     """Encode landing connection records into (conn_id, label, features) as they arrive.
 
     Records with a null or unindexed category, or a null or NaN numeric
-    field, are set aside to ``quarantine`` (with null features).
+    field, go to ``quarantine`` with all their fields and a reason.
     """
-    encoded = encode_records(stream, indexes)
-    out = encoded.withColumn("features", F.when(F.col("__part") == "rows", F.col("features")))
-    return _writer(out, checkpoint, trigger).foreachBatch(_batch_writer({"rows": sink, "set_aside": quarantine})).start()
+    outputs = {"rows": (sink, ["conn_id", "label", "features"]), "set_aside": (quarantine, [*stream.columns, "reason"])}
+    return _writer(encode_records(stream, indexes), checkpoint, trigger).foreachBatch(_batch_writer(outputs)).start()
+
+
+def _start_counts(counts: DataFrame, sink: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Write all counts after every batch to a folder of its own, so that a failed write leaves the earlier ones."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
+    return _writer(counts, checkpoint, trigger).outputMode("complete").foreachBatch(write).start()
+
+
+def latest_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """The running counts after the newest batch in ``sink``."""
+    counts = spark.read.parquet(sink)
+    newest = counts.agg(F.max("batch_id")).first()[0]
+    return counts.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
 
 
 def start_confusion_counts(
     stream: DataFrame, model: LinearModel, sink: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Running counts of (label, prediction) over distinct encoded conn_ids, rewritten after every batch."""
+    """Running counts of (label, prediction) over distinct encoded conn_ids; read them with ``latest_counts``."""
     encoded = encode_records(stream, model.indexes).where(F.col("__part") == "rows")
     rows = encoded.select("conn_id", "label", *[F.col("features")[j].alias(f) for j, f in enumerate(FEATURES)])
     scored = model.transform(rows)
     counts = scored.groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("n"))
+    return _start_counts(counts, sink, checkpoint, trigger)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
 
-    return _writer(counts, checkpoint, trigger).outputMode("complete").foreachBatch(write).start()
+def start_rejected_counts(stream: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Running counts of rejected connection lines by sensor and reason; read them with ``latest_counts``.
+
+    The sensor is the first folder of a drop's path. A line delivered again under
+    the same file and line number counts once.
+    """
+    rejected = checked_lines(stream.dropDuplicates(["drop_file", "line_no"])).where(F.col("reason").isNotNull())
+    sensor = F.substring_index("drop_file", "/", 1).alias("sensor")
+    return _start_counts(rejected.groupBy(sensor, "reason").agg(F.count(F.lit(1)).alias("n")), sink, checkpoint, trigger)
 
 
 def start_predict(
@@ -112,17 +138,8 @@ def start_load_lines(
     both = good.unionByName(bad)
     typed_names = [f.name for f in good.schema.fields if f.name not in ("reason", "line", "__part")]
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            batch.where(F.col("__part") == "rows").select(*typed_names).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-            batch.where(F.col("__part") == "rejected").select("drop_file", "line_no", "reason", "line").write.mode("overwrite").parquet(
-                f"{quarantine}/batch_id={batch_id}"
-            )
-        finally:
-            batch.unpersist()
-
-    return _writer(both, checkpoint, trigger).foreachBatch(write).start()
+    outputs = {"rows": (sink, typed_names), "rejected": (quarantine, ["drop_file", "line_no", "reason", "line"])}
+    return _writer(both, checkpoint, trigger).foreachBatch(_batch_writer(outputs)).start()
 
 
 def read_batches(spark, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from keelson.plans import connections as conn
 from keelson.session import fresh_path
 from keelson.sources.models import LinearModel
 from keelson.sources.parquet import write_new
+from keelson.sources.tables import read_table
 
 
 def newton_logistic(x, y, intercept=False):
@@ -163,3 +164,24 @@ def test_large_grid_machinery_on_a_small_grid(spark, small, monkeypatch):
         [alone] = fit_gradient_descent(train, conn.FEATURES, "label", [GradientDescent(reg_param=r.reg_param, num_iterations=r.num_iterations)])
         tn, fp, fn, tp = candidate_cell_counts(test_design, alone.weights[None, :])[0]
         assert r.w_recall == pytest.approx((tn + tp) / (tn + fp + fn + tp), abs=1e-12)
+
+
+def test_detection_by_class_agrees_with_the_confusion_counts(spark, small):
+    found = connection_models.detection_by_attack_class(spark, small)
+    per_label = {(r.label, p): n for r in found.groupBy("label").agg(F.sum("n").alias("n"), F.sum("flagged").alias("f")).collect() for p, n in ((1.0, r.f), (0.0, r.n - r.f)) if n}
+    assert per_label == {(r.label, r.prediction): r.n for r in connection_models.confusion_matrix(spark, small).collect()}
+
+
+def test_drift_report_against_brute_force(spark, small):
+    found = {r.feature: r for r in connection_scoring.drift_report(spark, small).collect()}
+    seen = conn.connections(spark, small).model_table(spark).toPandas()
+    new = read_table(spark, small, "conn_unlabeled").dropDuplicates(["score_id"]).toPandas()
+    unseen = {r.column: r.n for r in connection_scoring.unseen_category_report(spark, small).groupBy("column").agg(F.sum("n").alias("n")).collect()}
+    assert len(found) == 40
+    assert {r.new_n + r.new_missing for r in found.values()} == {len(new)}
+    for c in ("c1", "c2", "c3"):
+        assert found[c].new_unseen == unseen.get(c, 0)
+    for c in ("c4", "c24", "c33"):
+        value, r = new[c].astype(float).dropna(), found[c]
+        assert (r.seen_n, r.new_n, r.new_unseen) == (len(seen), len(value), int(((value < seen[c].min()) | (value > seen[c].max())).sum()))
+        assert np.allclose([r.seen_mean, r.new_mean, r.seen_stddev, r.new_stddev], [seen[c].mean(), value.mean(), seen[c].std(), value.std()])

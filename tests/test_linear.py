@@ -112,3 +112,10 @@ def test_resumed_runs_equal_fresh_fits(tiny):
     assert np.allclose(c.weights, fresh_c.weights, rtol=1e-13)
     assert state[short.run_key()].t == 5
     assert np.allclose(a.weights, fit_gradient_descent(tiny, ["x1", "x2"], "y", [short])[0].weights, rtol=1e-13)
+
+
+@pytest.mark.parametrize("row, message", [((1.0, None), "feature x"), ((1.0, float("nan")), "feature x"), ((2.0, 1.0), "label y"), ((None, 1.0), "label y")])
+def test_unfit_training_rows_are_refused(spark, row, message):
+    rows = spark.createDataFrame([(0.0, 1.0), row], "y double, x double")
+    with pytest.raises(Exception, match=message):
+        fit_gradient_descent(rows, ["x"], "y", [GradientDescent(num_iterations=1)])
