@@ -91,20 +91,39 @@ def near_duplicates(docs: DataFrame, distance: int = MAX_DISTANCE, words_per_shi
 
     Each distinct fingerprint is searched for once, so exact copies cost nothing.
     """
+    prints, components = _grouped(docs.select("doc_id", "text"), distance, words_per_shingle)
+    first = components.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    names = components.join(first, "component").select(F.col("node").alias("simhash"), "component_id")
+    return prints.join(names, "simhash").select("doc_id", "simhash", "component_id")
+
+
+def without_near_copies(docs: DataFrame, distance: int = MAX_DISTANCE, words_per_shingle: int = SHINGLE_WORDS) -> DataFrame:
+    """Exactly one row of ``docs`` for each group of near copies, with all its columns.
+
+    Groups are those of ``near_duplicates``. The row with the smallest doc_id stays;
+    one without a doc_id stays only if its whole group has none. Rows that repeat both
+    doc_id and text count as copies, while different texts under one doc_id don't.
+    """
+    row = F.md5(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), F.coalesce("text", F.lit(""))))
+    prints, components = _grouped(docs.select("doc_id", "text", row.alias("__row")), distance, words_per_shingle)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))
+    per_print = prints.groupBy(F.col("simhash").alias("node")).agg(first.alias("first"))
+    kept = per_print.join(components, "node").groupBy("component").agg(F.min("first").alias("first")).select("first.__row")
+    return docs.withColumn("__row", row).join(kept, "__row").dropDuplicates(["__row"]).select(*docs.columns)
+
+
+def _grouped(docs: DataFrame, distance: int, words_per_shingle: int) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with ``simhash`` for its text, and (node, first_id, component) for every distinct fingerprint."""
 
     @F.arrow_udf("bigint")
     def simhash(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(t.as_py(), words_per_shingle) for t in texts], pa.int64())
 
-    prints = stored(docs.select("doc_id", simhash("text").alias("simhash")), "fingerprints")
+    prints = stored(docs.withColumn("simhash", simhash("text")).drop("text"), "fingerprints")
     nodes = prints.groupBy(F.col("simhash").alias("node")).agg(F.min("doc_id").alias("first_id"))
     keys = F.array(*[F.xxhash64(F.lit(n), F.col("node").bitwiseAND(F.lit(mask))) for n, (_, mask) in enumerate(ring_keys(distance))])
     # Each node becomes 64 rows, so the nodes are spread first: a given number of partitions isn't merged into a few.
     spread = nodes.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node")
     members = spread.select(F.explode(keys).alias("bucket"), "node").repartition("bucket")
     found = bucket_clusters(shared_buckets(members), lambda pairs: pairs.where(close(F.col("a"), F.col("b"), distance)).distinct())
-
-    named = nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    first = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    names = named.join(first, "component").select(F.col("node").alias("simhash"), "component_id")
-    return prints.join(names, "simhash").select("doc_id", "simhash", "component_id")
+    return prints, nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -101,6 +101,16 @@ def test_near_copies(spark):
     assert len(set(group)) < len(set(prints))
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    rng = random.Random(5)
+    one, two, three = (" ".join(rng.choices(WORDS, k=300)) for _ in range(3))
+    rows = [(4, one), (2, one), (2, one), (None, one), (2, two), (None, three), (None, three), (7, None), (6, ""), (6, "")]
+    table = docs(spark, rows)
+    kept = simhash.without_near_copies(table)
+    assert kept.columns == table.columns
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == sorted([(2, one), (2, two), (0, three), (6, "")])
+
+
 def test_any_two_close_fingerprints_share_a_key():
     rng = random.Random(3)
     keys = simhash.ring_keys(4)
@@ -149,4 +159,5 @@ def test_empty_tables(spark, tmp_path):
     nothing = docs(spark, [])
     assert exact_dedup.deduplicate(spark, written(spark, tmp_path, [])).count() == 0
     assert simhash.near_duplicates(nothing).count() == 0
+    assert simhash.without_near_copies(nothing).count() == 0
     assert line_dedup.near_duplicate_lines(nothing).count() == 0
