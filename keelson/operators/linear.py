@@ -2,10 +2,11 @@
 
 Gradient descent
 ----------------
-Each iteration is one Spark pass over the cached training rows. Every task
-turns its Arrow batches into a NumPy block and computes the partial gradient
-sums of *all* candidates at once (one matrix product per block); Spark then
-adds the per-task partials. Only the weight matrix travels to the tasks and
+The training rows are turned into NumPy blocks once and cached; an iteration
+is one Spark pass over them. Every task computes the partial gradient sums of
+*all* candidates at once (one matrix product per block), and a tree of tasks
+adds them up. The blocks are an RDD, since a pass then needs neither a new query
+plan nor a new conversion of the rows. Only the weight matrix travels to the tasks and
 only K x d partial sums come back, so the work per pass is spread over the
 cluster while the driver holds nothing but the weights.
 
@@ -31,13 +32,12 @@ aggregates the loss and gradient across the cluster.
 
 from __future__ import annotations
 
-import math
 import sys
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel, cloudpickle
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,13 +49,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LOSSES = ("logistic", "hinge")
 PENALTIES = ("l2", "l1")
 
-# Per-task partial sums are collected directly while partitions x candidates stays
-# under this many rows; above it Spark adds them up first.
-COLLECT_PARTIALS_LIMIT = 20_000
-# Per-task gradient blocks are collected directly up to this many numbers in total.
-COLLECT_BLOCK_VALUES = 8_000_000
-# Weight matrices larger than this travel to executors as a broadcast, not inside the task.
-BROADCAST_WEIGHT_BYTES = 256 * 1024
 # Rows x candidates held in one NumPy margin block inside a task.
 BLOCK_CELLS = 4_000_000
 
@@ -151,76 +144,60 @@ def _matrix(batch: pa.RecordBatch, d: int) -> tuple[np.ndarray, np.ndarray]:
     return flat.reshape(-1, d) if d else np.zeros((batch.num_rows, 0)), y
 
 
-def _sum_blocks(partials: DataFrame, width: int, partitions: int) -> np.ndarray:
-    """Add the (n, g) rows of all tasks: g is a flattened block of ``width`` numbers.
+def _blocks(design: DataFrame, d: int) -> RDD:
+    """The rows of a design table as pairs of NumPy arrays: features (rows x d) and labels."""
 
-    Up to COLLECT_BLOCK_VALUES numbers are brought back directly; beyond that
-    Spark first adds them within about sqrt(partitions) groups (a two-level
-    tree), so the driver receives a bounded number of blocks.
-    """
-    if partitions * width > COLLECT_BLOCK_VALUES:
-        groups = max(1, int(math.sqrt(partitions)))
-
-        def add(batches):
-            total = np.zeros(width)
-            n = 0
-            for batch in batches:
-                if batch.num_rows:
-                    total += batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(-1, width).sum(axis=0)
-                    n += int(batch.column(0).to_numpy().sum())
-            yield pa.RecordBatch.from_arrays([pa.array([n], pa.int64()), pa.array([total], pa.list_(pa.float64()))], names=["n", "g"])
-
-        partials = partials.repartition(groups).mapInArrow(add, "n long, g array<double>")
-    table = partials.toArrow()
-    if table.num_rows == 0:
-        return np.zeros(width + 1)
-    g = table.column("g").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, width).sum(axis=0)
-    return np.append(g, float(table.column("n").to_numpy().sum()))
-
-
-def _partial_gradients(design: DataFrame, weights: np.ndarray, losses: np.ndarray, d: int, partitions: int) -> np.ndarray:
+    def pack(batches):
+        for batch in batches:
+            x, y = _matrix(batch, d)
+            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()), pa.array([y.tobytes()], pa.binary())], names=["x", "y"])
+
+    def unpack(row):
+        y = np.frombuffer(row["y"])
+        return np.frombuffer(row["x"]).reshape(len(y), d), y
+
+    return design.mapInArrow(pack, "x binary, y binary").rdd.map(unpack)
+
+
+def _logistic_residuals(margins: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """1 / (1 + exp(-m)) - y, computed in place."""
+    with np.errstate(over="ignore"):
+        np.exp(np.negative(margins, out=margins), out=margins)
+    margins += 1.0
+    np.reciprocal(margins, out=margins)
+    margins -= y[:, None]
+    return margins
+
+
+def _hinge_residuals(margins: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """-z where z * m < 1, else 0, for z = 2y - 1."""
+    z = (2.0 * y - 1.0)[:, None]
+    margins *= z
+    return np.where(margins < 1.0, -z, 0.0)
+
+
+def _gradient_sums(blocks: RDD, weights: np.ndarray, losses: np.ndarray) -> np.ndarray:
     """Sum r * x over all rows for each candidate; returns a K x (d + 1) array whose last column is the row count."""
-    k = weights.shape[0]
-    logistic = np.flatnonzero(losses == 0)
-    hinge = np.flatnonzero(losses == 1)
+    k, d = weights.shape
     block_rows = max(1024, BLOCK_CELLS // max(k, 1))
-    spark = design.sparkSession
-    shared = spark.sparkContext.broadcast(weights) if weights.nbytes > BROADCAST_WEIGHT_BYTES else None
-    local = None if shared is not None else weights
-
-    def partial(batches):
-        w = shared.value if shared is not None else local
-        grad = np.zeros((k, d))
-        n = 0
-        for batch in batches:
-            rows = batch.num_rows
-            if rows == 0:
-                continue
-            x_all, y_all = _matrix(batch, d)
-            for start in range(0, rows, block_rows):
-                x = x_all[start : start + block_rows]
-                y = y_all[start : start + block_rows]
-                m = x @ w.T
-                r = np.zeros_like(m)
-                if logistic.size:
-                    with np.errstate(over="ignore"):
-                        r[:, logistic] = 1.0 / (1.0 + np.exp(-m[:, logistic])) - y[:, None]
-                if hinge.size:
-                    z = 2.0 * y - 1.0
-                    r[:, hinge] = np.where(z[:, None] * m[:, hinge] < 1.0, -z[:, None], 0.0)
-                grad += r.T @ x
-            n += rows
-        yield pa.RecordBatch.from_arrays([pa.array([n], pa.int64()), pa.array([grad.ravel()], pa.list_(pa.float64()))], names=["n", "g"])
+    kinds = [(np.flatnonzero(losses == i), r) for i, r in enumerate((_logistic_residuals, _hinge_residuals))]
+    shared = blocks.context.broadcast(weights)
+
+    def partial(part):
+        sums = np.zeros((k, d + 1))
+        for x_all, y_all in part:
+            for start in range(0, len(y_all), block_rows):
+                x, y = x_all[start : start + block_rows], y_all[start : start + block_rows]
+                for kind, residuals in kinds:
+                    if kind.size:
+                        sums[kind, :d] += residuals(x @ shared.value[kind].T, y).T @ x
+            sums[:, d] += len(y_all)
+        yield sums
 
     try:
-        total = _sum_blocks(design.mapInArrow(partial, "n long, g array<double>"), k * d, partitions)
+        return np.zeros((k, d + 1)) + blocks.mapPartitions(partial).treeAggregate(0.0, np.add, np.add)
     finally:
-        if shared is not None:
-            shared.destroy()
-    out = np.zeros((k, d + 1))
-    out[:, :d] = total[:-1].reshape(k, d)
-    out[:, d] = total[-1]
-    return out
+        shared.destroy()
 
 
 def fit_gradient_descent(
@@ -233,9 +210,9 @@ def fit_gradient_descent(
 ) -> list[FitResult]:
     """Train every candidate in ``specs`` on ``df`` by full-batch gradient descent.
 
-    The projected training rows are persisted once (memory, spilling to disk)
-    and released afterwards, unless ``cached`` says ``df`` already is the
-    design table of ``prepare_design`` and is cached by the caller.
+    The training rows are persisted once as NumPy blocks (memory, spilling to
+    disk) and released afterwards. ``cached`` says that ``df`` already is the
+    design table of ``prepare_design``, cached by the caller.
 
     ``state`` (run key -> RunState) carries runs between calls on the same
     rows: a run that already passed a requested iteration count answers from
@@ -266,13 +243,12 @@ def fit_gradient_descent(
         targets.setdefault(id(run), set()).add(spec.num_iterations)
         owner[i] = id(run)
     if pending:
-        design = df if cached else prepare_design(df, features, label).persist(StorageLevel.MEMORY_AND_DISK)
+        design = df if cached else prepare_design(df, features, label)
+        blocks = _blocks(design, d).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            partitions = design.rdd.getNumPartitions()
-            _advance(design, list(pending.values()), {id(r): targets[id(r)] for r in pending.values()}, d, partitions)
+            _advance(blocks, list(pending.values()), targets, d)
         finally:
-            if not cached:
-                design.unpersist()
+            blocks.unpersist()
     for i, spec in enumerate(specs):
         if i not in results:
             run = pending[owner[i]]
@@ -280,7 +256,7 @@ def fit_gradient_descent(
     return [results[i] for i in range(len(specs))]
 
 
-def _advance(design: DataFrame, runs: list[RunState], targets: dict[int, set[int]], d: int, partitions: int) -> None:
+def _advance(blocks: RDD, runs: list[RunState], targets: dict[int, set[int]], d: int) -> None:
     """Advance all runs together, one pass per iteration, until each reaches its largest target or stops.
 
     The update of all active runs is one set of array operations on the K x d
@@ -301,7 +277,7 @@ def _advance(design: DataFrame, runs: list[RunState], targets: dict[int, set[int
         active = np.flatnonzero(~stopped & (t_all < horizon))
         if active.size == 0:
             break
-        sums = _partial_gradients(design, w_all[active], losses[active], d, partitions)
+        sums = _gradient_sums(blocks, w_all[active], losses[active])
         n = sums[:, d]
         g = np.where(n[:, None] > 0, sums[:, :d] / np.maximum(n, 1)[:, None], 0.0)
         w = w_all[active]
@@ -413,7 +389,7 @@ def candidate_cell_counts(design: DataFrame, weights: np.ndarray) -> np.ndarray:
 
     ``weights`` is K x d. Returns K x 4 counts in the order tn, fp, fn, tp,
     with prediction 1.0 when w.x > 0. Each task counts its rows for all
-    candidates; only K x 4 numbers per task leave it.
+    candidates, and Spark adds the counts up per candidate.
     """
     w_all = np.atleast_2d(np.asarray(weights, dtype=float))
     k, d = w_all.shape
@@ -439,10 +415,7 @@ def candidate_cell_counts(design: DataFrame, weights: np.ndarray) -> np.ndarray:
         )
 
     schema = "k int, tn long, fp long, fn long, tp long"
-    partials = design.mapInArrow(count, schema)
-    if k > COLLECT_PARTIALS_LIMIT // max(1, design.rdd.getNumPartitions()):
-        partials = partials.groupBy("k").agg(*[F.sum(c).alias(c) for c in ("tn", "fp", "fn", "tp")])
-    table = partials.toArrow()
+    table = design.mapInArrow(count, schema).groupBy("k").agg(*[F.sum(c).alias(c) for c in ("tn", "fp", "fn", "tp")]).toArrow()
     out = np.zeros((k, 4), dtype=np.int64)
     if table.num_rows:
         block = np.column_stack([table.column(c).to_numpy().astype(np.int64) for c in ("tn", "fp", "fn", "tp")])

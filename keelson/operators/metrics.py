@@ -27,7 +27,6 @@ from keelson.session import checkpoint_root
 
 # Distinct scores per range in the exact threshold table.
 SCORES_PER_RANGE = 200_000
-MAX_RANGES = 20_000
 INF = float("inf")
 
 
@@ -159,23 +158,10 @@ def threshold_table(scored: DataFrame, score: str = "margin", label: str = "labe
     checkpoint_root(scored.sparkSession)
     counts = score_counts(scored, score, label).checkpoint()
     distinct = counts.count()
-    ranges = min(MAX_RANGES, max(1, math.ceil(distinct / SCORES_PER_RANGE)))
+    ranges = 2 + distinct // SCORES_PER_RANGE
     running = Window.partitionBy("bucket").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
-    if ranges == 1:
-        # Few enough distinct scores for one task: no ranges and no offsets.
-        one = counts.withColumn("bucket", F.lit(0))
-        whole = Window.partitionBy("bucket")
-        return one.select(
-            "score",
-            "pos",
-            "neg",
-            F.sum("pos").over(running).cast("bigint").alias("tp"),
-            F.sum("neg").over(running).cast("bigint").alias("fp"),
-            F.sum("pos").over(whole).cast("bigint").alias("p_total"),
-            F.sum("neg").over(whole).cast("bigint").alias("n_total"),
-        )
     bucketed = _bucketize(counts, "score", _range_splits(counts, "score", ranges))
-    # Totals per range: at most MAX_RANGES rows, so the global window and the broadcast below are bounded.
+    # One row per range of SCORES_PER_RANGE scores: few enough for the global window and the broadcast below.
     totals = bucketed.groupBy("bucket").agg(F.sum("pos").alias("b_pos"), F.sum("neg").alias("b_neg"))
     above = Window.orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
