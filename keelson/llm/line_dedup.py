@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,33 +11,57 @@ from keelson.llm.components import bucket_clusters, shared_buckets
 from keelson.llm.storage import stored
 
 SIMILARITY = 0.8
-SIGNATURE = 12
+# Characters in the shingles that lines are compared by, and in the rarer ones that sign them.
+SHINGLE = 5
+SIGNED_SHINGLE = 8
+SIGNATURE = 16
 BAND = 3
 OUTLINE_WORDS = 4
-# Eight characters from the start of each word; the word itself is then passed over.
-SHINGLE = r"(?=(\S.{0,7}))\S+"
 
 
-def shingles(line: Column) -> Column:
-    """Hashes of the character shingles of a line, which start at its words, each once and in order."""
-    return F.sort_array(F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1)), lambda s: F.xxhash64(s))))
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def shingles(line: Column, length: int = SHINGLE) -> Column:
+    """Hashes of all runs of ``length`` characters of a line, in order of place; a shorter line is one shingle."""
+    # Four bytes a character, so that every shingle is found by its place.
+    width = 4 * length
+
+    def hashes(code_points: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.octet_length(code_points) - width + 1, F.lit(1)), F.lit(4))
+        return F.transform(starts, lambda i: F.xxhash64(F.substring(code_points, i, F.lit(width))))
+
+    return once(F.encode(line, "UTF-32"), hashes)
+
+
+def signature(line: Column) -> Column:
+    """The smallest hashes of the longer shingles of a line, each once and in order."""
+
+    def smallest(ordered: Column) -> Column:
+        # Nearly always the first few hold enough different ones.
+        few = F.array_distinct(F.slice(ordered, 1, 4 * SIGNATURE))
+        return F.slice(F.when(F.size(few) >= SIGNATURE, few).otherwise(F.array_distinct(ordered)), 1, SIGNATURE)
+
+    return once(F.sort_array(shingles(line, SIGNED_SHINGLE)), smallest)
 
 
 def bands(low: Column) -> Column:
-    """Hashes of every run of neighbouring values in ``low``, the smallest shingles of a line.
+    """Hashes of every run of neighbouring values in ``low``, the signature of a line, and the values of a short line.
 
     Two sets meet in such a run when these values are common to both and no value of
-    only one set lies between them. At a similarity of 0.8, one of the ten runs
-    agrees for 98 of 100 pairs.
+    only one set lies between them. One of the runs agrees for 98 of 100 pairs even
+    at a similarity of 0.7, to which single changed characters bring the longer
+    shingles of lines that are 0.8 alike.
     """
-    runs = F.transform(F.sequence(F.lit(1), F.size(low) - BAND + 1), lambda i: F.xxhash64(F.slice(low, i, BAND)))
-    return F.when(F.size(low) > BAND, F.array_distinct(runs)).otherwise(F.array(F.xxhash64(low)))
+    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size(low) - BAND + 1, F.lit(1))), lambda i: F.xxhash64(F.slice(low, i, BAND)))
+    return F.array_distinct(F.when(F.size(low) <= SIGNATURE // 2, F.concat(runs, low)).otherwise(runs))
 
 
 def jaccard(x: Column, y: Column) -> Column:
-    """Exact Jaccard similarity of two sets of shingles."""
-    common = F.size(F.array_intersect(x, y))
-    return common / (F.size(x) + F.size(y) - common)
+    """Exact Jaccard similarity of two sets of shingles, which may list a shingle repeatedly."""
+    return F.size(F.array_intersect(x, y)) / F.size(F.array_union(x, y))
 
 
 def outline(shingle_set: Column) -> Column:
@@ -63,8 +89,8 @@ def may_be_similar(x: Column, y: Column, similarity: float) -> Column:
 def near_duplicate_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per line of every text: doc_id, line_no (from 0), keep_doc_id, keep_line_no and kept.
 
-    Lines are linked when they share a signature band and the Jaccard similarity of
-    their shingles is at least ``similarity``. Of the lines that links join, the first by doc_id and line number stays. Lines of white
+    Lines are linked when they share a signature band and the sets of all their
+    five-character shingles have a Jaccard similarity of at least ``similarity``. Of the lines that links join, the first by doc_id and line number stays. Lines of white
     space only always stay. A null or empty text is one such line. Rows that repeat a doc_id
     count as one document; a null doc_id comes first. An empty table gives an empty result.
 
@@ -73,18 +99,19 @@ def near_duplicate_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Dat
     line = F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line_no", "line")
     lines = docs.select("doc_id", line).withColumn("node", F.when(F.col("line").rlike(r"\S"), F.xxhash64("line")))
 
-    signed = lines.where("node is not null").select("node", F.slice(shingles(F.col("line")), 1, SIGNATURE).alias("low")).distinct()
+    signed = lines.where("node is not null").select("node", signature(F.col("line")).alias("low")).distinct()
     members = signed.select(F.explode(bands(F.col("low"))).alias("bucket"), "node").repartition("bucket")
 
     shared = shared_buckets(members)
-    texts = lines.join(shared.select("node").distinct(), "node").groupBy("node").agg(F.first("line").alias("line"))
-    sets = stored(texts.select("node", shingles(F.col("line")).alias("set")), "line-shingles")
+    # Texts are stored and not their shingles, which take eight times the room.
+    texts = stored(lines.join(shared.select("node").distinct(), "node").groupBy("node").agg(F.first("line").alias("line")), "line-texts")
 
     def similar(pairs: DataFrame) -> DataFrame:
-        of_a, of_b = sets.select(F.col("node").alias("a"), F.col("set").alias("x")), sets.select(F.col("node").alias("b"), F.col("set").alias("y"))
-        return pairs.distinct().join(of_a, "a").join(of_b, "b").where(jaccard(F.col("x"), F.col("y")) >= similarity).select("a", "b")
+        of_a, of_b = texts.select(F.col("node").alias("a"), F.col("line").alias("x")), texts.select(F.col("node").alias("b"), F.col("line").alias("y"))
+        alike = once(F.struct(shingles(F.col("x")).alias("x"), shingles(F.col("y")).alias("y")), lambda s: jaccard(s["x"], s["y"]))
+        return pairs.distinct().join(of_a, "a").join(of_b, "b").where(alike >= similarity).select("a", "b")
 
-    outlines = sets.select("node", outline(F.col("set")).alias("outline"))
+    outlines = texts.select("node", once(F.array_distinct(shingles(F.col("line"))), outline).alias("outline"))
     found = bucket_clusters(shared, similar, outlines, lambda x, y: may_be_similar(x, y, similarity))
     placed = stored(lines.select("doc_id", "line_no", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "lines")
     keep = placed.where("component is not null").groupBy("component").agg(F.min(F.struct("doc_id", "line_no")).alias("keep"))

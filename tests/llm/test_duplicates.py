@@ -137,6 +137,18 @@ def test_repeated_lines(spark):
     assert left == {1: "\n".join(base), 2: "\n  ", 3: None, 4: "", 5: "", 6: "short", None: "alone"}
 
 
+def test_lines_are_compared_in_full(spark):
+    """Addresses, lines without spaces and long numbers, all made up for the test."""
+    rng = random.Random(12)
+    spaceless = ["".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(60)) for _ in range(4)]
+    apart = [*(f"https://example.org/{rng.getrandbits(80):x}" for _ in range(4)), *(f"12345678{rng.getrandbits(90)}" for _ in range(4)), *spaceless]
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(17)]
+    near = [(" ".join(words), " ".join([*words[:8], "ZZZZZ", *words[9:]])), (spaceless[0], spaceless[0][1:]), ("123456789", "12345678")]
+    rows = [(0, "\n".join([*apart, near[0][0], near[2][0]])), (1, "\n".join(second for _, second in near))]
+    found = {(r["doc_id"], r["line_no"]): (r["keep_doc_id"], r["keep_line_no"]) for r in line_dedup.near_duplicate_lines(docs(spark, rows)).collect()}
+    assert found == {(0, i): (0, i) for i in range(14)} | {(1, 0): (0, 12), (1, 1): (0, 8), (1, 2): (0, 13)}
+
+
 def test_outlines_never_hide_a_similar_line(spark):
     """Edited copies of one line on both sides of the limit, as sets made up for the test."""
     rng = random.Random(5)
