@@ -25,9 +25,15 @@ ENCODINGS = (
     ("0123456789abcdef", re.compile(r"(?=.*[0-9])(?=.*[a-f])[0-9a-f]+")),
     ("0123456789ABCDEF", re.compile(r"(?=.*[0-9])(?=.*[A-F])[0-9A-F]+")),
     ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", re.compile(r"(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+")),
+    ("abcdefghijklmnopqrstuvwxyz234567", re.compile(r"(?=.*[2-7])(?=.*[a-z])[a-z2-7]+")),
+    ("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", re.compile(r"(?=.*[0-9])(?=.*[A-Z])[0-9A-Z]+")),
+    ("0123456789abcdefghijklmnopqrstuvwxyz", re.compile(r"(?=.*[0-9])(?=.*[a-z])[0-9a-z]+")),
     ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", re.compile(r"(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/]+")),
     ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_", re.compile(r"(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9_-]+")),
 )
+UUID = re.compile(r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})")
+# What may be a key in a run: all between two equals signs, with the padding at the end of the run, or the longest strings in fewer symbols.
+PARTS = (re.compile(r"[^=]+(?:=+\Z)?"), UUID, *(re.compile(f"[A-Za-z0-9{more}]{{{SHORTEST},}}") for more in ("+/", "_-", "")))
 RUN_SYMBOLS = np.array([chr(c).isalnum() or chr(c) in "+/=_-" for c in range(128)] + [False])
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 CANDIDATE = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("bits", pa.float64()), ("p", pa.float64())])
@@ -62,6 +68,8 @@ def randomness(word: str) -> tuple[float, float] | None:
     correlation of neighbours. None when no encoding fits.
     """
     body = word.rstrip("=")
+    if UUID.fullmatch(body):
+        body = body.replace("-", "").lower()
     symbols = next((s for s, fits in ENCODINGS if fits.fullmatch(body)), None)
     if not symbols or len(body) < SHORTEST:
         return None
@@ -81,14 +89,23 @@ def randomness(word: str) -> tuple[float, float] | None:
     return n * log(k, 2), exp(-half) * (1 + half + half * half / 2)
 
 
+def random_parts(text: str, start: int, end: int, taken: list[tuple[int, int]]) -> list[dict]:
+    """The parts of a run that fit an encoding, with their ``randomness``: UUIDs first, then from the longest, none over another or over ``taken``."""
+    parts = {m.span() for pattern in PARTS for m in pattern.finditer(text, start, end) if m.end() - m.start() >= SHORTEST}
+    taken, found = list(taken), []
+    for a, b in sorted(parts, key=lambda p: (not UUID.fullmatch(text, *p), p[0] - p[1], p)):
+        if not any(x < b and a < y for x, y in taken) and (tested := randomness(text[a:b])):
+            taken.append((a, b))
+            found.append({"start": a, "end": b, "bits": tested[0], "p": tested[1]})
+    return found
+
+
 def scan(text: str | None) -> dict[str, list[dict]]:
     text = text or ""
     runs = long_runs(text)
     base = known_spans(text, runs)
-    candidates = []
-    for a, b in runs:
-        if not any(start < b and a < end for _, start, end in base) and (tested := randomness(text[a:b])):
-            candidates.append({"start": a, "end": b, "bits": tested[0], "p": tested[1]})
+    taken = [(start, end) for _, start, end in base]
+    candidates = [c for a, b in runs for c in random_parts(text, a, b, [(x, y) for x, y in taken if x < b and a < y])]
     return {"base": [dict(zip(("kind", "start", "end"), s, strict=True)) for s in base], "candidates": candidates}
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -81,6 +82,26 @@ def test_secrets(spark):
     assert all(r["s"] == "" for r in rows[35:])
 
 
+def test_random_keys_in_their_surroundings(spark):
+    """Keys made up for the test, after names, in addresses and in every alphabet."""
+    rng = random.Random(3)
+    lower, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    key = lambda symbols, n=40: "".join(rng.choices(symbols, k=n))
+    mixed = lower + lower.upper() + digits
+    forms = {
+        "AUTH_KEY=%s": lambda: key(mixed + "+/", 42) + "==",
+        "https://example.org/some-path/x?sig=%s&v=1": lambda: key(mixed),
+        "https://example.org/a_b/%s": lambda: key(lower + digits),
+        "key-%s": lambda: key(lower + digits),
+        "%s": lambda: key(lower.upper() + digits),
+        "Order-%s": lambda: str(uuid.UUID(int=rng.getrandbits(128), version=4)),
+    }
+    texts = [(form.index("%"), k, form % k) for form, make in forms.items() for k in (make() for _ in range(20))]
+    rows = secrets.find_secrets(docs(spark, [t for _, _, t in texts])).orderBy("doc_id").collect()
+    hits = [any(s["start"] <= at + 1 and s["end"] == at + len(k) for s in r["spans"]) for r, (at, k, _) in zip(rows, texts, strict=True)]
+    assert all(sum(hits[i : i + 20]) >= 17 for i in range(0, len(hits), 20)), [sum(hits[i : i + 20]) for i in range(0, len(hits), 20)]
+
+
 def test_addresses(spark):
     urls = {
         "http://a.example.net/en/1": ("a.example.net", "/en/1", "example.net/en/", "allow"),
