@@ -1,4 +1,10 @@
-"""Texts of short licences and the notices that stand for longer ones, as their authors word them."""
+"""Texts of short licences and the notices that stand for longer ones, as their authors word them; long licences are in ``licence_files``."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 _AS_IS = (
     'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF '
@@ -39,6 +45,17 @@ _MIT = (
     "Software. "
 )
 
+
+def _long_licences() -> list[tuple[str, str]]:
+    """(licence, text) of every file, whole and without the advice on its use that may follow the terms."""
+    found = []
+    for file in sorted((Path(__file__).parent / "licence_files").glob("*.txt")):
+        text = file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        found += [(file.stem, t) for t in dict.fromkeys((text, terms + end, terms))]
+    return found
+
+
 # Whole licences, with and without their title.
 LICENCES = [
     ("MIT", _MIT + _AS_IS),
@@ -51,6 +68,7 @@ LICENCES = [
     ("BSD-2-Clause", "BSD 2-Clause License " + _BSD_TERMS + _BSD_AS_IS),
     ("BSD-3-Clause", _BSD_TERMS + _BSD_NO_ENDORSEMENT + _BSD_AS_IS),
     ("BSD-3-Clause", "BSD 3-Clause License " + _BSD_TERMS + _BSD_NO_ENDORSEMENT + _BSD_AS_IS),
+    *_long_licences(),
 ]
 
 # One-line notices by which a text places itself under a licence.

@@ -62,6 +62,13 @@ def test_licences(spark):
     assert [(r["licence"], r["notices"]) for r in rows] == [("MIT", ["MIT"]), ("MIT", []), (None, ["MIT"]), (None, []), (None, []), (None, []), (None, []), ("Apache-2.0", ["Apache-2.0"])]
 
 
+def test_long_licences(spark):
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0", "BSL-1.0", "Unlicense"]
+    texts = [next((t for n, t in LICENCES if n == name), "") for name in names]
+    rows = licenses.find_licences(docs(spark, [t.replace("\n", "\r\n") for t in texts])).orderBy("doc_id").collect()
+    assert [r["licence"] for r in rows] == names
+
+
 def test_secrets(spark):
     rng = random.Random(1)
     symbols = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
