@@ -57,7 +57,8 @@ def deduplicate(spark: SparkSession, path: str, work: str | None = None, digest:
 
     # A stream reads a folder or a pattern: this pattern fits the table alone, be it a folder or a single file.
     alone = f"{path.rstrip('/')[:-1]}[{path.rstrip('/')[-1]}]"
-    arriving = spark.readStream.schema(schema).parquet(alone).select(digest(text).alias("digest"), place)
+    # Files count as new by name, however old the time stamp that a copy kept.
+    arriving = spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(alone).select(digest(text).alias("digest"), place)
     _run(arriving.writeStream.format("parquet").option("path", f"{work}/digests"), f"{work}/digest-state")
     digests = spark.read.schema(arriving.schema).parquet(f"{work}/digests")
 

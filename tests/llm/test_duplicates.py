@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
@@ -51,6 +52,17 @@ def test_exact_copies_of_later_files_join_earlier_groups(spark, tmp_path):
     assert found == {1: (3, 2), 2: (2, 1), 3: (3, 2)}
 
 
+def test_exact_copies_in_later_files_with_old_time_stamps(spark, tmp_path):
+    table, work = tmp_path / "late.parquet", str(tmp_path / "late-work")
+    docs(spark, [(1, "a")]).write.parquet(str(table))
+    assert exact_dedup.deduplicate(spark, str(table), work).count() == 1
+    first = set(table.glob("part-*"))
+    docs(spark, [(2, "a")]).write.mode("append").parquet(str(table))
+    for file in set(table.glob("part-*")) - first:
+        os.utime(file, (1_000_000_000, 1_000_000_000))
+    assert {(r["doc_id"], r["kept"]) for r in exact_dedup.deduplicate(spark, str(table), work).collect()} == {(1, False), (2, True)}
+
+
 def test_components_of_random_links(spark):
     rng = random.Random(5)
     links = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)] + [(i, i + 1) for i in range(1000, 1060)]
