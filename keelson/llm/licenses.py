@@ -25,7 +25,15 @@ EQUIVALENT_PAIRS = {
     "copyright holders": "copyright owners",
     "non commercial": "noncommercial",
 }
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©|all rights reserved).*$"
+# Lines that state a copyright: by a sign, year or placeholder, or by a name alone if they stand between empty lines.
+# Other lines that begin with the word are parts of wrapped sentences.
+COPYRIGHT_LINE = (
+    r"(?im)^[^\p{L}\p{N}\n(©<\[{]*(?:"
+    r"(?:copyright|\(c\)|©)[\s&&[^\n]]*[:,]?[\s&&[^\n]]*(?:\(c\)|©|&copy;|copyright|[12]\d{3}\b|[<\[{]|year\b|yyyy\b|.*all rights reserved)"
+    r"|©|all rights reserved"
+    r"|(?<!\S[\r\t ]{0,8}\n[^\p{L}\p{N}\n]{0,8})copyright\s+(?-i:\p{Lu})(?=[^\n]*(?:\n[\s&&[^\n]]*\n|\n?\z))"
+    r").*$"
+)
 
 
 def usual_spelling(text: Column, spellings: dict[str, str]) -> Column:
@@ -35,7 +43,7 @@ def usual_spelling(text: Column, spellings: dict[str, str]) -> Column:
 
 
 def canonical_lines(text: Column) -> Column:
-    """``text`` without copyright lines, in lower case and usual spelling, with a space before, between and after words; line feeds stay."""
+    """``text`` without copyright statements, in lower case and usual spelling, with a space before, between and after words; line feeds stay."""
     plain = F.regexp_replace(F.coalesce(text, F.lit("")), COPYRIGHT_LINE, "")
     spaced = F.replace(F.regexp_replace(F.lower(plain), r"[^\p{L}\p{N}\n]+", " "), F.lit("\n"), F.lit(" \n "))
     return usual_spelling(F.concat(F.lit(" "), spaced, F.lit(" ")), EQUIVALENT_WORDS | EQUIVALENT_PAIRS)

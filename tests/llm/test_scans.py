@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 import uuid
 
 from pyspark.sql import functions as F
@@ -69,6 +70,20 @@ def test_long_licences(spark):
     assert [r["licence"] for r in rows] == names
 
 
+def test_wrapped_licences(spark):
+    """Every known licence at many widths; paragraphs that state a copyright keep their lines."""
+
+    def wrapped(text, width):
+        parts = re.split(r"\n\s*\n", text)
+        return "\n\n".join(p if re.search(r"(?i)copyright (\(c\)|\[)", p) else textwrap.fill(p, width, break_long_words=False) for p in parts)
+
+    statements = ["Copyright (c) 2020 Somebody", "Copyright 2020 Somebody", "(c) 2020 Somebody", "Copyright The Authors", "© Somebody", "Copyright <YEAR> <OWNER>"]
+    texts = [(name, wrapped(text, width)) for name, text in LICENCES for width in range(30, 120, 9 if len(text) < 3_000 else 40)]
+    texts += [("MIT", f"{s}\n\n{wrapped(LICENCES[0][1], 70)}") for s in statements]
+    rows = licenses.find_licences(docs(spark, [t for _, t in texts])).orderBy("doc_id").collect()
+    assert [(n, t[:200]) for (n, t), r in zip(texts, rows, strict=True) if r["licence"] != n] == []
+
+
 def test_secrets(spark):
     rng = random.Random(1)
     symbols = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
