@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import decontamination, exact_dedup, licenses, line_dedup, mixing, quality, secrets, sharding, simhash, url_filter
+from keelson.llm import bpe, clustering, decontamination, exact_dedup, licenses, line_dedup, mixing, quality, secrets, sharding, simhash, url_filter
 
 SHARDS = 24
 
@@ -109,3 +111,25 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.fit(docs.where(~held_out()), _table(spark, folder, "labels"))
     scored = quality.with_score(docs, model)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= quality.ACCEPT).cast("int").alias("predicted"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector, with a digest of its centroid and how far vectors lie from theirs."""
+    assigned, centroids = clustering.cluster(_table(spark, folder, "embeddings"))
+    centroid = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    return clustering.with_inertia(assigned, centroids).select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", centroid)
+
+
+def document_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """How many tokens every document has, with digests of the tokens and of the text that they decode to.
+
+    ``vocabulary`` is a byte-level tokenizer file; by default the one in the folder that TOKENIZER_DIR names.
+    """
+    tables = bpe.read_vocabulary(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokens = bpe.with_tokens(_table(spark, folder, "documents").select("doc_id", "text"), tables)
+    return bpe.with_text(tokens, tables).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
