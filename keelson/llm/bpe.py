@@ -6,6 +6,7 @@ import heapq
 import json
 import re
 from collections.abc import Iterator
+from itertools import accumulate, chain, zip_longest
 from typing import Any
 
 import numpy as np
@@ -16,7 +17,10 @@ from pyspark.sql import functions as F
 
 # Contractions, letters, digits and other marks, each with a space before it if there is one, and runs of white space.
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CACHED_BYTES = 1 << 26
+CACHED_BYTES = 1 << 27
+CHARACTERS_AT_ONCE = 1 << 20
+# Bytes of a word up to which merging looks through all neighbours each time.
+SHORT = 64
 NEVER = np.iinfo(np.int64).max
 
 
@@ -110,17 +114,19 @@ def compatible(vocabulary: dict[str, Any], a: np.ndarray, b: np.ndarray, until:
 
 def longest_matches(word: bytes, starts: dict[bytes, int]) -> list[int]:
     """The longest token at the start of ``word``, then at the start of what is left, and so on; empty if a byte has none."""
-    found, at = [], 0
-    while at < len(word):
-        best, end = None, at + 1
-        while end <= len(word) and (token := starts.get(word[at:end])) is not None:
+    get, size, found, at = starts.get, len(word), [], 0
+    while at < size:
+        best = -1
+        for end in range(at + 1, size + 1):
+            token = get(word[at:end])
+            if token is None:
+                break
             if token >= 0:
-                best = token, end
-            end += 1
-        if best is None:
+                best, stop = token, end
+        if best < 0:
             return []
-        found.append(best[0])
-        at = best[1]
+        found.append(best)
+        at = stop
     return found
 
 
@@ -128,74 +134,150 @@ def merge_exactly(word: bytes, vocabulary: dict[str, Any]) -> list[int]:
     """The tokens of ``word`` by the merges themselves: always the earliest one that applies, the leftmost first."""
     pairs, starts = vocabulary["pairs"], vocabulary["starts"]
     tokens = [starts[word[i : i + 1]] for i in range(len(word))]
-    following, previous = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
+    return _merge_long(tokens, pairs) if len(word) > SHORT else _merge_short(tokens, pairs)
+
+
+def _merge_short(tokens: list[int], pairs: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
+    """Look through all neighbours for every merge: quickest for a few tokens, while the time grows with their square."""
+    none = (NEVER, 0)
+    while len(tokens) > 1:
+        due = [pairs.get(p, none) for p in zip(tokens, tokens[1:])]
+        first = min(due)
+        if first is none:
+            break
+        at = due.index(first)
+        tokens[at : at + 2] = first[1:]
+    return tokens
+
+
+def _merge_long(tokens: list[int], pairs: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
+    """Keep the merges that are due in a heap, for words of any length."""
+    size = len(tokens)
+    following, previous = list(range(1, size + 1)), list(range(-1, size - 1))
     due = [(*pairs[p], i, p) for i, p in enumerate(zip(tokens, tokens[1:])) if p in pairs]
     heapq.heapify(due)
     while due:
         _, whole, i, pair = heapq.heappop(due)
         j = following[i]
-        if j >= len(word) or (tokens[i], tokens[j]) != pair:
+        if j >= size or (tokens[i], tokens[j]) != pair:
             continue
         tokens[i], tokens[j], following[i] = whole, -1, following[j]
-        if following[i] < len(word):
+        if following[i] < size:
             previous[following[i]] = i
         for k in (previous[i], i):
-            if k >= 0 and following[k] < len(word) and (p := (tokens[k], tokens[following[k]])) in pairs:
+            if k >= 0 and following[k] < size and (p := (tokens[k], tokens[following[k]])) in pairs:
                 heapq.heappush(due, (*pairs[p], k, p))
     return [t for t in tokens if t >= 0]
 
 
-def encode_words(words: list[str], vocabulary: dict[str, Any]) -> Iterator[np.ndarray]:
-    """The tokens of each word: longest matches if all their borders hold, else those of ``merge_exactly``."""
+def encode_words(words: list[str], vocabulary: dict[str, Any]) -> list[bytes]:
+    """The tokens of each word as 32-bit integers: longest matches if all their borders hold, else those of ``merge_exactly``."""
     encoded = [w.encode() for w in words]
     guesses = [longest_matches(w, vocabulary["starts"]) for w in encoded]
     sizes = np.fromiter(map(len, guesses), np.int64, len(guesses))
-    tokens = np.fromiter((t for g in guesses for t in g), np.int64, int(sizes.sum()))
+    tokens = np.fromiter(chain.from_iterable(guesses), np.int64, int(sizes.sum()))
     owner = np.repeat(np.arange(len(words)), sizes)
     inside = np.flatnonzero(owner[:-1] == owner[1:])
     wrong = sizes == 0
     wrong[owner[inside[~compatible(vocabulary, tokens[inside], tokens[inside + 1])]]] = True
-    for word, guess, failed in zip(encoded, guesses, wrong.tolist(), strict=True):
-        yield np.array(merge_exactly(word, vocabulary) if failed else guess, dtype=np.int32)
+    for i in np.flatnonzero(wrong).tolist():
+        guesses[i] = merge_exactly(encoded[i], vocabulary)
+    flat = np.fromiter(chain.from_iterable(guesses), np.int32).tobytes()
+    ends = list(accumulate((4 * len(g) for g in guesses), initial=0))
+    return [flat[a:b] for a, b in zip(ends, ends[1:])]
+
+
+class Encoder:
+    """Encodes texts and remembers the tokens of their words, and of the stretches between their single spaces."""
+
+    def __init__(self, vocabulary: dict[str, Any]):
+        self.vocabulary, self.word = vocabulary, regex.compile(WORD)
+        special = vocabulary["special"]
+        self.special = {name: np.array([i], np.int32).tobytes() for name, i in special.items()}
+        self.names = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
+        self.forget()
+
+    def forget(self) -> None:
+        self.words: dict[str, bytes] = {}
+        self.stretches: dict[str, bytes | None] = {}
+        self.room = CACHED_BYTES
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The tokens of every text as 32-bit integers."""
+        if self.room < 0:
+            self.forget()
+        # Every second part is the name of a special token.
+        parts = [self.names.split(text) if self.names else [text] for text in texts]
+        plain = [[_stretches(part) for part in of_text[::2]] for of_text in parts]
+        known = self.stretches
+        if new := [s for s in dict.fromkeys(s for of_text in plain for part in of_text for s in part) if s not in known]:
+            even = [s for s in new if (inner := s.removeprefix(" ")) and not inner[0].isspace() and not inner[-1].isspace()]
+            known.update(dict.fromkeys(new))
+            known.update(zip(even, self._by_words(even), strict=True))
+            self.room -= sum(map(len, new)) * 8 + 200 * len(new)
+        out = []
+        for of_text, stretches in zip(parts, plain, strict=True):
+            tokens = [self._joined(part) for part in stretches]
+            names = [self.special[name] for name in of_text[1::2]]
+            out.append(b"".join(chain.from_iterable(zip_longest(tokens, names, fillvalue=b""))))
+        return out
+
+    def _joined(self, stretches: list[str]) -> bytes:
+        tokens = list(map(self.stretches.__getitem__, stretches))
+        if None not in tokens:
+            return b"".join(tokens)
+        # Where other white space touches a space, the stretches around it are read as one.
+        out, at = [], 0
+        while at < len(stretches):
+            end = at + 1
+            while end < len(stretches) and (tokens[end - 1] is None or tokens[end] is None):
+                end += 1
+            out.append(tokens[at] if end == at + 1 and tokens[at] is not None else self._by_words(["".join(stretches[at:end])])[0])
+            at = end
+        return b"".join(out)
+
+    def _by_words(self, stretches: list[str]) -> list[bytes]:
+        split = list(map(self.word.findall, stretches))
+        if new := [w for w in dict.fromkeys(chain.from_iterable(split)) if w not in self.words]:
+            self.words.update(zip(new, encode_words(new, self.vocabulary), strict=True))
+            self.room -= sum(map(len, new)) * 8 + 200 * len(new)
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+
+
+def _stretches(text: str) -> list[str]:
+    """``text`` cut before every space: no word reaches across one with other characters than white space on both sides."""
+    first, *others = text.split(" ")
+    return [first, *map(" ".__add__, others)]
+
+
+def _groups(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in order, in lists of about ``CHARACTERS_AT_ONCE``."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text.as_py() or "")
+        size += len(group[-1])
+        if size >= CHARACTERS_AT_ONCE:
+            yield group
+            group, size = [], 0
+    yield group
 
 
 def with_tokens(docs: DataFrame, vocabulary: dict[str, Any], text: str = "text", ids: str = "ids") -> DataFrame:
     """``docs`` with ``ids``, the tokens of every whole text, as an array that replaces a column of that name.
 
     A null or empty text has no tokens. The names of special tokens in a text
-    become these tokens. Bytes that are not UTF-8 are read as U+FFFD. Words are encoded
-    once per task, however often they occur. An empty table gives an empty result.
+    become these tokens. Bytes that are not UTF-8 are read as U+FFFD. An empty table
+    gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known, room = {}, CACHED_BYTES
-        vocabulary, word = shared.value, regex.compile(WORD)
-        special = {name: np.array([i], np.int32).tobytes() for name, i in vocabulary["special"].items()}
-        names = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
+        encoder = Encoder(shared.value)
         for texts in batches:
-            if room < 0:
-                known, room = {}, CACHED_BYTES
-            flat, sizes = [], [0]
-            for text in texts:
-                text = text.as_py() or ""
-                parts = names.split(text) if names else [text]
-                out = []
-                for i, part in enumerate(parts):
-                    if i % 2:
-                        out.append(special[part])
-                        continue
-                    words = word.findall(part)
-                    if new := [w for w in dict.fromkeys(words) if w not in known]:
-                        for w, tokens in zip(new, encode_words(new, vocabulary), strict=True):
-                            known[w] = tokens.tobytes()
-                            room -= 200 + 8 * len(w)
-                    out.extend(map(known.__getitem__, words))
-                flat.append(b"".join(out))
-                sizes.append(len(flat[-1]) // 4)
-            values = pa.array(np.frombuffer(b"".join(flat), np.int32))
-            yield pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), values)
+            encoded = [tokens for group in _groups(texts) for tokens in encoder.encode(group)]
+            ends = np.cumsum([0, *(len(tokens) // 4 for tokens in encoded)])
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
 
     return docs.withColumn(ids, encode.asNondeterministic()(F.make_valid_utf8(text)))
 
@@ -206,7 +288,8 @@ def with_text(tokens: DataFrame, vocabulary: dict[str, Any], ids: str = "ids", t
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        of = shared.value.__getitem__
-        return pa.array([b"".join(map(of, ids.as_py() or [])).decode(errors="replace") for ids in lists], pa.string())
+        of, flat = shared.value.__getitem__, lists.flatten().to_numpy(zero_copy_only=False)
+        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+        return pa.array([b"".join(map(of, flat[a:b].tolist())).decode(errors="replace") for a, b in zip([0, *ends], ends)], pa.string())
 
     return tokens.withColumn(text, decode(ids))

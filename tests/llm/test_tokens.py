@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ def library():
 def test_words_merge_as_in_the_library(vocabulary, library):
     rng = random.Random(3)
     words = ["".join(rng.choice("aabcehinorstéß漢") for _ in range(rng.randint(1, 24))) for _ in range(5000)] + ["a" * n for n in range(1, 200)] + ["ab" * 3000]
-    tokens = [t.tolist() for t in bpe.encode_words(words, vocabulary)]
+    tokens = [np.frombuffer(t, np.int32).tolist() for t in bpe.encode_words(words, vocabulary)]
     assert tokens == [e.ids for e in library.encode_batch(words, add_special_tokens=False)]
     exact = [bpe.merge_exactly(w.encode(), vocabulary) for w in words]
     assert exact == tokens
@@ -33,6 +34,7 @@ def test_words_merge_as_in_the_library(vocabulary, library):
 
 def test_texts_round_trip(spark, vocabulary, library):
     texts = ["", None, " ", "\n\n  a", "It's 3 o'clock,  she'd said:\t“no”!\r\n", "x<|endoftext|>y <|endoftext|>", "😀" * 50, "word " * 60_000, "0123456789" * 3000, "\x00\x1c　�"] * 2
+    texts += ["a  b", " \n a \n", "x\u00a0 y", "  ", "a ", " a", "a\nb c\n\nd  e"]
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id int, text string, ids string").repartition(3)
     rows = bpe.with_text(bpe.with_tokens(docs, vocabulary), vocabulary).orderBy("doc_id").collect()
     assert [r["ids"] for r in rows] == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
