@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 CACHED_BYTES = 1 << 27
 CHARACTERS_AT_ONCE = 1 << 20
-# Bytes of a word up to which merging looks through all neighbours each time.
+# Longest word in bytes that is merged together with others, one merge at a time.
 SHORT = 64
-NEVER = np.iinfo(np.int64).max
+NEVER = 1 << 40
 
 
 def byte_letters() -> dict[str, int]:
@@ -53,11 +53,12 @@ def read_vocabulary(spark: SparkSession, path: str) -> dict[str, Any]:
             raise ValueError(f"merge {rank} of {path} does not make a new token of earlier ones")
         left[whole], right[whole], made[whole], pairs[x, y] = x, y, rank, (rank, whole)
 
+    # Pairs are listed in the order of their merges.
     keys = np.array([x * size + y for x, y in pairs], dtype=np.int64)
     order = np.argsort(keys)
     vocabulary = {
         "left": left, "right": right, "made": made, "pairs": pairs, "special": special,
-        "keys": keys[order], "ranks": np.array([rank for rank, _ in pairs.values()], dtype=np.int64)[order],
+        "keys": keys[order], "ranks": order, "wholes": np.array([whole for _, whole in pairs.values()]),
         "bytes": [b""] * size,
     }
     for name, i in named.items():
@@ -86,6 +87,13 @@ def _beginnings(vocabulary: dict[str, Any], ids) -> dict[bytes, int]:
     return starts
 
 
+def merge_ranks(vocabulary: dict[str, Any], x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The place of the merge of each pair of tokens among all merges, or ``NEVER``."""
+    keys, key = vocabulary["keys"], x * len(vocabulary["made"]) + y
+    at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+    return np.where(keys[at] == key, vocabulary["ranks"][at], NEVER)
+
+
 def compatible(vocabulary: dict[str, Any], a: np.ndarray, b: np.ndarray, until: np.ndarray | None = None) -> np.ndarray:
     """For every pair of neighbouring tokens: whether no merge crosses their border when their bytes are merged together.
 
@@ -94,14 +102,13 @@ def compatible(vocabulary: dict[str, Any], a: np.ndarray, b: np.ndarray, until:
     equal merges the one further left comes first. ``until`` ends the time looked
     at, in half ranks.
     """
-    left, right, made, keys, ranks = (vocabulary[k] for k in ("left", "right", "made", "keys", "ranks"))
+    left, right, made = (vocabulary[k] for k in ("left", "right", "made"))
     holds = np.ones(len(a), dtype=bool)
     open_pairs, x, y = np.arange(len(a)), np.asarray(a, np.int64), np.asarray(b, np.int64)
     end = np.full(len(a), NEVER) if until is None else np.asarray(until, np.int64)
-    while len(open_pairs) and len(keys):
-        key = x * len(made) + y
-        at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-        crossed = (keys[at] == key) & (2 * ranks[at] < end)
+    while len(open_pairs):
+        rank = merge_ranks(vocabulary, x, y)
+        crossed = (rank < NEVER) & (2 * rank < end)
         holds[open_pairs[crossed]] = False
         on = ~crossed & (np.maximum(made[x], made[y]) >= 0)
         open_pairs, x, y = open_pairs[on], x[on], y[on]
@@ -130,24 +137,39 @@ def longest_matches(word: bytes, starts: dict[bytes, int]) -> list[int]:
     return found
 
 
-def merge_exactly(word: bytes, vocabulary: dict[str, Any]) -> list[int]:
-    """The tokens of ``word`` by the merges themselves: always the earliest one that applies, the leftmost first."""
-    pairs, starts = vocabulary["pairs"], vocabulary["starts"]
-    tokens = [starts[word[i : i + 1]] for i in range(len(word))]
-    return _merge_long(tokens, pairs) if len(word) > SHORT else _merge_short(tokens, pairs)
-
-
-def _merge_short(tokens: list[int], pairs: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
-    """Look through all neighbours for every merge: quickest for a few tokens, while the time grows with their square."""
-    none = (NEVER, 0)
-    while len(tokens) > 1:
-        due = [pairs.get(p, none) for p in zip(tokens, tokens[1:])]
-        first = min(due)
-        if first is none:
-            break
-        at = due.index(first)
-        tokens[at : at + 2] = first[1:]
-    return tokens
+def merge_exactly(words: list[bytes], vocabulary: dict[str, Any]) -> list[list[int]]:
+    """The tokens of each word by the merges themselves: always the earliest one that applies, the leftmost first."""
+    single = np.array([vocabulary["starts"].get(bytes([b]), -1) for b in range(256)])
+    short = [w for w in words if len(w) <= SHORT]
+    together = iter(_merge_together(short, single, vocabulary))
+    return [next(together) if len(w) <= SHORT else _merge_long(single[np.frombuffer(w, np.uint8)].tolist(), vocabulary["pairs"]) for w in words]
+
+
+def _merge_together(words: list[bytes], single: np.ndarray, vocabulary: dict[str, Any]) -> list[list[int]]:
+    """Take every word one merge further at a time, until none applies."""
+    tokens = single[np.frombuffer(b"".join(words), np.uint8)]
+    owner = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
+
+    def ranks(at: np.ndarray) -> np.ndarray:
+        after = np.minimum(at + 1, len(tokens) - 1)
+        return np.where((at < after) & (owner[at] == owner[after]), merge_ranks(vocabulary, tokens[at], tokens[after]), NEVER)
+
+    due = ranks(np.arange(len(tokens)))
+    while len(due) and due.min() < NEVER:
+        starts = np.flatnonzero(np.diff(owner, prepend=-1))
+        earliest = np.repeat(np.minimum.reduceat(due, starts), np.diff(starts, append=len(owner)))
+        hits = np.flatnonzero((due == earliest) & (due < NEVER))
+        at = hits[np.flatnonzero(np.diff(owner[hits], prepend=-1))]
+        tokens[at] = vocabulary["wholes"][due[at]]
+        left = np.ones(len(tokens), dtype=bool)
+        left[at + 1] = False
+        tokens, owner, due = tokens[left], owner[left], due[left]
+        at -= np.arange(len(at))
+        changed = np.concatenate([at, at[at > 0] - 1])
+        due[changed] = ranks(changed)
+    ends = np.cumsum(np.bincount(owner, minlength=len(words))).tolist() if words else []
+    flat = tokens.tolist()
+    return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
 
 def _merge_long(tokens: list[int], pairs: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
@@ -180,8 +202,9 @@ def encode_words(words: list[str], vocabulary: dict[str, Any]) -> list[bytes]:
     inside = np.flatnonzero(owner[:-1] == owner[1:])
     wrong = sizes == 0
     wrong[owner[inside[~compatible(vocabulary, tokens[inside], tokens[inside + 1])]]] = True
-    for i in np.flatnonzero(wrong).tolist():
-        guesses[i] = merge_exactly(encoded[i], vocabulary)
+    failed = np.flatnonzero(wrong).tolist()
+    for i, exact in zip(failed, merge_exactly([encoded[i] for i in failed], vocabulary), strict=True):
+        guesses[i] = exact
     flat = np.fromiter(chain.from_iterable(guesses), np.int32).tobytes()
     ends = list(accumulate((4 * len(g) for g in guesses), initial=0))
     return [flat[a:b] for a, b in zip(ends, ends[1:])]

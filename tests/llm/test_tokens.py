@@ -27,7 +27,7 @@ def test_words_merge_as_in_the_library(vocabulary, library):
     words = ["".join(rng.choice("aabcehinorstéß漢") for _ in range(rng.randint(1, 24))) for _ in range(5000)] + ["a" * n for n in range(1, 200)] + ["ab" * 3000]
     tokens = [np.frombuffer(t, np.int32).tolist() for t in bpe.encode_words(words, vocabulary)]
     assert tokens == [e.ids for e in library.encode_batch(words, add_special_tokens=False)]
-    exact = [bpe.merge_exactly(w.encode(), vocabulary) for w in words]
+    exact = bpe.merge_exactly([w.encode() for w in words], vocabulary)
     assert exact == tokens
     assert exact != [bpe.longest_matches(w.encode(), vocabulary["starts"]) for w in words]
 
