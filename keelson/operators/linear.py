@@ -3,12 +3,15 @@
 Gradient descent
 ----------------
 The training rows are turned into NumPy blocks once and cached; an iteration
-is one Spark pass over them. Every task computes the partial gradient sums of
-*all* candidates at once (one matrix product per block), and a tree of tasks
-adds them up. The blocks are an RDD, since a pass then needs neither a new query
-plan nor a new conversion of the rows. Only the weight matrix travels to the tasks and
-only K x d partial sums come back, so the work per pass is spread over the
-cluster while the driver holds nothing but the weights.
+is one pass over them. Every task computes the partial gradient sums of
+*all* candidates at once (one matrix product per block). The blocks are an RDD,
+since a pass then needs neither a new query plan nor a new conversion of the rows.
+
+The tasks' sums are small for a few candidates and are then added up on the driver,
+which leaves a pass with a single stage. Otherwise a tree of tasks adds them up.
+
+A candidate may be limited to some parts of the rows, and may scale the features
+in its own way. Candidates on different rows so share their passes.
 
 Candidates that share loss, penalty, regularization, step and stopping rule
 form one *run*: the step size depends on the iteration number only, so the
@@ -33,6 +36,7 @@ aggregates the loss and gradient across the cluster.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -51,11 +55,19 @@ PENALTIES = ("l2", "l1")
 
 # Rows x candidates held in one NumPy margin block inside a task.
 BLOCK_CELLS = 4_000_000
+# The most bytes of gradient sums that the tasks of one pass send to the driver.
+GATHERED_BYTES = 1 << 24
+# Training rows up to this size, equal ones counted once, may be sent to every task to train many candidates apart.
+COPIED_BYTES = 1 << 26
 
 
 @dataclass(frozen=True)
 class GradientDescent:
-    """One training candidate for ``fit_gradient_descent``."""
+    """One training candidate for ``fit_gradient_descent``.
+
+    ``parts`` limits it to rows with these values in the part column. ``scale``
+    divides each feature, 0.0 leaving it out; the weights are those of the scaled features.
+    """
 
     loss: str = "logistic"
     penalty: str = "l2"
@@ -64,6 +76,8 @@ class GradientDescent:
     step_size: float = 1.0
     tolerance: float = 0.001
     early_stop: bool = True
+    parts: tuple[int, ...] | None = None
+    scale: tuple[float, ...] | None = None
 
     def __post_init__(self) -> None:
         if self.loss not in LOSSES:
@@ -74,7 +88,12 @@ class GradientDescent:
             raise ValueError("num_iterations must be at least 1")
 
     def run_key(self) -> tuple:
-        return (self.loss, self.penalty, self.reg_param, self.step_size, self.tolerance, self.early_stop)
+        return (self.loss, self.penalty, self.reg_param, self.step_size, self.tolerance, self.early_stop, self.parts, self.scale)
+
+    def factors(self, d: int) -> np.ndarray:
+        """What each feature is multiplied by."""
+        scale = np.ones(d) if self.scale is None else np.array(self.scale)
+        return np.divide(1.0, scale, out=np.zeros(d), where=scale != 0.0)
 
 
 @dataclass
@@ -94,13 +113,7 @@ class RunState:
     run instead of starting over: the step size depends only on ``t``.
     """
 
-    key: tuple
-    loss: str
-    penalty: str
-    reg: float
-    step: float
-    tol: float
-    early_stop: bool
+    spec: GradientDescent
     weights: np.ndarray
     t: int = 0
     stopped_at: int | None = None
@@ -108,7 +121,7 @@ class RunState:
 
     @classmethod
     def start(cls, spec: GradientDescent, d: int) -> "RunState":
-        return cls(spec.run_key(), spec.loss, spec.penalty, spec.reg_param, spec.step_size, spec.tolerance, spec.early_stop, np.zeros(d))
+        return cls(spec, np.zeros(d))
 
     def result(self, spec: GradientDescent) -> FitResult | None:
         """The weights for ``spec`` if this run already reached them."""
@@ -119,8 +132,8 @@ class RunState:
         return None
 
 
-def prepare_design(df: DataFrame, features: list[str], label: str) -> DataFrame:
-    """Project to (y double, x array<double>): the layout the training passes read.
+def prepare_design(df: DataFrame, features: list[str], label: str, part: Column | None = None) -> DataFrame:
+    """Project to (y double, x array<double>, part int, copies double): the layout the training passes read.
 
     One array column reaches Python as a single flat Arrow buffer per batch,
     which NumPy views as a rows x d matrix without copying.
@@ -134,7 +147,13 @@ def prepare_design(df: DataFrame, features: list[str], label: str) -> DataFrame:
 
     y = F.col(label).cast("double")
     y = F.when(y.isin(0.0, 1.0), y).otherwise(F.raise_error(F.lit(f"label {label} must be 0 or 1")).cast("double"))
-    return df.select(y.alias("y"), F.array(*[checked(f) for f in features]).alias("x"))
+    x = F.array(*[checked(f) for f in features])
+    return df.select(y.alias("y"), x.alias("x"), (F.lit(0) if part is None else part).cast("int").alias("part"), F.lit(1.0).alias("copies"))
+
+
+def collapsed(design: DataFrame) -> DataFrame:
+    """A design table with equal rows as one, which counts as often as there are ``copies``."""
+    return design.groupBy("y", "x", "part").agg(F.sum("copies").alias("copies")).select("y", "x", "part", "copies")
 
 
 def _matrix(batch: pa.RecordBatch, d: int) -> tuple[np.ndarray, np.ndarray]:
@@ -145,18 +164,20 @@ def _matrix(batch: pa.RecordBatch, d: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _blocks(design: DataFrame, d: int) -> RDD:
-    """The rows of a design table as pairs of NumPy arrays: features (rows x d) and labels."""
+    """The rows of a design table as NumPy arrays: features (rows x d), labels, parts and copies."""
 
     def pack(batches):
         for batch in batches:
             x, y = _matrix(batch, d)
-            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()), pa.array([y.tobytes()], pa.binary())], names=["x", "y"])
+            part, copies = (batch.column(i).to_numpy(zero_copy_only=False) for i in (2, 3))
+            arrays = {"x": x, "y": y, "part": part.astype(np.int32), "copies": copies}
+            yield pa.RecordBatch.from_pydict({name: pa.array([a.tobytes()], pa.binary()) for name, a in arrays.items()})
 
     def unpack(row):
         y = np.frombuffer(row["y"])
-        return np.frombuffer(row["x"]).reshape(len(y), d), y
+        return np.frombuffer(row["x"]).reshape(len(y), d), y, np.frombuffer(row["part"], np.int32), np.frombuffer(row["copies"])
 
-    return design.mapInArrow(pack, "x binary, y binary").rdd.map(unpack)
+    return design.mapInArrow(pack, "x binary, y binary, part binary, copies binary").rdd.map(unpack)
 
 
 def _logistic_residuals(margins: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -176,30 +197,100 @@ def _hinge_residuals(margins: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.where(margins < 1.0, -z, 0.0)
 
 
-def _gradient_sums(blocks: RDD, weights: np.ndarray, losses: np.ndarray) -> np.ndarray:
-    """Sum r * x over all rows for each candidate; returns a K x (d + 1) array whose last column is the row count."""
-    k, d = weights.shape
-    block_rows = max(1024, BLOCK_CELLS // max(k, 1))
-    kinds = [(np.flatnonzero(losses == i), r) for i, r in enumerate((_logistic_residuals, _hinge_residuals))]
-    shared = blocks.context.broadcast(weights)
-
-    def partial(part):
-        sums = np.zeros((k, d + 1))
-        for x_all, y_all in part:
-            for start in range(0, len(y_all), block_rows):
-                x, y = x_all[start : start + block_rows], y_all[start : start + block_rows]
+class Descent:
+    """The runs of a training at their present iterations; every array has a row for each run."""
+
+    def __init__(self, runs: list[RunState], targets: list[set[int]], d: int):
+        specs = [r.spec for r in runs]
+        self.targets = targets
+        self.horizon = np.array([max(t) for t in targets])
+        self.reg = np.array([s.reg_param for s in specs])
+        self.step = np.array([s.step_size for s in specs])
+        self.tol = np.array([s.tolerance for s in specs])
+        self.early = np.array([s.early_stop for s in specs])
+        self.l2 = np.array([s.penalty == "l2" for s in specs])
+        self.losses = np.array([LOSSES.index(s.loss) for s in specs])
+        self.factors = np.vstack([s.factors(d) for s in specs])
+        self.parts = [s.parts for s in specs]
+        self.weights = np.vstack([r.weights for r in runs])
+        self.t = np.array([r.t for r in runs])
+        self.stopped = np.array([r.stopped_at is not None for r in runs])
+        self.snapshots: dict[tuple[int, int], np.ndarray] = {}
+
+    def active(self) -> np.ndarray:
+        return np.flatnonzero(~self.stopped & (self.t < self.horizon))
+
+    def sums(self, blocks: Iterable[tuple]) -> np.ndarray:
+        """Sum r * x over the rows of ``blocks`` for each active run, with its number of rows as the last column."""
+        active = self.active()
+        weights, losses = self.weights[active] * self.factors[active], self.losses[active]
+        kinds = [(np.flatnonzero(losses == i), r) for i, r in enumerate((_logistic_residuals, _hinge_residuals))]
+        limited = any(self.parts[i] is not None for i in active)
+        k, d = weights.shape
+        sums, block_rows = np.zeros((k, d + 1)), max(1024, BLOCK_CELLS // max(k, 1))
+        for block in blocks:
+            for start in range(0, len(block[1]), block_rows):
+                x, y, part, copies = (a[start : start + block_rows] for a in block)
+                counts = np.repeat(copies[:, None], k, axis=1) if limited else copies[:, None]
+                if limited:
+                    for j, i in enumerate(active):
+                        if self.parts[i] is not None:
+                            counts[~np.isin(part, self.parts[i]), j] = 0.0
                 for kind, residuals in kinds:
                     if kind.size:
-                        sums[kind, :d] += residuals(x @ shared.value[kind].T, y).T @ x
-            sums[:, d] += len(y_all)
-        yield sums
-
+                        sums[kind, :d] += (residuals(x @ weights[kind].T, y) * (counts[:, kind] if limited else counts)).T @ x
+                sums[:, d] += counts.sum(axis=0)
+        return sums
+
+    def advance(self, sums: np.ndarray) -> None:
+        """Take one step with the ``sums`` over all rows; all active runs are updated by one set of array operations."""
+        active = self.active()
+        n, w = sums[:, -1:], self.weights[active]
+        g = np.where(n > 0, sums[:, :-1] / np.maximum(n, 1), 0.0) * self.factors[active]
+        t = self.t[active] + 1
+        eta = (self.step[active] / np.sqrt(t))[:, None]
+        reg = self.reg[active][:, None]
+        v = w - eta * g
+        soft = np.sign(v) * np.maximum(0.0, np.abs(v) - eta * reg)
+        new = np.where(self.l2[active][:, None], (1.0 - eta * reg) * w - eta * g, soft)
+        moved = np.linalg.norm(new - w, axis=1)
+        self.weights[active], self.t[active] = new, t
+        self.stopped[active] |= self.early[active] & (t >= 2) & (moved < self.tol[active] * np.maximum(np.linalg.norm(new, axis=1), 1.0))
+        for row, i in enumerate(active.tolist()):
+            if int(t[row]) in self.targets[i]:
+                self.snapshots[i, int(t[row])] = new[row].copy()
+
+    def keep(self, runs: list[RunState]) -> None:
+        """Write the progress back to ``runs``."""
+        for i, run in enumerate(runs):
+            run.weights, run.t = self.weights[i].copy(), int(self.t[i])
+            run.stopped_at = run.t if self.stopped[i] else None
+        for (i, t), weights in self.snapshots.items():
+            runs[i].snapshots[t] = weights
+
+
+def _pass(blocks: RDD, descent: Descent) -> np.ndarray:
+    """The gradient sums over all rows, by one Spark job."""
+    shared = blocks.context.broadcast(cloudpickle.dumps(descent))
+    sums = blocks.mapPartitions(lambda part: [cloudpickle.loads(shared.value).sums(part)])
     try:
-        return np.zeros((k, d + 1)) + blocks.mapPartitions(partial).treeAggregate(0.0, np.add, np.add)
+        if blocks.getNumPartitions() * descent.active().size * descent.weights.shape[1] * 8 <= GATHERED_BYTES:
+            return sum(sums.collect(), np.zeros((descent.active().size, descent.weights.shape[1] + 1)))
+        return sums.treeReduce(np.add)
     finally:
         shared.destroy()
 
 
+def _advance(design: DataFrame, descent: Descent, d: int) -> None:
+    """Take ``descent`` to the end of all its runs over the rows of ``design``."""
+    blocks = _blocks(design, d).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        while descent.active().size:
+            descent.advance(_pass(blocks, descent))
+    finally:
+        blocks.unpersist()
+
+
 def fit_gradient_descent(
     df: DataFrame,
     features: list[str],
@@ -243,12 +334,10 @@ def fit_gradient_descent(
         targets.setdefault(id(run), set()).add(spec.num_iterations)
         owner[i] = id(run)
     if pending:
-        design = df if cached else prepare_design(df, features, label)
-        blocks = _blocks(design, d).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            _advance(blocks, list(pending.values()), targets, d)
-        finally:
-            blocks.unpersist()
+        runs = list(pending.values())
+        descent = Descent(runs, [targets[id(r)] for r in runs], d)
+        _advance(df if cached else prepare_design(df, features, label), descent, d)
+        descent.keep(runs)
     for i, spec in enumerate(specs):
         if i not in results:
             run = pending[owner[i]]
@@ -256,53 +345,6 @@ def fit_gradient_descent(
     return [results[i] for i in range(len(specs))]
 
 
-def _advance(blocks: RDD, runs: list[RunState], targets: dict[int, set[int]], d: int) -> None:
-    """Advance all runs together, one pass per iteration, until each reaches its largest target or stops.
-
-    The update of all active runs is one set of array operations on the K x d
-    weight matrix, so the driver's share of an iteration stays small even for
-    thousands of runs.
-    """
-    horizon = np.array([max(targets[id(r)]) for r in runs])
-    reg = np.array([r.reg for r in runs])
-    step = np.array([r.step for r in runs])
-    tol = np.array([r.tol for r in runs])
-    early = np.array([r.early_stop for r in runs])
-    l2 = np.array([r.penalty == "l2" for r in runs])
-    losses = np.array([LOSSES.index(r.loss) for r in runs])
-    w_all = np.vstack([r.weights for r in runs]) if runs else np.zeros((0, d))
-    t_all = np.array([r.t for r in runs])
-    stopped = np.array([r.stopped_at is not None for r in runs])
-    while True:
-        active = np.flatnonzero(~stopped & (t_all < horizon))
-        if active.size == 0:
-            break
-        sums = _gradient_sums(blocks, w_all[active], losses[active])
-        n = sums[:, d]
-        g = np.where(n[:, None] > 0, sums[:, :d] / np.maximum(n, 1)[:, None], 0.0)
-        w = w_all[active]
-        t = t_all[active] + 1
-        eta = step[active] / np.sqrt(t)
-        shrink = (1.0 - eta * reg[active])[:, None] * w - eta[:, None] * g
-        v = w - eta[:, None] * g
-        soft = np.sign(v) * np.maximum(0.0, np.abs(v) - (eta * reg[active])[:, None])
-        new = np.where(l2[active][:, None], shrink, soft)
-        moved = np.linalg.norm(new - w, axis=1)
-        stop = early[active] & (t >= 2) & (moved < tol[active] * np.maximum(np.linalg.norm(new, axis=1), 1.0))
-        w_all[active] = new
-        t_all[active] = t
-        stopped[active] |= stop
-        for i, ti, si in zip(active, t, stop):
-            run = runs[i]
-            if ti in targets[id(run)]:
-                run.snapshots[int(ti)] = new[np.searchsorted(active, i)].copy()
-            if si:
-                run.stopped_at = int(ti)
-    for i, run in enumerate(runs):
-        run.weights = w_all[i].copy()
-        run.t = int(t_all[i])
-
-
 def lbfgs_model(
     df: DataFrame,
     features: list[str] | None,
