@@ -6,6 +6,9 @@ generated code and need at most one pass over the rows.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +62,51 @@ def scaled_features(features: list[str], stddevs: list[float | None]) -> list[Co
     return out
 
 
+@dataclass(frozen=True)
+class Scaling:
+    """Centres and scales of features; a feature with scale 0.0 counts as 0.0."""
+
+    centers: tuple[float, ...]
+    scales: tuple[float, ...]
+
+    def columns(self, features: list[str]) -> list[Column]:
+        """The scaled features under their own names."""
+        out = []
+        for f, center, scale in zip(features, self.centers, self.scales, strict=True):
+            x = F.col(f).cast("double")
+            # Null and NaN stay what they are, so that later checks find them.
+            out.append(((x - F.lit(center)) / F.lit(scale) if scale else x * F.lit(0.0)).alias(f))
+        return out
+
+
+def moments_by_part(df: DataFrame, features: list[str], part: str) -> dict[int, tuple[int, np.ndarray, np.ndarray]]:
+    """Rows, means and population variances of ``features`` for each value of ``part``, in one aggregation."""
+    pairs = F.array(*[F.struct(F.lit(i).alias("i"), F.col(f).cast("double").alias("v")) for i, f in enumerate(features)])
+    long = df.select(part, F.explode(pairs).alias("p")).groupBy(part, "p.i").agg(F.count("*").alias("n"), F.avg("p.v").alias("mean"), F.var_pop("p.v").alias("var"))
+    out: dict[int, tuple[int, np.ndarray, np.ndarray]] = {}
+    for r in long.collect():
+        _, mean, var = out.setdefault(r[part], (r["n"], np.zeros(len(features)), np.zeros(len(features))))
+        mean[r["i"]], var[r["i"]] = r["mean"], r["var"]
+    return out
+
+
+def pooled_stddevs(moments: dict[int, tuple[int, np.ndarray, np.ndarray]], parts: tuple[int, ...], width: int) -> tuple[float, ...]:
+    """Sample standard deviation of each feature over the rows of several ``parts`` together; 0.0 for fewer than two rows."""
+    n, mean, squares = 0, np.zeros(width), np.zeros(width)
+    for m, part_mean, part_var in (moments[p] for p in parts if p in moments):
+        apart = part_mean - mean
+        squares += m * part_var + apart**2 * n * m / (n + m)
+        mean, n = mean + apart * m / (n + m), n + m
+    return tuple(np.sqrt(squares / (n - 1)).tolist()) if n > 1 else (0.0,) * width
+
+
+def standard_scaling(df: DataFrame, features: list[str]) -> Scaling:
+    """The means and sample standard deviations of ``features``."""
+    moments = moments_by_part(df.withColumn("__all", F.lit(0)), features, "__all")
+    means = moments[0][1].tolist() if moments else [0.0] * len(features)
+    return Scaling(tuple(means), pooled_stddevs(moments, (0,), len(features)))
+
+
 def stack_values(df: DataFrame, features: list[str]) -> DataFrame:
     """Long form (feature, v) of numeric columns as doubles, NaN turned into null."""
     pairs = F.array(*[F.struct(F.lit(f).alias("feature"), without_nan(F.col(f).cast("double")).alias("v")) for f in features])

@@ -10,6 +10,10 @@ since a pass then needs neither a new query plan nor a new conversion of the row
 The tasks' sums are small for a few candidates and are then added up on the driver,
 which leaves a pass with a single stage. Otherwise a tree of tasks adds them up.
 
+A grid of very many candidates is trained the other way round, as long as its rows are
+few: every task gets all rows, equal ones once, and takes its share of the runs to
+their end without any exchange.
+
 A candidate may be limited to some parts of the rows, and may scale the features
 in its own way. Candidates on different rows so share their passes.
 
@@ -53,12 +57,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LOSSES = ("logistic", "hinge")
 PENALTIES = ("l2", "l1")
 
-# Rows x candidates held in one NumPy margin block inside a task.
-BLOCK_CELLS = 4_000_000
+# Rows x candidates held in one NumPy margin block inside a task; few enough to stay in a core's cache.
+BLOCK_CELLS = 1 << 18
 # The most bytes of gradient sums that the tasks of one pass send to the driver.
 GATHERED_BYTES = 1 << 24
 # Training rows up to this size, equal ones counted once, may be sent to every task to train many candidates apart.
 COPIED_BYTES = 1 << 26
+# Runs from which on this is tried, and how many of them a task then trains.
+MANY_RUNS = 256
+RUNS_PER_TASK = 64
 
 
 @dataclass(frozen=True)
@@ -236,9 +243,11 @@ class Descent:
                     for j, i in enumerate(active):
                         if self.parts[i] is not None:
                             counts[~np.isin(part, self.parts[i]), j] = 0.0
+                counted = x if limited or (copies == 1.0).all() else x * copies[:, None]
                 for kind, residuals in kinds:
                     if kind.size:
-                        sums[kind, :d] += (residuals(x @ weights[kind].T, y) * (counts[:, kind] if limited else counts)).T @ x
+                        r = residuals(x @ weights[kind].T, y)
+                        sums[kind, :d] += (r * counts[:, kind] if limited else r).T @ counted
                 sums[:, d] += counts.sum(axis=0)
         return sums
 
@@ -260,13 +269,18 @@ class Descent:
             if int(t[row]) in self.targets[i]:
                 self.snapshots[i, int(t[row])] = new[row].copy()
 
-    def keep(self, runs: list[RunState]) -> None:
-        """Write the progress back to ``runs``."""
-        for i, run in enumerate(runs):
-            run.weights, run.t = self.weights[i].copy(), int(self.t[i])
-            run.stopped_at = run.t if self.stopped[i] else None
-        for (i, t), weights in self.snapshots.items():
-            runs[i].snapshots[t] = weights
+    def progress(self) -> tuple:
+        """What ``keep`` needs, as plain arrays that any process can read."""
+        return self.weights, self.t, self.stopped, self.snapshots
+
+
+def keep(runs: list[RunState], weights: np.ndarray, iterations: np.ndarray, stopped: np.ndarray, snapshots: dict[tuple[int, int], np.ndarray]) -> None:
+    """Write the progress of a descent back to its ``runs``."""
+    for i, run in enumerate(runs):
+        run.weights, run.t = weights[i].copy(), int(iterations[i])
+        run.stopped_at = run.t if stopped[i] else None
+    for (i, t), kept in snapshots.items():
+        runs[i].snapshots[t] = kept
 
 
 def _pass(blocks: RDD, descent: Descent) -> np.ndarray:
@@ -291,6 +305,36 @@ def _advance(design: DataFrame, descent: Descent, d: int) -> None:
         blocks.unpersist()
 
 
+def _copied_rows(design: DataFrame, d: int) -> list[tuple] | None:
+    """All rows of ``design`` as NumPy blocks, equal ones once, or None if they exceed ``COPIED_BYTES``."""
+    rows = collapsed(design).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _blocks(rows, d).collect() if rows.count() * (d + 3) * 8 <= COPIED_BYTES else None
+    finally:
+        rows.unpersist()
+
+
+def _train_apart(context, rows: list[tuple], runs: list[RunState], targets: list[set[int]], d: int) -> None:
+    """Take all ``runs`` to their ends, a few in each task."""
+    shared = context.broadcast(rows)
+    tasks = -(-len(runs) // RUNS_PER_TASK)
+    # Neighbours in a grid take about as long, so they go to different tasks.
+    shares = [(i, cloudpickle.dumps(Descent(runs[i::tasks], targets[i::tasks], d))) for i in range(tasks)]
+
+    def train(part):
+        for i, share in part:
+            descent = cloudpickle.loads(share)
+            while descent.active().size:
+                descent.advance(descent.sums(shared.value))
+            yield i, descent.progress()
+
+    try:
+        for i, progress in context.parallelize(shares, tasks).mapPartitions(train).collect():
+            keep(runs[i::tasks], *progress)
+    finally:
+        shared.destroy()
+
+
 def fit_gradient_descent(
     df: DataFrame,
     features: list[str],
@@ -335,9 +379,14 @@ def fit_gradient_descent(
         owner[i] = id(run)
     if pending:
         runs = list(pending.values())
-        descent = Descent(runs, [targets[id(r)] for r in runs], d)
-        _advance(df if cached else prepare_design(df, features, label), descent, d)
-        descent.keep(runs)
+        ends = [targets[id(r)] for r in runs]
+        design = df if cached else prepare_design(df, features, label)
+        if len(runs) >= MANY_RUNS and (rows := _copied_rows(design, d)) is not None:
+            _train_apart(design.sparkSession.sparkContext, rows, runs, ends, d)
+        else:
+            descent = Descent(runs, ends, d)
+            _advance(design, descent, d)
+            keep(runs, *descent.progress())
     for i, spec in enumerate(specs):
         if i not in results:
             run = pending[owner[i]]
@@ -426,35 +475,35 @@ def weights_frame(spark, features: list[str], weights, intercept: float | None =
     return out
 
 
-def candidate_cell_counts(design: DataFrame, weights: np.ndarray) -> np.ndarray:
+def candidate_cell_counts(design: DataFrame, weights: np.ndarray, parts: list[tuple[int, ...]] | None = None) -> np.ndarray:
     """Count (label, prediction) cells of every candidate in one pass over a design table.
 
     ``weights`` is K x d. Returns K x 4 counts in the order tn, fp, fn, tp,
     with prediction 1.0 when w.x > 0. Each task counts its rows for all
-    candidates, and Spark adds the counts up per candidate.
+    candidates, and Spark adds the counts up per candidate. ``parts`` limits
+    each candidate to rows of some parts.
     """
     w_all = np.atleast_2d(np.asarray(weights, dtype=float))
     k, d = w_all.shape
     block_rows = max(1024, BLOCK_CELLS // max(k, 1))
 
     def count(batches):
-        cells = np.zeros((k, 4), dtype=np.int64)
+        cells = np.zeros((4, k))
         for batch in batches:
-            if batch.num_rows == 0:
-                continue
             x_all, y_all = _matrix(batch, d)
-            for start in range(0, batch.num_rows, block_rows):
-                x = x_all[start : start + block_rows]
-                y = y_all[start : start + block_rows] == 1.0
-                pred = (x @ w_all.T) > 0.0
-                cells[:, 0] += np.sum(~pred & ~y[:, None], axis=0)
-                cells[:, 1] += np.sum(pred & ~y[:, None], axis=0)
-                cells[:, 2] += np.sum(~pred & y[:, None], axis=0)
-                cells[:, 3] += np.sum(pred & y[:, None], axis=0)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(k, dtype=np.int32))] + [pa.array(cells[:, i]) for i in range(4)],
-            names=["k", "tn", "fp", "fn", "tp"],
-        )
+            part_all, copies_all = (batch.column(i).to_numpy(zero_copy_only=False) for i in (2, 3))
+            for part in np.unique(part_all):
+                rows = np.flatnonzero(part_all == part)
+                own = np.array([parts is None or part in parts[i] for i in range(k)])
+                for start in range(0, len(rows), block_rows):
+                    at = rows[start : start + block_rows]
+                    sides = np.vstack([(y_all[at] == label) * copies_all[at] for label in (0.0, 1.0)])
+                    positive = sides @ ((x_all[at] @ w_all.T) > 0.0)
+                    fp, tp = positive * own
+                    n0, n1 = sides.sum(axis=1)
+                    cells += np.vstack([n0 * own - fp, fp, n1 * own - tp, tp])
+        arrays = {name: pa.array(c.astype(np.int64)) for name, c in zip(("tn", "fp", "fn", "tp"), cells, strict=True)}
+        yield pa.RecordBatch.from_pydict({"k": pa.array(np.arange(k, dtype=np.int32)), **arrays})
 
     schema = "k int, tn long, fp long, fn long, tp long"
     table = design.mapInArrow(count, schema).groupBy("k").agg(*[F.sum(c).alias(c) for c in ("tn", "fp", "fn", "tp")]).toArrow()

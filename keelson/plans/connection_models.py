@@ -13,7 +13,7 @@ from keelson.functions.columns import binary_label
 from keelson.operators import metrics
 from keelson.operators.features import column_stddevs, scaled_features
 from keelson.operators.linear import GradientDescent, fit_gradient_descent, fit_lbfgs, score, weights_frame
-from keelson.operators.selection import rank_by, with_roles
+from keelson.operators.selection import LOSS_OF, rank_by, with_roles
 from keelson.operators.splits import three_way_split
 from keelson.plans import connections as conn
 from keelson.sources.tables import read_table
@@ -23,8 +23,6 @@ from keelson.sources.tables import read_table
 LARGE_GRID_REGS = [0.00001 + 0.0005 * i for i in range(2000)]
 LARGE_GRID_ITERATIONS = [100 + 300 * j for j in range(10)]
 
-LEARNERS = {"logistic": "logistic", "svm": "hinge"}
-
 
 def _weights(spark: SparkSession, spec: GradientDescent, base: str) -> DataFrame:
     [result] = conn.fit(spark, base, [spec])
@@ -210,7 +208,7 @@ def sweep_hard_auc(spark: SparkSession, base: str) -> DataFrame:
 
 def _grid_specs(rows) -> list[GradientDescent]:
     return [
-        GradientDescent(loss=LEARNERS[r.learner], penalty=r.penalty, reg_param=r.reg_param, num_iterations=r.num_iterations)
+        GradientDescent(loss=LOSS_OF[r.learner], penalty=r.penalty, reg_param=r.reg_param, num_iterations=r.num_iterations)
         for r in rows
     ]
 
@@ -228,9 +226,9 @@ def grid_table_sweep(spark: SparkSession, base: str) -> DataFrame:
 def large_grid_sweep(spark: SparkSession, base: str) -> DataFrame:
     """The full 20,000-candidate logistic grid, ranked by test weighted precision (ties by grid position).
 
-    The 10 iteration counts of one regParam are snapshots of one run, and all
-    2,000 runs advance together: each pass over the training rows computes
-    the gradients of every active run with one matrix product per block.
+    The 10 iteration counts of one regParam are snapshots of one run. The 2,000 runs
+    are shared out among the tasks where the training rows are few, and
+    advance together, one pass per iteration, where they are many.
     """
     specs = [GradientDescent(reg_param=r, num_iterations=t) for r in LARGE_GRID_REGS for t in LARGE_GRID_ITERATIONS]
     sweep = _grid_rows(spark, base, specs)

@@ -19,10 +19,13 @@ from keelson.functions.columns import strict_double, yes_no
 from keelson.operators import metrics
 from keelson.operators.layout import spread
 from keelson.operators.linear import GradientDescent, fit_gradient_descent, fit_lbfgs, score, weights_frame
+from keelson.operators.selection import LOSS_OF
 from keelson.operators.splits import hash_split, random_split as random_sides
+from keelson.operators.sweeps import explore
 from keelson.session import fresh_path, input_state
-from keelson.sources.parquet import write_new
+from keelson.sources.parquet import ensure_absent, write_new
 from keelson.sources.tables import read_table
+from keelson.sources.text_files import land_lines
 
 # Field names by position; field 0 is the temperature, fields 1-7 are yes/no answers.
 FIELD_NAMES = [
@@ -254,3 +257,30 @@ def diagnosis_gd(spark: SparkSession, base: str, reg_param: float = 0.00001, num
     [result] = fit_gradient_descent(split.where(F.col("side") == "train"), FEATURES, "label", [spec])
     scored = score(split.where(F.col("side") == "test"), FEATURES, result.weights)
     return metrics.confusion(scored)
+
+
+def diagnosis_sweep(spark: SparkSession, base: str, source: DataFrame | None = None, path: str | None = None, overwrite: bool = False) -> DataFrame:
+    """Every candidate of the parameter grid on standardized diagnosis features, ranked by weighted precision.
+
+    ``source`` (line_id, line) replaces the table of lines, for instance by ``lines_from_files``. ``path`` (by default a
+    new folder) then holds ``model``, the best candidate with its scaling, parameters and metrics, and
+    ``quarantine``, the lines that don't parse. If it exists the job fails, unless ``overwrite`` is asked.
+    """
+    target = path or fresh_path(spark, "diagnosis-sweep")
+    ensure_absent(spark, target, overwrite)
+    parsed = parse_lines(lines(spark, base) if source is None else source, NEPHRITIS, "line")
+    write_new(parsed.where(F.col("status") != "ok").select("line_id", "status", "line"), f"{target}/quarantine", overwrite)
+    split = hash_split(parsed.where(F.col("status") == "ok"), "line_id")
+    grid = read_table(spark, base, "param_grid").orderBy("grid_id").collect()
+    specs = [GradientDescent(loss=LOSS_OF[r.learner], penalty=r.penalty, reg_param=r.reg_param, num_iterations=r.num_iterations) for r in grid]
+    train, test = (split.where(F.col("side") == side) for side in ("train", "test"))
+    results, best = explore(train, test, FEATURES, "label", specs, standardize=True)
+    best.save(spark, f"{target}/model", overwrite)
+    ids = spark.createDataFrame([(i, r.grid_id, r.learner) for i, r in enumerate(grid, 1)], "position int, grid_id long, learner string")
+    return results.join(ids, "position").select("grid_id", "learner", "penalty", "reg_param", "num_iterations", "w_recall", "w_precision", "rank")
+
+
+def lines_from_files(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """(line_id, line) for every line of the text files below ``folder``; the id is a hash of the file's name and the line's number."""
+    landed = land_lines(spark, folder, path or fresh_path(spark, "diagnosis-lines"))
+    return landed.select(F.xxhash64("file", "line_no").alias("line_id"), "line")

@@ -127,9 +127,9 @@ def checked_lines(lines: DataFrame) -> DataFrame:
     return with_fields(lines).withColumn("reason", rejection_reason())
 
 
-def load_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed rows of passing lines, rejected lines with drop_file, line_no, reason, line)."""
+def load_lines(lines: DataFrame, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """(typed rows of passing lines with the columns ``keep``, rejected lines with drop_file, line_no, reason, line)."""
     checked = checked_lines(lines)
-    good = typed_rows(checked.where(F.col("reason").isNull()), ["drop_file", "line_no"])
+    good = typed_rows(checked.where(F.col("reason").isNull()), keep or ["drop_file", "line_no"])
     bad = checked.where(F.col("reason").isNotNull()).select("drop_file", "line_no", "reason", "line")
     return good, bad
