@@ -5,6 +5,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from itertools import groupby
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -87,7 +88,7 @@ def longest(hits: list[tuple[int, int, int, int]], names: list[str]) -> list[tup
 
 def item_blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tuple[str, list[bytes]]]]:
     block, size = [], 0
-    for row in benchmark.select(F.col("item_id").cast("string").alias("item"), "text").toLocalIterator():
+    for row in benchmark.select(F.col("item_id").cast("string").alias("item"), F.make_valid_utf8("text").alias("text")).toLocalIterator():
         if words := words_of(row["text"]):
             block.append((row["item"] or "", words))
             size += len(words)
@@ -115,7 +116,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     ``matches`` holds item, item_at, doc_at and words (places count words from 0);
     both columns replace columns of these names. A null or wordless text has no
     words and no matches; wordless items match nothing; a null item_id reads as an
-    empty name. Empty tables are fine.
+    empty name. Bytes that are not UTF-8 are read as U+FFFD. Empty tables are fine.
 
     Each Arrow batch of documents is a shard with its own suffix array, in which
     every test suffix is looked up by binary search. Items go to the tasks in
@@ -124,9 +125,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     spark = docs.sparkSession
     docs = docs.drop("n_words", "matches").withColumn("matches", F.expr(f"cast(array() as {MATCHES})"))
     for block in item_blocks(benchmark, block_words):
-        sent = spark.sparkContext.broadcast(Probes(block, window))
+        # A plain namespace, which tasks can read without this package.
+        sent = spark.sparkContext.broadcast(SimpleNamespace(**vars(Probes(block, window))))
 
-        docs = docs.withColumn("__hit", _search(sent, window)("text"))
+        docs = docs.withColumn("__hit", _search(sent, window)(F.make_valid_utf8("text")))
         docs = docs.withColumns({"n_words": F.col("__hit.n_words"), "matches": F.concat("matches", "__hit.spans")}).drop("__hit")
     return docs
 

@@ -10,6 +10,7 @@ from keelson.llm.storage import stored
 
 # Spellings that count as equal in licence texts: whole words of the canonical form, then pairs of words.
 EQUIVALENT_WORDS = {
+    "https": "http",
     "licence": "license",
     "licences": "licenses",
     "licenced": "licensed",
@@ -35,6 +36,9 @@ COPYRIGHT_LINE = (
     r").*$"
 )
 
+# Numbers or letters before the items of a list; other marks are no words anyway.
+LIST_MARK = r"(?<=[.:;])(\s+)\(?(?:\d{1,2}|[a-z])[.)](?=\s)"
+
 
 def usual_spelling(text: Column, spellings: dict[str, str]) -> Column:
     for spelling, usual in spellings.items():
@@ -43,8 +47,8 @@ def usual_spelling(text: Column, spellings: dict[str, str]) -> Column:
 
 
 def canonical_lines(text: Column) -> Column:
-    """``text`` without copyright statements, in lower case and usual spelling, with a space before, between and after words; line feeds stay."""
-    plain = F.regexp_replace(F.coalesce(text, F.lit("")), COPYRIGHT_LINE, "")
+    """``text`` without copyright statements and list marks, in lower case and usual spelling, with a space before, between and after words; line feeds stay."""
+    plain = F.regexp_replace(F.regexp_replace(F.coalesce(text, F.lit("")), COPYRIGHT_LINE, ""), LIST_MARK, "$1")
     spaced = F.replace(F.regexp_replace(F.lower(plain), r"[^\p{L}\p{N}\n]+", " "), F.lit("\n"), F.lit(" \n "))
     return usual_spelling(F.concat(F.lit(" "), spaced, F.lit(" ")), EQUIVALENT_WORDS | EQUIVALENT_PAIRS)
 

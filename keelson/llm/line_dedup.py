@@ -19,6 +19,11 @@ BAND = 3
 OUTLINE_WORDS = 4
 
 
+def row_hash() -> Column:
+    """Tells documents apart by identifier and text, a null in either from any value."""
+    return F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text")
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once however often it is used."""
     return F.transform(F.array(value), use)[0]
@@ -91,13 +96,19 @@ def near_duplicate_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Dat
 
     Lines are linked when they share a signature band and the sets of all their
     five-character shingles have a Jaccard similarity of at least ``similarity``. Of the lines that links join, the first by doc_id and line number stays. Lines of white
-    space only always stay. A null or empty text is one such line. Rows that repeat a doc_id
-    count as one document; a null doc_id comes first. An empty table gives an empty result.
+    space only always stay. A null or empty text is one such line. Different texts under one
+    doc_id are different documents, while rows that repeat both count as one and get the same
+    result. A null doc_id comes first. An empty table gives an empty result.
 
     Lines are told apart by a 64-bit hash, and equal lines are searched for once.
     """
+    return _judged(docs, similarity).drop("row")
+
+
+def _judged(docs: DataFrame, similarity: float) -> DataFrame:
+    """The result of ``near_duplicate_lines`` with ``row``, which tells documents apart."""
     line = F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line_no", "line")
-    lines = docs.select("doc_id", line).withColumn("node", F.when(F.col("line").rlike(r"\S"), F.xxhash64("line")))
+    lines = docs.select("doc_id", row_hash().alias("row"), line).withColumn("node", F.when(F.col("line").rlike(r"\S"), F.xxhash64("line")))
 
     signed = lines.where("node is not null").select("node", signature(F.col("line")).alias("low")).distinct()
     members = signed.select(F.explode(bands(F.col("low"))).alias("bucket"), "node").repartition("bucket")
@@ -113,17 +124,17 @@ def near_duplicate_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Dat
 
     outlines = texts.select("node", once(F.array_distinct(shingles(F.col("line"))), outline).alias("outline"))
     found = bucket_clusters(shared, similar, outlines, lambda x, y: may_be_similar(x, y, similarity))
-    placed = stored(lines.select("doc_id", "line_no", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "lines")
-    keep = placed.where("component is not null").groupBy("component").agg(F.min(F.struct("doc_id", "line_no")).alias("keep"))
-    own = F.struct("doc_id", "line_no")
+    placed = stored(lines.select("doc_id", "row", "line_no", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "lines")
+    keep = placed.where("component is not null").groupBy("component").agg(F.min(F.struct("doc_id", "line_no", "row")).alias("keep"))
+    own = F.struct("doc_id", "line_no", "row")
     return placed.join(keep, "component", "left").withColumn("keep", F.coalesce("keep", own)).select(
-        "doc_id", "line_no", F.col("keep.doc_id").alias("keep_doc_id"), F.col("keep.line_no").alias("keep_line_no"), F.col("keep").eqNullSafe(own).alias("kept")
+        "doc_id", "line_no", F.col("keep.doc_id").alias("keep_doc_id"), F.col("keep.line_no").alias("keep_line_no"), F.col("keep").eqNullSafe(own).alias("kept"), "row"
     )
 
 
 def without_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` with the lines that ``near_duplicate_lines`` doesn't keep cut out of ``text``."""
-    cut = near_duplicate_lines(docs, similarity).where("not kept").groupBy(F.col("doc_id").alias("__id")).agg(F.collect_set("line_no").alias("__cut"))
+    """``docs`` with the lines that ``near_duplicate_lines`` doesn't keep cut out of ``text``; rows that repeat doc_id and text come once."""
+    cut = _judged(docs, similarity).where("not kept").groupBy(F.col("row").alias("__row")).agg(F.collect_set("line_no").alias("__cut"))
     left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("__cut", i))
-    joined = docs.join(cut, F.col("doc_id").eqNullSafe(F.col("__id")), "left")
+    joined = docs.withColumn("__row", row_hash()).dropDuplicates(["__row"]).join(cut, "__row", "left")
     return joined.withColumn("text", F.when(F.col("__cut").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))).select(*docs.columns)

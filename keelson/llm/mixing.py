@@ -16,7 +16,9 @@ SLOTS_PER_ROW = 4_096
 ROUNDS = 24
 WORD = r"[^\x20\x09-\x0D]+"
 WORD_AND_GAPS = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+(?:[\x20\x09-\x0D]+\z)?"
-INNER = ("__size", "__source", "__row", "__bucket", "__blocks", "__from", "__block", "__shard", "__first", "__count")
+INNER = ("__size", "__source", "__row", "__bucket", "__blocks", "__from", "__block", "__shard", "__first", "__count", "__length")
+# A source has at least this many blocks if it has as many words; those of small sources are shorter.
+LEAST_BLOCKS = 64
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -80,11 +82,13 @@ def _mixture(docs: DataFrame, size: Column, weights, max_repeats: int, block_wor
     rows = rows.withColumn("__bucket", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "__size"), F.lit(BUCKETS)).cast("int"))
     buckets = stored(rows.groupBy("source", "__bucket").agg(F.sum("__size").alias("words")), "mix-buckets")
     sizes = buckets.groupBy("source").agg(F.sum("words").alias("source_size"))
-    sources = stored(source_targets(sizes, weights, max_repeats).withColumn("blocks", F.ceil(F.col("source_size") / block_words)), "mix-sources")
+    length = F.least(F.lit(block_words), F.greatest(F.lit(1), F.floor(F.col("source_size") / LEAST_BLOCKS)))
+    sources = source_targets(sizes, weights, max_repeats).withColumn("length", length)
+    sources = stored(sources.withColumn("blocks", F.ceil(F.col("source_size") / F.col("length"))), "mix-sources")
 
     earlier = F.sum("words").over(Window.partitionBy("source").orderBy("__bucket")) - F.col("words")
     starts = buckets.select(F.col("source").alias("__name"), F.col("__bucket").alias("__b"), earlier.alias("__start"))
-    numbers = sources.select(F.col("source").alias("__name"), F.col("source_no").alias("__source"))
+    numbers = sources.select(F.col("source").alias("__name"), F.col("source_no").alias("__source"), F.col("length").alias("__length"))
     starts = stored(starts.join(numbers.withColumnRenamed("__name", "__n"), F.col("__name").eqNullSafe(F.col("__n"))).drop("__n"), "mix-starts")
     order = Window.partitionBy("source", "__bucket").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "__size", "__row")
     before = F.sum("__size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("__size")
@@ -94,13 +98,13 @@ def _mixture(docs: DataFrame, size: Column, weights, max_repeats: int, block_wor
     return sources, placed, stored(drawn_blocks(sources, shards, seed), "mix-slots")
 
 
-def _pieces(placed: DataFrame, block_words: int) -> DataFrame:
+def _pieces(placed: DataFrame) -> DataFrame:
     """One row per document and block that holds some of its words: ``__first`` and ``__count`` say which."""
     start, end = F.col("__from"), F.col("__from") + F.col("__size")
-    blocks = F.sequence(F.floor(start / block_words), F.floor((end - 1) / block_words))
+    blocks = F.sequence(F.floor(start / F.col("__length")), F.floor((end - 1) / F.col("__length")))
     rows = placed.where("__size > 0").withColumn("__block", F.explode(blocks))
-    first = F.greatest(F.lit(0), F.col("__block") * block_words - start)
-    last = F.least("__size", (F.col("__block") + 1) * block_words - start)
+    first = F.greatest(F.lit(0), F.col("__block") * F.col("__length") - start)
+    last = F.least("__size", (F.col("__block") + 1) * F.col("__length") - start)
     return rows.withColumns({"__first": first, "__count": last - first})
 
 
@@ -115,7 +119,7 @@ def taken_words(docs: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS
     sources, placed, drawn = _mixture(narrow, F.col("__words"), weights, max_repeats, block_words, shards, seed)
     placed = stored(placed, "mix-places")
     times = drawn.groupBy("__source", "__block").agg(F.count("*").alias("times"))
-    taken = _pieces(placed, block_words).join(times, ["__source", "__block"]).groupBy("__row").agg(F.sum(F.col("__count") * F.col("times")).alias("taken"))
+    taken = _pieces(placed).join(times, ["__source", "__block"]).groupBy("__row").agg(F.sum(F.col("__count") * F.col("times")).alias("taken"))
     named = placed.select("__row", "doc_id", F.col("__size").alias("size"), "__source").join(taken, "__row", "left")
     return named.join(sources.withColumnRenamed("source_no", "__source"), "__source").select(
         "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken")
@@ -133,5 +137,5 @@ def mix(docs: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS, block_
     _, placed, drawn = _mixture(docs, F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)), weights, max_repeats, block_words, shards, seed)
     words = placed.withColumn("__words", F.regexp_extract_all("text", F.lit(WORD_AND_GAPS), F.lit(0)))
     part = F.array_join(F.slice("__words", (F.col("__first") + 1).cast("int"), F.col("__count").cast("int")), "")
-    cut = _pieces(words, block_words).withColumn("text", part).select(*columns, "__source", "__block")
+    cut = _pieces(words).withColumn("text", part).select(*columns, "__source", "__block")
     return cut.join(drawn, ["__source", "__block"]).select(*columns, F.col("__shard").alias("output_shard"))

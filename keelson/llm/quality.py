@@ -88,7 +88,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUM
     counts = {r["quality"]: r["count"] for r in marked.groupBy("quality").count().collect()}
     order = (F.xxhash64("doc_id"), F.col("doc_id"))
     picked = [marked.where(F.col("quality") == q).orderBy(*order).limit(sample_documents) for q in (1, 0)]
-    rows = docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1]).distinct()), "doc_id").orderBy(*order, "text").collect()
+    rows = docs.select("doc_id", F.make_valid_utf8("text").alias("text")).join(F.broadcast(picked[0].union(picked[1]).distinct()), "doc_id").orderBy(*order, "text").collect()
     texts = {q: [r["text"] or "" for r in rows if r["quality"] == q] for q in (1, 0)}
     if min(map(len, texts.values())) < 2:
         share = (counts.get(1, 0) + 0.5) / (sum(counts.values()) + 1)
@@ -109,16 +109,16 @@ def with_score(docs: DataFrame, model: CompressionClassifier) -> DataFrame:
     """``docs`` with ``score``, from 0 to 1 and higher for better text; it replaces a column of that name.
 
     The whole text counts, however long. Null and empty texts get the score of a
-    text that says nothing.
+    text that says nothing. Bytes that are not UTF-8 are read as U+FFFD.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    sent = docs.sparkSession.sparkContext.broadcast((model.good, model.bad, model.curve))
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        m = sent.value
-        pair = compressors(m.good, m.bad)
+        good, bad, curve = sent.value
+        pair = compressors(good, bad)
         for texts in batches:
             x = np.array([evidence(t.as_py(), *pair) for t in texts]).reshape(-1, 3)
-            yield pa.array(1 / (1 + np.exp(-x @ m.curve)), pa.float64())
+            yield pa.array(1 / (1 + np.exp(-x @ curve)), pa.float64())
 
-    return docs.withColumn("score", score.asNondeterministic()("text"))
+    return docs.withColumn("score", score.asNondeterministic()(F.make_valid_utf8("text")))

@@ -137,14 +137,14 @@ def find_secrets(docs: DataFrame, cleared_by_mistake: float = CLEARED_BY_MISTAKE
     Kinds are assign (a value given to a password, secret, token or key), access
     (an access key id), hex, and random: any other long string in an encoding of
     keys that randomness tests don't clear as an ordinary one. Null and empty texts
-    have no spans; an empty table gives an empty result.
+    have no spans; bytes that are not UTF-8 are read as U+FFFD; an empty table gives an empty result.
     """
 
     @F.arrow_udf(FOUND)
     def search(texts: pa.Array) -> pa.Array:
         return pa.array([scan(t.as_py()) for t in texts], pa.struct([("base", pa.list_(SPAN)), ("candidates", pa.list_(CANDIDATE))]))
 
-    found = stored(docs.select("doc_id", search.asNondeterministic()("text").alias("found")).select("doc_id", "found.*"), "secret-candidates")
+    found = stored(docs.select("doc_id", search.asNondeterministic()(F.make_valid_utf8("text")).alias("found")).select("doc_id", "found.*"), "secret-candidates")
     cleared = clearing_level(found, cleared_by_mistake)
     left = F.filter("candidates", lambda c: level(c) > cleared)
     random = F.transform(left, lambda c: F.struct(F.lit("random").alias("kind"), c["start"].alias("start"), c["end"].alias("end")))

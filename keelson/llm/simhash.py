@@ -86,7 +86,7 @@ def near_duplicates(docs: DataFrame, distance: int = MAX_DISTANCE, words_per_shi
 
     Documents are linked when their fingerprints differ in at most ``distance``
     bits; ``component_id`` is the smallest doc_id that links reach. Null and
-    wordless texts have fingerprint 0, which is linked like any other. A component
+    wordless texts have fingerprint 0, which is linked like any other. Bytes that are not UTF-8 are read as U+FFFD. A component
     in which every doc_id is null has none.
 
     Each distinct fingerprint is searched for once, so exact copies cost nothing.
@@ -119,7 +119,7 @@ def _grouped(docs: DataFrame, distance: int, words_per_shingle: int) -> tuple[Da
     def simhash(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(t.as_py(), words_per_shingle) for t in texts], pa.int64())
 
-    prints = stored(docs.withColumn("simhash", simhash("text")).drop("text"), "fingerprints")
+    prints = stored(docs.withColumn("simhash", simhash(F.make_valid_utf8("text"))).drop("text"), "fingerprints")
     nodes = prints.groupBy(F.col("simhash").alias("node")).agg(F.min("doc_id").alias("first_id"))
     keys = F.array(*[F.xxhash64(F.lit(n), F.col("node").bitwiseAND(F.lit(mask))) for n, (_, mask) in enumerate(ring_keys(distance))])
     # Each node becomes 64 rows, so the nodes are spread first: a given number of partitions isn't merged into a few.

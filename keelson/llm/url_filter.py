@@ -87,14 +87,15 @@ def judge_urls(pages: DataFrame, sites: tuple[SiteRule, ...] = SITES, patterns:
     site rule fits.
 
     Every rule is filed under the one of its literal words that is rarest among all
-    URLs. The words of a URL fetch the rules filed under them, and only those run.
+    URLs. The words of a URL fetch the rules filed under them, and only those run. A
+    pattern without literal words runs on every URL.
     Rules are written by people and sent to every task.
     """
     rules = [*sites, *patterns]
     counts = token_counts(pages, (w for r in rules for w in literals_of(r))) if rules else {}
     index: dict[str, list[tuple[int, str, str | None, str]]] = {}
     for rule in rules:
-        rarest = min(literals_of(rule), key=lambda w: (counts.get(w, 0), w))
+        rarest = min(literals_of(rule), key=lambda w: (counts.get(w, 0), w), default="")
         site = rule.site if isinstance(rule, SiteRule) else None
         index.setdefault(rarest, []).append((len(site) if site else 0, rule.pattern, site, rule.verdict))
     sent = pages.sparkSession.sparkContext.broadcast(index)
@@ -105,10 +106,10 @@ def judge_urls(pages: DataFrame, sites: tuple[SiteRule, ...] = SITES, patterns:
         for url in urls.to_pylist():
             host, path = split_url(url)
             address = f"{host}\n{path}"
-            likely = sorted((r for t in set(tokens(address)) for r in sent.value.get(t, ())), key=lambda r: (-r[0], r[1]))
+            likely = sorted((r for t in {"", *tokens(address)} for r in sent.value.get(t, ())), key=lambda r: (-r[0], r[1]))
             first = next((r for r in likely if re.match(r[1], address)), (0, "", None, "allow"))
             out.append({"host": host, "path": path, "rule": first[2], "verdict": first[3]})
         return pa.array(out, pa.struct([(n, pa.string()) for n in ("host", "path", "rule", "verdict")]))
 
-    judged = pages.withColumn("__judged", judge.asNondeterministic()("url"))
+    judged = pages.withColumn("__judged", judge.asNondeterministic()(F.make_valid_utf8("url")))
     return judged.withColumns({n: F.col("__judged")[n] for n in ("host", "path", "rule", "verdict")}).drop("__judged")
