@@ -78,13 +78,16 @@ def start_prepare_connections(
     return _writer(encode_records(stream, indexes), checkpoint, trigger).foreachBatch(_batch_writer(outputs)).start()
 
 
-def _start_counts(counts: DataFrame, sink: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    """Write all counts after every batch to a folder of its own, so that a failed write leaves the earlier ones."""
+def _start_counts(counts: DataFrame, sink: str, checkpoint: str, trigger: dict | None, mode: str = "complete") -> StreamingQuery:
+    """Write counts after every batch to a folder of its own, so that a failed write leaves the earlier ones.
+
+    In mode 'complete' these are all counts, in mode 'update' those of groups that the batch changed.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
-    return _writer(counts, checkpoint, trigger).outputMode("complete").foreachBatch(write).start()
+    return _writer(counts, checkpoint, trigger).outputMode(mode).foreachBatch(write).start()
 
 
 def latest_counts(spark: SparkSession, sink: str) -> DataFrame:
@@ -94,6 +97,28 @@ def latest_counts(spark: SparkSession, sink: str) -> DataFrame:
     return counts.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
 
 
+def changed_counts(spark: SparkSession, sink: str, *group: str) -> DataFrame:
+    """The running counts of every ``group``, each from the last batch in ``sink`` that changed it."""
+    counts = spark.read.parquet(sink)
+    values = F.struct(*[c for c in counts.columns if c not in (*group, "batch_id")])
+    return counts.groupBy(*group).agg(F.max_by(values, "batch_id").alias("last")).select(*group, "last.*")
+
+
+def start_hourly_alerts(stream: DataFrame, model: LinearModel, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Running counts of connections, predicted attacks and rejected ones by hour (UTC) and service as written.
+
+    Each score_id counts once, in the hour in which it was captured, however late or often it
+    arrives. A batch writes only the hours and services that it changed, so its cost doesn't
+    grow with the time covered; read the counts with ``changed_counts(spark, sink, "hour", "c2")``.
+    """
+    scored = score_encoded(model, encode_unlabeled(stream.dropDuplicates(["score_id"]), model.indexes))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("captured_at") / 3600) * 3600).alias("hour")
+    counts = scored.groupBy(hour, "c2").agg(
+        F.count(F.lit(1)).alias("connections"), F.count_if(F.col("prediction") == 1.0).alias("attacks"), F.count_if(F.col("status") == "rejected").alias("rejected")
+    )
+    return _start_counts(counts, sink, checkpoint, trigger, "update")
+
+
 def start_confusion_counts(
     stream: DataFrame, model: LinearModel, sink: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from keelson.plans import connections as conn
+from keelson.plans import connection_scoring, connections as conn
 from keelson.session import fresh_path
-from keelson.sources.tables import CONN_LINES, CONN_RECORDS, read_table
+from keelson.sources.models import LinearModel
+from keelson.sources.tables import CONN_LINES, CONN_RECORDS, CONN_UNLABELED, read_table
 from keelson.streaming import connections as streaming
 
 
@@ -42,3 +43,23 @@ def test_rejected_lines_are_counted_once_across_restarts(spark):
         streaming.start_rejected_counts(stream, sink, checkpoint).awaitTermination()
     found = {(r.sensor, r.reason): r.n for r in streaming.latest_counts(spark, sink).collect()}
     assert found == {("s1", "blank"): 2, ("s1", "short"): 1, ("s2", "short"): 1}
+
+
+def test_hourly_alerts_equal_batch_scores_across_restarts(spark, small):
+    model = LinearModel.load(spark, conn.best_model(spark, small)[1])
+    rows = read_table(spark, small, "conn_unlabeled")
+    stage, sink, checkpoint = (fresh_path(spark, name) for name in ("arrivals", "alerts", "c"))
+    for part in (rows.where("score_id % 3 = 0"), rows.where("score_id % 3 > 0"), rows.where("score_id % 50 = 0")):
+        part.write.mode("append").parquet(stage)
+        stream = spark.readStream.schema(CONN_UNLABELED).parquet(stage)
+        streaming.start_hourly_alerts(stream, model, sink, checkpoint).awaitTermination()
+    services = rows.select("score_id", "c2").distinct()
+    scored = connection_scoring.score_unlabeled_connections(spark, small).join(services, "score_id")
+    want = scored.groupBy(F.date_trunc("hour", "captured_at").alias("hour"), "c2").agg(
+        F.count("*"), F.count_if(F.col("prediction") == 1.0), F.count_if(F.col("status") == "rejected")
+    )
+    found = streaming.changed_counts(spark, sink, "hour", "c2")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    # The last batch held only copies of earlier rows and changed nothing.
+    batches = spark.read.parquet(sink).groupBy("batch_id").count().collect()
+    assert len(batches) <= 2
