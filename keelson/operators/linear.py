@@ -158,6 +158,61 @@ def prepare_design(df: DataFrame, features: list[str], label: str, part: Column
     return df.select(y.alias("y"), x.alias("x"), (F.lit(0) if part is None else part).cast("int").alias("part"), F.lit(1.0).alias("copies"))
 
 
+def prepare_sparse_design(df: DataFrame, indices: str, values: str, label: str) -> DataFrame:
+    """Like ``prepare_design`` for rows that list only some features: their ascending 0-based positions and their values."""
+    return df.select(
+        F.col(label).cast("double").alias("y"),
+        F.col(indices).cast("array<int>").alias("indices"),
+        F.col(values).cast("array<double>").alias("values"),
+        F.lit(0).alias("part"),
+        F.lit(1.0).alias("copies"),
+    )
+
+
+class SparseRows:
+    """Rows of mostly absent features, with the few matrix operations that a training pass needs."""
+
+    # Leaves products with NumPy arrays to this class.
+    __array_ufunc__ = None
+
+    def __init__(self, starts: np.ndarray, indices: np.ndarray, values: np.ndarray, width: int):
+        self.starts, self.indices, self.values, self.width = starts, indices, values, width
+
+    def __getitem__(self, rows: slice) -> "SparseRows":
+        first, last, _ = rows.indices(len(self.starts) - 1)
+        starts = self.starts[first : last + 1]
+        return SparseRows(starts - starts[0], self.indices[starts[0] : starts[-1]], self.values[starts[0] : starts[-1]], self.width)
+
+    def _rows(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
+
+    def __matmul__(self, weights: np.ndarray) -> np.ndarray:
+        rows, n = self._rows(), len(self.starts) - 1
+        return np.column_stack([np.bincount(rows, self.values * w[self.indices], n) for w in weights.T])
+
+    def __rmatmul__(self, residuals: np.ndarray) -> np.ndarray:
+        rows = self._rows()
+        return np.vstack([np.bincount(self.indices, self.values * r[rows], self.width) for r in residuals])
+
+
+def _sparse_blocks(design: DataFrame, d: int) -> RDD:
+    """The rows of a sparse design table, as ``_blocks`` gives those of a dense one."""
+
+    def pack(batches):
+        for batch in batches:
+            y, part, copies = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 3, 4))
+            starts = np.concatenate([[0], np.cumsum(batch.column(1).value_lengths().to_numpy(zero_copy_only=False))])
+            indices, values = (batch.column(i).flatten().to_numpy(zero_copy_only=False) for i in (1, 2))
+            arrays = {"starts": starts.astype(np.int64), "indices": indices, "values": values, "y": y, "part": part.astype(np.int32), "copies": copies}
+            yield pa.RecordBatch.from_pydict({name: pa.array([a.tobytes()], pa.binary()) for name, a in arrays.items()})
+
+    def unpack(row):
+        x = SparseRows(np.frombuffer(row["starts"], np.int64), np.frombuffer(row["indices"], np.int32), np.frombuffer(row["values"]), d)
+        return x, np.frombuffer(row["y"]), np.frombuffer(row["part"], np.int32), np.frombuffer(row["copies"])
+
+    return design.mapInArrow(pack, "starts binary, indices binary, values binary, y binary, part binary, copies binary").rdd.map(unpack)
+
+
 def collapsed(design: DataFrame) -> DataFrame:
     """A design table with equal rows as one, which counts as often as there are ``copies``."""
     return design.groupBy("y", "x", "part").agg(F.sum("copies").alias("copies")).select("y", "x", "part", "copies")
@@ -297,7 +352,8 @@ def _pass(blocks: RDD, descent: Descent) -> np.ndarray:
 
 def _advance(design: DataFrame, descent: Descent, d: int) -> None:
     """Take ``descent`` to the end of all its runs over the rows of ``design``."""
-    blocks = _blocks(design, d).persist(StorageLevel.MEMORY_AND_DISK)
+    sparse = "indices" in design.columns
+    blocks = (_sparse_blocks if sparse else _blocks)(design, d).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         while descent.active().size:
             descent.advance(_pass(blocks, descent))
@@ -347,7 +403,7 @@ def fit_gradient_descent(
 
     The training rows are persisted once as NumPy blocks (memory, spilling to
     disk) and released afterwards. ``cached`` says that ``df`` already is the
-    design table of ``prepare_design``, cached by the caller.
+    design table of ``prepare_design`` or ``prepare_sparse_design``.
 
     ``state`` (run key -> RunState) carries runs between calls on the same
     rows: a run that already passed a requested iteration count answers from
@@ -381,7 +437,7 @@ def fit_gradient_descent(
         runs = list(pending.values())
         ends = [targets[id(r)] for r in runs]
         design = df if cached else prepare_design(df, features, label)
-        if len(runs) >= MANY_RUNS and (rows := _copied_rows(design, d)) is not None:
+        if len(runs) >= MANY_RUNS and "indices" not in design.columns and (rows := _copied_rows(design, d)) is not None:
             _train_apart(design.sparkSession.sparkContext, rows, runs, ends, d)
         else:
             descent = Descent(runs, ends, d)
