@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # A plain decimal number: optional sign, digits, optional fraction. No exponent,
 # no surrounding space, no thousands separator.
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+# The same with an optional exponent, as programs write very small and very large numbers.
+DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 
 # The class text of a normal (non-attack) connection; anything else is an attack.

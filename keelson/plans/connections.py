@@ -132,6 +132,7 @@ def prepare_records(
 # ------------------------------------------------------------ per-session reuse
 
 _PREPARED: dict[tuple, PreparedConnections] = {}
+_SPLITS: dict[str, str] = {}
 _DESIGNS: dict[tuple, DataFrame] = {}
 _RUNS: dict[tuple, dict] = {}
 _BEST: dict[tuple, tuple[LinearModel, str]] = {}
@@ -157,8 +158,17 @@ def connections(spark: SparkSession, base: str) -> PreparedConnections:
 
 
 def split_table(spark: SparkSession, base: str) -> DataFrame:
-    """Model table with ``u`` and ``side`` from the conn_id hash split (salt 11, 80/20)."""
-    return hash_split(connections(spark, base).model_table(spark), "conn_id")
+    """Model table with ``u`` and ``side`` from the conn_id hash split (salt 11, 80/20).
+
+    Both sides are stored once, in a folder each, so a step that needs one side reads no other.
+    """
+    prepared = connections(spark, base)
+    split = hash_split(prepared.model_table(spark), "conn_id")
+    if prepared.path not in _SPLITS:
+        path = fresh_path(spark, "connection-split")
+        split.write.partitionBy("side").parquet(path)
+        _SPLITS[prepared.path] = path
+    return spark.read.schema(split.schema).parquet(_SPLITS[prepared.path]).select(*split.columns)
 
 
 def design(spark: SparkSession, base: str, side: str = "train", splitter=hash_split) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.functions.columns import PLAIN_DECIMAL, PLAIN_INTEGER
+from keelson.functions.columns import DECIMAL, PLAIN_INTEGER
 from keelson.operators.quality import first_failure
 from keelson.sources.tables import BIGINT_FIELDS, CATEGORY_FIELDS, CLASS_FIELD, INT_FIELDS, TYPED_CONNECTION_LINE
 
@@ -79,7 +79,7 @@ def typed_rows(parsed: DataFrame, keep: list[str]) -> DataFrame:
         elif f.name in INT_FIELDS:
             cast.append(F.when(c.rlike(PLAIN_INTEGER), c.try_cast("int")).alias(f.name))
         else:
-            cast.append(F.when(c.rlike(PLAIN_DECIMAL), c.try_cast("double")).alias(f.name))
+            cast.append(F.when(c.rlike(DECIMAL), c.try_cast("double")).alias(f.name))
     typed = raw.select(*keep, *cast)
     finite = [
         F.when(F.abs(F.col(f.name)) < F.lit(float("inf")), F.col(f.name)).alias(f.name) if f.dataType.simpleString() == "double" else F.col(f.name)
