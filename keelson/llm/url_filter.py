@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 LETTER = r"[^\x00-/:-@\[-`{-\x7f]"
 TOKEN = re.compile(f"{LETTER}+")
 HOST = re.compile(r"://([^/?#]*)([^?#]*)")
+# Rules are held by every task, so a table of rules may have this many at most.
+MOST_RULES = 200_000
 VERDICT = "struct<host:string,path:string,rule:string,verdict:string>"
 
 
@@ -51,6 +53,34 @@ PATTERNS = tuple(
 )
 
 
+def read_rules(rules: DataFrame) -> tuple[tuple[SiteRule, ...], tuple[PatternRule, ...]]:
+    """Site rules and pattern rules from a table, for ``judge_urls``.
+
+    Columns: ``site`` (host and start of the path), ``pattern`` with ``literals`` (an array
+    of the whole words that any match contains; may be null or empty) and ``verdict``. A row has either a
+    site or a pattern. Repeated rows count once, and an empty table gives no rules. A row with both or
+    neither, another verdict than allow and block, a site without a slash, a pattern that is no regular expression, or
+    more than ``MOST_RULES`` rows raise ``ValueError``.
+    """
+    rows = rules.select("site", "pattern", "literals", "verdict").distinct().limit(MOST_RULES + 1).collect()
+    if len(rows) > MOST_RULES:
+        raise ValueError(f"more than {MOST_RULES} rules")
+    sites, patterns = [], []
+    for row in rows:
+        if (row["site"] is None) == (row["pattern"] is None) or row["verdict"] not in ("allow", "block") or "/" not in (row["site"] or "/"):
+            raise ValueError(f"not a rule: {row}")
+        if row["site"] is not None:
+            sites.append(SiteRule(row["site"], row["verdict"]))
+            continue
+        try:
+            re.compile(row["pattern"])
+        except re.error as e:
+            raise ValueError(f"not a regular expression: {row['pattern']}") from e
+        words = tuple(sorted({t for literal in row["literals"] or () if literal for t in tokens(literal)}))
+        patterns.append(PatternRule(row["pattern"], words, row["verdict"]))
+    return tuple(sites), tuple(patterns)
+
+
 def split_url(url: str | None) -> tuple[str, str]:
     """Host, with A-Z lowered, and path; both empty without ``://``."""
     found = HOST.search(url or "")
