@@ -18,14 +18,16 @@ INNER = ("__shard", "__key")
 def hypergeometric(rng: np.random.Generator, good: int, total: int, drawn: int) -> int:
     """How many of ``drawn`` items, taken without replacement out of ``total``, are among the ``good`` ones.
 
-    Inverts the distribution around its mode from exact ratios of neighbouring
-    probabilities, so that it has no upper limit on ``total``.
+    NumPy draws from fewer than 10^9 items only. Beyond, the distribution is inverted
+    around its mode from exact ratios of neighbouring probabilities.
     """
+    if total < 10**9:
+        return int(rng.hypergeometric(good, total - good, drawn))
     low, high = max(0, drawn - (total - good)), min(drawn, good)
     if low == high:
         return low
     mode = min(high, max(low, (drawn + 1) * (good + 1) // (total + 2)))
-    spread = int(12 * np.sqrt(drawn * (good / total) * (1 - good / total)) + 40)
+    spread = int(9 * np.sqrt(drawn * (good / total) * (1 - good / total)) + 40)
     first, last = max(low, mode - spread), min(high, mode + spread)
     k = np.arange(first, last, dtype=float)
     steps = np.log((good - k) * (drawn - k)) - np.log((k + 1) * (total - good - drawn + k + 1))
@@ -34,18 +36,30 @@ def hypergeometric(rng: np.random.Generator, good: int, total: int, drawn: int)
     return first + int(np.searchsorted(chance, rng.random() * chance[-1], side="right").clip(0, last - first))
 
 
-def communication_matrix(rows: list[int], shards: int, rng: np.random.Generator) -> np.ndarray:
-    """Counts of rows that go from each partition to each shard, as in a uniform shuffle into shards of fixed sizes."""
-    total = sum(rows)
+def shard_counts(before: np.ndarray, part: int, shards: int, seed: int) -> np.ndarray:
+    """How many rows of one partition go to each shard, as in a uniform shuffle into shards of fixed sizes.
+
+    ``before`` holds the number of rows ahead of every partition, and the total. The
+    counts of all partitions form a matrix that is never held as a whole: its
+    partitions are halved until ``part`` is left, and each halving draws how much of
+    every shard the first half fills. The draws depend on the halves and ``seed``
+    alone, so all partitions find counts that fit together.
+    """
+    low, high, total = 0, len(before) - 1, int(before[-1])
     free = [total // shards + (j < total % shards) for j in range(shards)]
-    matrix = np.zeros((len(rows), shards), dtype=np.int64)
-    for i, left in enumerate(rows):
-        room = sum(free)
-        for j in range(shards):
-            n = hypergeometric(rng, free[j], room, left)
-            matrix[i, j], room, left = n, room - free[j], left - n
-            free[j] -= n
-    return matrix
+    while high - low > 1:
+        middle = (low + high) // 2
+        rng = np.random.default_rng([seed, low, high])
+        room, left = int(before[high] - before[low]), int(before[middle] - before[low])
+        first = []
+        for size in free:
+            first.append(hypergeometric(rng, size, room, left))
+            room, left = room - size, left - first[-1]
+        if part < middle:
+            high, free = middle, first
+        else:
+            low, free = middle, [size - n for size, n in zip(free, first, strict=True)]
+    return np.array(free, dtype=np.int64)
 
 
 def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, rows_per_cell: int = ROWS_PER_CELL) -> DataFrame:
@@ -57,24 +71,23 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, rows_per_ce
     stays empty.
 
     ``docs`` must read stored files, so that a partition read again holds the same
-    rows in the same order. The counts per partition and shard are drawn first
-    (8 bytes for each, broadcast). Each task permutes its own rows over these
-    counts, one exchange moves them, and the rows are permuted again where they
+    rows in the same order. Partition sizes are counted first (8 bytes for each,
+    broadcast). Each task draws its own counts per shard and permutes its rows over
+    them, one exchange moves the rows, and they are permuted again where they
     arrive: within cells, equal ranges of a random key, of about ``rows_per_cell``
     rows each.
     """
     docs = docs.drop("shard", "slot", *INNER)
     spark = docs.sparkSession
     sizes = {r["part"]: r["count"] for r in docs.groupBy(F.spark_partition_id().alias("part")).count().collect()}
-    parts = sorted(sizes)
-    matrix = communication_matrix([sizes[p] for p in parts], shards, np.random.default_rng(seed))
-    plan = spark.sparkContext.broadcast(dict(zip(parts, matrix, strict=True)))
-    cells = max(1, -(-sum(sizes.values()) // (shards * rows_per_cell)))
+    before = np.cumsum([0] + [sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)])
+    sent = spark.sparkContext.broadcast(before)
+    cells = max(1, -(-int(before[-1]) // (shards * rows_per_cell)))
 
     def permute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, at = TaskContext.get().partitionId(), 0
         rng = np.random.default_rng([seed, part])
-        counts = plan.value.get(part, np.zeros(shards, dtype=np.int64))
+        counts = shard_counts(sent.value, part, shards, seed) if part < len(sent.value) - 1 else 0
         to = rng.permutation(np.repeat(np.arange(shards, dtype=np.int32), counts))
         keys = rng.random(len(to))
         for batch in batches:

@@ -34,6 +34,18 @@ def test_hypergeometric_draws_have_the_right_mean_and_spread():
         assert abs(draws.std() / spread - 1) < 0.08
 
 
+def test_counts_that_partitions_draw_alone_fit_together():
+    rows, shards = [40, 0, 7, 300, 1, 52, 100], 6
+    before = np.cumsum([0, *rows])
+    draws = np.array([[sharding.shard_counts(before, part, shards, seed) for part in range(len(rows))] for seed in range(1500)])
+    assert (draws >= 0).all() and (draws.sum(axis=2) == rows).all()
+    assert (draws.sum(axis=1) == [84, 84, 83, 83, 83, 83]).all()
+    share = 84 / 500
+    spread = np.sqrt(300 * share * (1 - share) * 200 / 499)
+    assert abs(draws[:, 3, 0].mean() - 300 * share) < 5 * spread / np.sqrt(1500)
+    assert abs(draws[:, 3, 0].std() / spread - 1) < 0.12
+
+
 def test_shards(spark, tmp_path):
     rows = [(i if i % 7 else None, None if i % 5 == 0 else f"t{i}", None) for i in range(997)]
     given = stored(spark, docs(spark, rows).withColumn("slot", F.lit("x")), tmp_path)
