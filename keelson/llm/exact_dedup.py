@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.llm.frequent import join_counted
 from keelson.llm.storage import stored
 from keelson.session import fresh_path
 
@@ -47,7 +48,7 @@ def deduplicate(spark: SparkSession, path: str, work: str | None = None, digest:
     expiry, a count with the identifier and location of the row to keep, in
     RocksDB. Both resume from ``work``: a later call with the same folder reads
     only files that have landed since. The texts behind a digest that was hit more
-    than once are then compared whole, so a digest shared by different texts
+    than once are then compared whole, copies within a task first, so a digest shared by different texts
     (which tests force with a short ``digest``) does no harm.
     """
     work = work or fresh_path(spark, "exact-dedup")
@@ -69,14 +70,14 @@ def deduplicate(spark: SparkSession, path: str, work: str | None = None, digest:
 
     _run(per_digest.writeStream.outputMode("update").foreachBatch(save), f"{work}/group-state")
     changes = spark.read.schema(per_digest.schema).parquet(f"{work}/changes/batch=*")
-    groups = changes.groupBy("digest").agg(F.max(F.struct("n", "keep")).alias("last")).select("digest", "last.*")
+    groups = stored(changes.groupBy("digest").agg(F.max(F.struct("n", "keep")).alias("last")).select("digest", "last.*"), "groups")
 
     texts = spark.read.parquet(path).select(digest(text).alias("digest"), text.alias("text"), place)
-    hits = stored(texts.join(groups.where("n > 1").select("digest"), "digest").select("digest", "text", "place"), "hits")
+    hits = stored(join_counted(texts, groups.where("n > 1").select("digest", "n"), "digest").select("digest", "text", "place"), "hits")
     contents = hits.groupBy("digest", "text").agg(F.count("*").alias("n"), F.max("place").alias("keep"))
     clashes = stored(contents.groupBy("digest").count().where("count > 1").select("digest"), "clashes")
 
-    result = digests.join(groups, "digest")
+    result = join_counted(digests, groups, "digest")
     if not clashes.isEmpty():
         apart = hits.join(contents.join(clashes, "digest"), ["digest", "text"]).select("digest", "place", "n", "keep")
         result = result.join(clashes, "digest", "anti").unionByName(apart)

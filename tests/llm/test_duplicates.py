@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from keelson.llm import exact_dedup, line_dedup, simhash
 from keelson.llm.components import components
+from keelson.llm.frequent import join_counted
 
 SCHEMA = "doc_id bigint, text string, source string, bucket string, node string"
 WORDS = [f"w{i}x{i * i}" for i in range(400)]
@@ -63,6 +64,16 @@ def test_exact_copies_in_later_files_with_old_time_stamps(spark, tmp_path):
     assert {(r["doc_id"], r["kept"]) for r in exact_dedup.deduplicate(spark, str(table), work).collect()} == {(1, False), (2, True)}
 
 
+def test_frequent_keys_are_joined_like_others(spark):
+    keys = [0] * 300 + [1] * 40 + [None] * 5 + [k for k in range(2, 60) for _ in range(k % 3 + 1)]
+    rows = spark.createDataFrame(list(enumerate(keys)), "row int, key int")
+    groups = rows.where("key is not null and key % 5 < 4").groupBy("key").agg(F.count("*").alias("n"), F.min("row").alias("first"))
+    expected = sorted((k, i, keys.count(k), keys.index(k)) for i, k in enumerate(keys) if k is not None and k % 5 < 4)
+    for most in (1, 10, 10_000):
+        assert sorted(tuple(r) for r in join_counted(rows, groups, "key", most).collect()) == expected
+    assert join_counted(rows, groups.limit(0), "key").isEmpty()
+
+
 def test_components_of_random_links(spark):
     rng = random.Random(5)
     links = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)] + [(i, i + 1) for i in range(1000, 1060)]
