@@ -47,9 +47,9 @@ def deduplicate(spark: SparkSession, path: str, work: str | None = None, digest:
     A first stream digests new files. A second keeps, per digest and without
     expiry, a count with the identifier and location of the row to keep, in
     RocksDB. Both resume from ``work``: a later call with the same folder reads
-    only files that have landed since. The texts behind a digest that was hit more
-    than once are then compared whole, copies within a task first, so a digest shared by different texts
-    (which tests force with a short ``digest``) does no harm.
+    only files that have landed since. The texts behind each digest are
+    then compared whole, copies within a task first, so a digest shared by different
+    texts (which tests force with a short ``digest``) does no harm.
     """
     work = work or fresh_path(spark, "exact-dedup")
     schema = spark.read.parquet(path).select("doc_id", "text").schema
@@ -73,13 +73,13 @@ def deduplicate(spark: SparkSession, path: str, work: str | None = None, digest:
     groups = stored(changes.groupBy("digest").agg(F.max(F.struct("n", "keep")).alias("last")).select("digest", "last.*"), "groups")
 
     texts = spark.read.parquet(path).select(digest(text).alias("digest"), text.alias("text"), place)
-    hits = stored(join_counted(texts, groups.where("n > 1").select("digest", "n"), "digest").select("digest", "text", "place"), "hits")
-    contents = hits.groupBy("digest", "text").agg(F.count("*").alias("n"), F.max("place").alias("keep"))
-    clashes = stored(contents.groupBy("digest").count().where("count > 1").select("digest"), "clashes")
+    clashes = stored(texts.select("digest", "text").distinct().groupBy("digest").count().where("count > 1").select("digest"), "clashes")
 
     result = join_counted(digests, groups, "digest")
     if not clashes.isEmpty():
-        apart = hits.join(contents.join(clashes, "digest"), ["digest", "text"]).select("digest", "place", "n", "keep")
+        hits = texts.join(clashes, "digest")
+        contents = hits.groupBy("digest", "text").agg(F.count("*").alias("n"), F.max("place").alias("keep"))
+        apart = hits.join(contents, ["digest", "text"]).select("digest", "place", "n", "keep")
         result = result.join(clashes, "digest", "anti").unionByName(apart)
     return result.select(
         F.col("place.doc_id").alias("doc_id"),
