@@ -95,8 +95,7 @@ def detection_by_attack_class(spark: SparkSession, base: str) -> DataFrame:
 
     ``flagged_share`` is the detection rate of an attack and the false-alarm rate of normal traffic.
     """
-    classes = conn.distinct_records(spark, base).select("conn_id", "c41")
-    counts = conn.scored_test(spark, base).join(classes, "conn_id").groupBy("c41").agg(
+    counts = conn.scored_test(spark, base, kept=("c41",)).groupBy("c41").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") == 1.0).alias("flagged")
     )
     return counts.select("c41", binary_label(F.col("c41")).alias("label"), "n", "flagged", (F.col("flagged") / F.col("n")).alias("flagged_share"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from keelson.functions.columns import binary_label
 from keelson.operators.features import approx_quantiles, assemble, column_stddevs, feature_summary, one_hot_features, scaled_features
 from keelson.operators.indexing import fit_indexes
+from keelson.operators.linear import row_count
 from keelson.operators.quality import conflicting_groups, copy_profile, first_failure, nan_in, null_in, outside_unit
 from keelson.operators.splits import hash_split, three_way_split
 from keelson.plans import connections as conn
@@ -145,8 +146,7 @@ def three_way_split_job(spark: SparkSession, base: str) -> DataFrame:
 
 def materialize_count(spark: SparkSession, base: str) -> DataFrame:
     """Cache the training rows (kept until released) and report the sizes of both sides."""
-    train = conn.design(spark, base, "train")
-    training_rows = train.count()
+    training_rows = row_count(conn.packed_design(spark, base, "train"))
     split = conn.split_table(spark, base)
     return split.agg(
         F.lit(training_rows).cast("bigint").alias("training_rows"),
