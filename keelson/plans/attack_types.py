@@ -35,8 +35,7 @@ def classify_kinds(train: DataFrame, test: DataFrame, features: list[str], kind:
 
 def attack_type_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Per class of the test records: how many there are, how many are recognised or taken for normal, and how many records are assigned it."""
-    kinds = conn.distinct_records(spark, base).select("conn_id", "c41").where("c41 is not null")
-    rows = spread(conn.split_table(spark, base).join(kinds, "conn_id"), "conn_id")
+    rows = spread(conn.split_table(spark, base, "c41").where("c41 is not null"), "conn_id")
     train, test = (rows.where(F.col("side") == side).select("c41", *conn.FEATURES) for side in ("train", "test"))
     pairs = classify_kinds(train, test, conn.FEATURES, "c41").groupBy("c41", "assigned").count().persist()
     own = pairs.groupBy("c41").agg(
