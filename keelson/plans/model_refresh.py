@@ -52,21 +52,17 @@ def refresh_saved_model(spark: SparkSession, base: str, path: str | None = None,
     precision is lower. Both stay in the store. A model without training rows is left out.
     """
     prepared = conn.connections(spark, base)
-    captured = conn.distinct_records(spark, base).select("conn_id", "captured_at").where(F.col("captured_at").isNotNull())
-    rows = prepared.model_table(spark).join(captured, "conn_id")
+    rows = prepared.model_table(spark, "captured_at").where(F.col("captured_at").isNotNull())
     end = rows.agg(F.max(F.unix_micros("captured_at")).alias("end")).first()["end"]
     age = (F.lit(end).cast("bigint") - F.unix_micros("captured_at")) / F.lit(days * 86_400_000_000)
-    rows = spread(rows, "conn_id").withColumn("part", F.when(age >= 2, 0).when(age >= 1, 1).otherwise(2)).persist()
-    try:
-        trained = train_on_parts(rows, {"current": (0,), "new": (0, 1)}, prepared.indexes(spark))
-        store = ModelStore(spark, path or fresh_path(spark, "model-store"))
-        for name, (_, model) in trained.items():
-            store.add(name, model)
-            if store.in_use() is None:
-                store.use(name)
-        results = compare_models(rows.where(F.col("part") == 2), {name: store.load(name) for name in trained}).collect()
-    finally:
-        rows.unpersist()
+    rows = spread(rows, "conn_id").withColumn("part", F.when(age >= 2, 0).when(age >= 1, 1).otherwise(2))
+    trained = train_on_parts(rows, {"current": (0,), "new": (0, 1)}, prepared.indexes(spark))
+    store = ModelStore(spark, path or fresh_path(spark, "model-store"))
+    for name, (_, model) in trained.items():
+        store.add(name, model)
+        if store.in_use() is None:
+            store.use(name)
+    results = compare_models(rows.where(F.col("part") == 2), {name: store.load(name) for name in trained}).collect()
     precision = {r["model"]: r["w_precision"] for r in results}
     if store.in_use() == "current" and not (precision["new"] or 0.0) < (precision["current"] or 0.0):
         store.use("new")
