@@ -6,12 +6,13 @@ All models of a job are trained in the same passes over the rows, each on its ow
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.operators.features import moments_by_part, pooled_stddevs
 from keelson.operators.layout import spread
-from keelson.operators.linear import GradientDescent, candidate_cell_counts, fit_gradient_descent, prepare_design
+from keelson.operators.linear import GradientDescent, candidate_cell_counts, fit_gradient_descent, packed_rows, prepare_design
 from keelson.operators.selection import binary_cell_metrics
 from keelson.plans import connections as conn
 
@@ -28,13 +29,14 @@ def _evaluated(rows: DataFrame, trained_on: list[tuple[int, ...]], tested_on: li
     moments = moments_by_part(rows, conn.FEATURES, "part")
     specs = [GradientDescent(parts=parts, scale=(*pooled_stddevs(moments, parts, len(conn.FEATURES)), 1.0)) for parts in trained_on]
     names = conn.FEATURES + ["constant"]
-    design = prepare_design(spread(rows, "conn_id").withColumn("constant", F.lit(1.0)), names, "label", F.col("part")).persist()
+    design = prepare_design(spread(rows, "conn_id").withColumn("constant", F.lit(1.0)), names, "label", F.col("part"))
+    packed = packed_rows(design, len(names)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fitted = fit_gradient_descent(design, names, "label", specs, cached=True)
+        fitted = fit_gradient_descent(design, names, "label", specs, cached=True, packed=packed)
         weights = np.vstack([r.weights * r.spec.factors(len(names)) for r in fitted])
-        cells = candidate_cell_counts(design, weights, tested_on)
+        cells = candidate_cell_counts(packed, weights, tested_on)
     finally:
-        design.unpersist()
+        packed.unpersist()
     counts = [sum(moments[p][0] for p in parts if p in moments) for parts in trained_on]
     return [(int(n), *map(int, c)) for n, c in zip(counts, cells, strict=True)]
 
@@ -61,10 +63,9 @@ def weekly_backtest(spark: SparkSession, base: str) -> DataFrame:
 
     Weeks start on Monday, 00:00 UTC, and records count in the week in which they were captured.
     """
-    captured = conn.distinct_records(spark, base).select("conn_id", "captured_at")
     # 1970-01-01 was a Thursday, the fourth day of week 0.
     week = F.floor((F.floor(F.unix_seconds("captured_at") / 86400) + 3) / 7).cast("int")
-    rows = conn.connections(spark, base).model_table(spark).join(captured, "conn_id").withColumn("part", week)
+    rows = conn.connections(spark, base).model_table(spark, "captured_at").withColumn("part", week)
     weeks = sorted(r["part"] for r in rows.select("part").distinct().collect())
     if len(weeks) < 2:
         found = []
