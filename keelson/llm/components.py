@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.llm.storage import stored
@@ -46,9 +46,9 @@ PIVOTS = 8
 
 def shared_buckets(members: DataFrame) -> DataFrame:
     """The rows of ``members`` (bucket, node) whose bucket holds several nodes, with its smallest and largest node (low, high)."""
-    ends = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    # Buckets grow with the members, however few rows Spark expects from them: they are never broadcast.
-    return stored(members.join(ends.hint("merge"), "bucket"), "shared-buckets")
+    bucket = Window.partitionBy("bucket")
+    ends = members.select("bucket", "node", F.min("node").over(bucket).alias("low"), F.max("node").over(bucket).alias("high"))
+    return stored(ends.where("low < high"), "shared-buckets")
 
 
 def bucket_clusters(
@@ -80,11 +80,12 @@ def bucket_clusters(
     open_members = shared.select("bucket", "node")
     if outlines is None:
         open_members = open_members.withColumn("outline", F.lit(True))
+    bucket = Window.partitionBy("bucket")
     for with_pivots in (True, False):
-        placed = stored(open_members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed")
-        per_component = placed.groupBy("bucket", "component").count()
-        mixed = per_component.groupBy("bucket").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("n")).where("n > 1").drop("n")
-        members = placed.join(mixed, "bucket")
+        placed = open_members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        members = placed.withColumns({"first": F.min("component").over(bucket), "last": F.max("component").over(bucket)}).where("first < last")
+        size = F.count("*").over(Window.partitionBy("bucket", "component"))
+        members = members.withColumn("size", size).withColumn("main", F.max(F.struct("size", "component")).over(bucket)["component"]).drop("first", "last", "size")
         if "outline" not in members.columns:
             members = members.join(outlines, "node")
         members = stored(members, "open-buckets")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keelson.llm.components import bucket_clusters, shared_buckets
+from keelson.llm.shingles import KEY_BITS, keys, per_row, pieces, shingle_hashes, smallest
 from keelson.llm.storage import stored
 
 SIMILARITY = 0.8
@@ -17,6 +19,7 @@ SIGNED_SHINGLE = 8
 SIGNATURE = 16
 BAND = 3
 OUTLINE_WORDS = 4
+OUTLINE = T.StructType([T.StructField("size", T.IntegerType()), *[T.StructField(f"bits{w}", T.LongType()) for w in range(OUTLINE_WORDS)]])
 
 
 def row_hash() -> Column:
@@ -24,32 +27,10 @@ def row_hash() -> Column:
     return F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text")
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
-def shingles(line: Column, length: int = SHINGLE) -> Column:
-    """Hashes of all runs of ``length`` characters of a line, in order of place; a shorter line is one shingle."""
-    # Four bytes a character, so that every shingle is found by its place.
-    width = 4 * length
-
-    def hashes(code_points: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.octet_length(code_points) - width + 1, F.lit(1)), F.lit(4))
-        return F.transform(starts, lambda i: F.xxhash64(F.substring(code_points, i, F.lit(width))))
-
-    return once(F.encode(line, "UTF-32"), hashes)
-
-
-def signature(line: Column) -> Column:
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def signature(lines: pa.Array) -> pa.Array:
     """The smallest hashes of the longer shingles of a line, each once and in order."""
-
-    def smallest(ordered: Column) -> Column:
-        # Nearly always the first few hold enough different ones.
-        few = F.array_distinct(F.slice(ordered, 1, 4 * SIGNATURE))
-        return F.slice(F.when(F.size(few) >= SIGNATURE, few).otherwise(F.array_distinct(ordered)), 1, SIGNATURE)
-
-    return once(F.sort_array(shingles(line, SIGNED_SHINGLE)), smallest)
+    return pa.concat_arrays([smallest(*shingle_hashes(piece, SIGNED_SHINGLE), SIGNATURE) for [piece] in pieces(lines)])
 
 
 def bands(low: Column) -> Column:
@@ -64,20 +45,30 @@ def bands(low: Column) -> Column:
     return F.array_distinct(F.when(F.size(low) <= SIGNATURE // 2, F.concat(runs, low)).otherwise(runs))
 
 
-def jaccard(x: Column, y: Column) -> Column:
-    """Exact Jaccard similarity of two sets of shingles, which may list a shingle repeatedly."""
-    return F.size(F.array_intersect(x, y)) / F.size(F.array_union(x, y))
-
-
-def outline(shingle_set: Column) -> Column:
-    """The size of a set and 256 bits, each telling whether an odd number of its shingles fall on it."""
-
-    def parities(word: int) -> Column:
-        own = F.filter(shingle_set, lambda s: F.pmod(s, F.lit(OUTLINE_WORDS)) == word)
-        one = F.lit(1).cast("bigint")
-        return F.aggregate(own, one - 1, lambda bits, s: bits.bitwiseXOR(F.call_function("shiftleft", one, F.shiftright(s, 8).bitwiseAND(63).cast("int"))))
-
-    return F.struct(F.size(shingle_set).alias("size"), *[parities(w).alias(f"bits{w}") for w in range(OUTLINE_WORDS)])
+@F.arrow_udf(T.DoubleType())
+def jaccard(x: pa.Array, y: pa.Array) -> pa.Array:
+    """Exact Jaccard similarity of the sets of shingles of two lines, or of two sets given as lists, which may repeat a shingle."""
+    found = []
+    for both in pieces(x, y):
+        of_x, of_y = (keys(*shingle_hashes(side, SHINGLE)) for side in both)
+        rows = len(both[0])
+        common = per_row(np.intersect1d(of_x, of_y, assume_unique=True), rows)
+        found.append(common / (per_row(of_x, rows) + per_row(of_y, rows) - common))
+    return pa.array(np.concatenate(found))
+
+
+@F.arrow_udf(OUTLINE)
+def outline(rows: pa.Array) -> pa.Array:
+    """The number of different shingles of a line, or of a set given as a list, and 256 bits, each telling whether an odd number of them fall on it."""
+    found = []
+    for [piece] in pieces(rows):
+        own = keys(*shingle_hashes(piece, SHINGLE))
+        row, bit = (own >> np.uint64(KEY_BITS)).astype(np.int64), (own & np.uint64(64 * OUTLINE_WORDS - 1)).astype(np.int64)
+        odd = np.bincount(row * 64 * OUTLINE_WORDS + bit, minlength=len(piece) * 64 * OUTLINE_WORDS) % 2
+        words = np.packbits(odd.astype(bool).reshape(-1, 64), axis=1, bitorder="little").view("<i8").reshape(-1, OUTLINE_WORDS)
+        columns = {"size": per_row(own, len(piece)).astype(np.int32)} | {f"bits{w}": words[:, w] for w in range(OUTLINE_WORDS)}
+        found.append(pa.StructArray.from_arrays([pa.array(c) for c in columns.values()], list(columns)))
+    return pa.concat_arrays(found)
 
 
 def may_be_similar(x: Column, y: Column, similarity: float) -> Column:
@@ -107,7 +98,7 @@ def near_duplicate_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Dat
 
 def _judged(docs: DataFrame, similarity: float) -> DataFrame:
     """The result of ``near_duplicate_lines`` with ``row``, which tells documents apart."""
-    line = F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line_no", "line")
+    line = F.posexplode(F.split(F.make_valid_utf8(F.coalesce("text", F.lit(""))), "\n")).alias("line_no", "line")
     lines = docs.select("doc_id", row_hash().alias("row"), line).withColumn("node", F.when(F.col("line").rlike(r"\S"), F.xxhash64("line")))
 
     signed = lines.where("node is not null").select("node", signature(F.col("line")).alias("low")).distinct()
@@ -119,10 +110,9 @@ def _judged(docs: DataFrame, similarity: float) -> DataFrame:
 
     def similar(pairs: DataFrame) -> DataFrame:
         of_a, of_b = texts.select(F.col("node").alias("a"), F.col("line").alias("x")), texts.select(F.col("node").alias("b"), F.col("line").alias("y"))
-        alike = once(F.struct(shingles(F.col("x")).alias("x"), shingles(F.col("y")).alias("y")), lambda s: jaccard(s["x"], s["y"]))
-        return pairs.distinct().join(of_a, "a").join(of_b, "b").where(alike >= similarity).select("a", "b")
+        return pairs.distinct().join(of_a, "a").join(of_b, "b").where(jaccard("x", "y") >= similarity).select("a", "b")
 
-    outlines = texts.select("node", once(F.array_distinct(shingles(F.col("line"))), outline).alias("outline"))
+    outlines = texts.select("node", outline("line").alias("outline"))
     found = bucket_clusters(shared, similar, outlines, lambda x, y: may_be_similar(x, y, similarity))
     placed = stored(lines.select("doc_id", "row", "line_no", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "lines")
     keep = placed.where("component is not null").groupBy("component").agg(F.min(F.struct("doc_id", "line_no", "row")).alias("keep"))
