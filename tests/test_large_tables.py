@@ -31,6 +31,18 @@ def test_copies_are_dropped_by_as_many_tasks_as_the_rows_need(spark, monkeypatch
     assert once.count() == 151
 
 
+def test_only_rows_with_repeated_keys_are_moved(spark, monkeypatch):
+    monkeypatch.setattr(quality, "SORTED_ROWS", 10)
+    # Keys 40 to 49 occur twice, null 40 times.
+    rows = spark.range(4000).select(F.when(F.col("id") >= 40, F.when(F.col("id") >= 3990, F.col("id") - 3950).otherwise(F.col("id"))).alias("k"))
+    rows = rows.withColumn("part", F.lit("a")).repartition(2 * spark.sparkContext.defaultParallelism)
+    for key in (["k"], ["part", "k"]):
+        once = quality.dedupe(rows, key)
+        assert once.rdd.getNumPartitions() < 400  # as many tasks as would sort all rows
+        found = once.collect()
+        assert len(found) == len(set(found)) == rows.distinct().count()
+
+
 def test_indicators_of_every_index(spark):
     rows = spark.createDataFrame([(0.0,), (1.0,), (2.0,), (None,)], "i double").select("i", one_hot_block("i", 3).alias("x"))
     assert {r.i: r.x for r in rows.collect()} == {0.0: [1.0, 0.0], 1.0: [0.0, 1.0], 2.0: [0.0, 0.0], None: [0.0, 0.0]}
