@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.columns import NORMAL_CLASS
 from keelson.operators.layout import spread
+from keelson.operators.linear import packed_rows, prepare_design
+from keelson.operators.softmax import fit_softmax
 from keelson.plans import connections as conn
 
 REG_PARAM = 0.00001
@@ -20,17 +24,28 @@ def classify_kinds(train: DataFrame, test: DataFrame, features: list[str], kind:
     """``test`` with ``assigned``, its most probable ``kind`` by multinomial logistic regression on ``train``.
 
     The loss is the mean negative log likelihood with an L2 penalty on the weights of the scaled
-    features, intercepts excluded. Kinds that ``train`` lacks are never assigned.
+    features, intercepts excluded. Kinds that ``train`` lacks are never assigned; if it has
+    none at all, ``assigned`` is null. A null or NaN feature makes it fail.
     """
-    assembler = VectorAssembler(inputCols=features, outputCol="__features")
     classes = StringIndexer(inputCol=kind, outputCol="__label").fit(train)
-    rows = classes.transform(assembler.transform(train)).select("__features", "__label")
-    # Spark scales features by their sample standard deviation and penalizes the weights of the scaled ones.
-    learner = LogisticRegression(
-        featuresCol="__features", labelCol="__label", predictionCol="__assigned", family="multinomial", regParam=reg_param, maxIter=MAX_ITERATIONS, tol=TOLERANCE
-    )
-    names = IndexToString(inputCol="__assigned", outputCol="assigned", labels=classes.labels)
-    return names.transform(learner.fit(rows).transform(assembler.transform(test))).select(*test.columns, "assigned")
+    if not classes.labels:
+        return test.withColumn("assigned", F.lit(None).cast("string"))
+    design = prepare_design(classes.transform(train), features, "__label", binary=False)
+    packed = packed_rows(design, len(features)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        weights, intercepts = fit_softmax(packed, len(features), len(classes.labels), reg_param, MAX_ITERATIONS, TOLERANCE)
+    finally:
+        packed.unpersist()
+    names = pa.array(classes.labels, pa.string())
+
+    @F.arrow_udf("string")
+    def most_probable(rows: pa.Array) -> pa.Array:
+        x = rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), len(features))
+        if np.isnan(x).any():
+            raise ValueError("a feature is null or NaN")
+        return names.take(pa.array((x @ weights.T + intercepts).argmax(axis=1)))
+
+    return test.withColumn("assigned", most_probable(F.array(*[F.col(f).cast("double") for f in features])))
 
 
 def attack_type_classifier(spark: SparkSession, base: str) -> DataFrame:
