@@ -7,6 +7,7 @@ from keelson.operators import quality
 from keelson.operators.features import one_hot_block
 from keelson.operators.linear import candidate_cell_counts, packed_rows, prepare_design, row_count
 from keelson.plans import connections
+from keelson.sources.parquet import write_new
 
 
 def test_packed_rows_are_small_and_count_like_the_table(spark):
@@ -43,6 +44,15 @@ def test_only_rows_with_repeated_keys_are_moved(spark, monkeypatch):
         assert len(found) == len(set(found)) == rows.distinct().count()
 
 
+def test_keys_are_counted_by_as_many_tasks_as_the_rows_need(spark, monkeypatch):
+    monkeypatch.setattr(quality, "SORTED_ROWS", 100)
+    counted = []
+    monkeypatch.setattr(quality, "write_new", lambda df, path: counted.append(df.rdd.getNumPartitions()) or write_new(df, path))
+    rows = spark.range(0, 4000, 1, 2 * spark.sparkContext.defaultParallelism).select((F.col("id") % 3990).alias("k"))
+    assert quality.dedupe(rows, ["k"]).count() == 3990
+    assert counted == [40]
+
+
 def test_indicators_of_every_index(spark):
     rows = spark.createDataFrame([(0.0,), (1.0,), (2.0,), (None,)], "i double").select("i", one_hot_block("i", 3).alias("x"))
     assert {r.i: r.x for r in rows.collect()} == {0.0: [1.0, 0.0], 1.0: [0.0, 1.0], 2.0: [0.0, 0.0], None: [0.0, 0.0]}
