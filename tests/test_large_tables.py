@@ -44,6 +44,16 @@ def test_only_rows_with_repeated_keys_are_moved(spark, monkeypatch):
         assert len(found) == len(set(found)) == rows.distinct().count()
 
 
+def test_rows_in_few_large_pieces_are_dealt_to_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "SORTED_ROWS", 100)
+    cores = spark.sparkContext.defaultParallelism
+    # One piece of many rows beside empty ones, as a large file of a single row group is read.
+    rows = spark.range(0, 400 * cores, 1, cores).repartition(2 * cores, F.lit(1))
+    sizes = [n for n in quality.dedupe(rows, ["id"]).rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect() if n]
+    assert sum(sizes) == 400 * cores
+    assert max(sizes) < 200
+
+
 def test_keys_are_counted_by_as_many_tasks_as_the_rows_need(spark, monkeypatch):
     monkeypatch.setattr(quality, "SORTED_ROWS", 100)
     counted = []
